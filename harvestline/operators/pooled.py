@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from harvestline.operators.analysis import trend_columns
 from harvestline.operators.forecast import backtest_mae
+from harvestline.operators.mart import MART_CTES
 from harvestline.operators.ols import fit_groups, fitted_value
 from harvestline.schemas import POOLED_FEATURES
 
@@ -120,3 +121,24 @@ def pooled_scorecard_by_commodity(mart: DataFrame, fraction: float = 0.8) -> Dat
     """The pooled scorecard for every commodity with at least two usable rows, at once."""
     split = pooled_split_all(mart, fraction)
     return pooled_scorecard(pooled_mae(pooled_predictions(split, pooled_fits(split))))
+
+
+# Reference SQL (DuckDB) over the input views, used by the tests: the pooled
+# split of the staple, with one global order by month, then region.
+POOLED_TIME_SPLIT_SQL = f"""WITH {MART_CTES},
+rows AS (
+    SELECT region, month, avg_price, rainfall_mm,
+           lag(avg_price) OVER w AS prev_month_price,
+           avg(avg_price) OVER (w ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS rolling_3mo_avg,
+           CAST(month(month) AS INTEGER) AS month_num
+    FROM region_month_mart WHERE commodity = 'Maize' AND region IS NOT NULL
+    WINDOW w AS (PARTITION BY region ORDER BY month ASC NULLS LAST)
+),
+usable AS (
+    SELECT * FROM rows
+    WHERE prev_month_price IS NOT NULL AND rolling_3mo_avg IS NOT NULL AND rainfall_mm IS NOT NULL
+      AND month IS NOT NULL
+)
+SELECT region, month, avg_price, prev_month_price, rolling_3mo_avg, rainfall_mm, month_num,
+       row_number() OVER (ORDER BY month, region) <= floor(0.8 * count(*) OVER ()) AS is_train
+FROM usable"""

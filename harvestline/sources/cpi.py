@@ -62,3 +62,37 @@ def cpi_by_year(responses: DataFrame) -> DataFrame:
         decode_cpi_json(responses).groupBy("year").agg(best.alias("b"))
         .select("year", F.col("b.FP_CPI_TOTL").alias("FP_CPI_TOTL"))
     )
+
+
+# Reference SQL (DuckDB) over a view ``cpi_responses``, used by the tests.
+CPI_BY_YEAR_CTES = r"""
+cpi_ok AS (
+    SELECT fetch_id, fetched_at,
+           json_transform(json_extract(body, '$[1]'), '[{"date": "VARCHAR", "value": "DOUBLE"}]') AS r
+    FROM cpi_responses
+    WHERE http_status = 200 AND json_valid(body) AND json_type(body) = 'ARRAY'
+      AND json_array_length(body) >= 2 AND json_type(json_extract(body, '$[1]')) = 'ARRAY'
+),
+cpi_valid AS (
+    SELECT * FROM cpi_ok
+    WHERE r IS NOT NULL
+      AND coalesce(list_bool_and(list_transform(r, lambda e: e IS NOT NULL AND e.date IS NOT NULL
+              AND regexp_full_match(e.date, '[0-9]{4}'))), true)
+      AND len(list_distinct(list_transform(r, lambda e: e.date))) = len(r)
+),
+decode_cpi_json AS (
+    SELECT fetch_id, fetched_at, CAST(e.date AS INTEGER) AS year, e.value AS FP_CPI_TOTL
+    FROM (SELECT fetch_id, fetched_at, unnest(r) AS e FROM cpi_valid)
+),
+cpi_by_year AS (
+    SELECT year, FP_CPI_TOTL
+    FROM (SELECT *, row_number() OVER (PARTITION BY year ORDER BY fetched_at DESC, fetch_id DESC) AS rn
+          FROM decode_cpi_json)
+    WHERE rn = 1
+)"""
+
+DECODE_CPI_JSON_SQL = f"""WITH {CPI_BY_YEAR_CTES}
+SELECT fetch_id, fetched_at, year, FP_CPI_TOTL FROM decode_cpi_json"""
+
+CPI_BY_YEAR_SQL = f"""WITH {CPI_BY_YEAR_CTES}
+SELECT year, FP_CPI_TOTL FROM cpi_by_year"""

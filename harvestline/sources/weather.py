@@ -87,3 +87,45 @@ def weather_daily(responses: DataFrame) -> DataFrame:
     only, and each day appears once, so monthly rain is never double-counted.
     """
     return latest_per_day(decode_weather_json(responses))
+
+
+# Reference SQL (DuckDB) over a view ``weather_responses``: the same rules,
+# stated independently, used by the tests to check the Spark jobs above.
+WEATHER_DAILY_CTES = r"""
+weather_parsed AS (
+    SELECT fetch_id, fetched_at,
+           json_transform(body, '{"daily": {"time": ["VARCHAR"], "precipitation_sum": ["DOUBLE"],
+                                            "temperature_2m_max": ["DOUBLE"]}}').daily AS d
+    FROM weather_responses
+    WHERE http_status = 200 AND json_valid(body)
+),
+weather_ok AS (
+    SELECT fetch_id, fetched_at, d.time AS t, d.precipitation_sum AS p, d.temperature_2m_max AS x
+    FROM weather_parsed
+    WHERE d.time IS NOT NULL AND d.precipitation_sum IS NOT NULL AND d.temperature_2m_max IS NOT NULL
+      AND len(d.time) = len(d.precipitation_sum) AND len(d.time) = len(d.temperature_2m_max)
+      AND coalesce(list_bool_and(list_transform(d.time, lambda s: s IS NOT NULL
+              AND regexp_full_match(s, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+              AND try_strptime(s, '%Y-%m-%d') IS NOT NULL)), true)
+      AND len(list_distinct(d.time)) = len(d.time)
+),
+weather_unnested AS (
+    SELECT fetch_id, fetched_at, unnest(t) AS ts, unnest(p) AS precipitation_sum, unnest(x) AS temperature_2m_max
+    FROM weather_ok
+),
+decode_weather_json AS (
+    SELECT fetch_id, fetched_at, CAST(ts AS DATE) AS time, precipitation_sum, temperature_2m_max
+    FROM weather_unnested
+),
+weather_daily AS (
+    SELECT time, precipitation_sum, temperature_2m_max
+    FROM (SELECT *, row_number() OVER (PARTITION BY time ORDER BY fetched_at DESC, fetch_id DESC) AS rn
+          FROM decode_weather_json)
+    WHERE rn = 1
+)"""
+
+DECODE_WEATHER_JSON_SQL = f"""WITH {WEATHER_DAILY_CTES}
+SELECT fetch_id, fetched_at, time, precipitation_sum, temperature_2m_max FROM decode_weather_json"""
+
+WEATHER_DAILY_SQL = f"""WITH {WEATHER_DAILY_CTES}
+SELECT time, precipitation_sum, temperature_2m_max FROM weather_daily"""
