@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from harvestline.operators import analysis, cleaning, forecast, mart as mart_ops, pooled, quality
+from harvestline.plans import build, dashboard, refresh
+from harvestline.plans.workspace import job_folder
 from harvestline.sources import (
     cpi_by_year as _cpi_by_year,
     decode_cpi_json as _decode_cpi_json,
@@ -300,3 +302,32 @@ def pooled_model_scorecard(spark: SparkSession, data_dir: str, commodity: str =
 
 def pooled_scorecard_by_commodity(spark: SparkSession, data_dir: str) -> DataFrame:
     return pooled.pooled_scorecard_by_commodity(region_month_mart(spark, data_dir))
+
+
+def series_forecast_view(spark: SparkSession, data_dir: str, region: str = HOT_REGION,
+                         commodity: str = STAPLE) -> DataFrame:
+    return dashboard.series_forecast_view(
+        prices(spark, data_dir), weather_responses(spark, data_dir), cpi_responses(spark, data_dir),
+        region, commodity,
+    )
+
+
+# --- Published tables ---------------------------------------------------------------
+
+
+def build_region_month_mart(spark: SparkSession, data_dir: str, force: bool = False) -> DataFrame:
+    """The published mart for ``data_dir``, kept under ``spark.checkpoint.dir``."""
+    root = job_folder(spark, "published_mart", data_dir)
+    return build.build_region_month_mart(
+        spark, root, prices(spark, data_dir), weather_responses(spark, data_dir),
+        cpi_responses(spark, data_dir), force=force,
+    )
+
+
+def incremental_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mart with every landed release file merged once, under its own publication root."""
+    root = job_folder(spark, "mart_with_releases", data_dir)
+    return refresh.incremental_mart_refresh(
+        spark, root, prices(spark, data_dir), weather_responses(spark, data_dir),
+        cpi_responses(spark, data_dir), price_feed_lines(spark, data_dir),
+    )

@@ -70,27 +70,35 @@ def parse_release_lines(lines: DataFrame) -> DataFrame:
 
     Adds ``kind`` ('skip', 'row' or 'bad'), ``valid`` (the line yields a row)
     and the 16 typed quote columns. Line 1 of every file gets kind 'header'.
+
+    The typed fields are produced once, inside a one-row generator, so that
+    filters on ``valid`` stay above it instead of being pushed down and
+    re-evaluating every field parse a second time.
     """
     staged = lines.select(
         "file_name", "line_no", "line",
         F.when(F.col("line_no") == 1, F.lit("header")).otherwise(_line_kind(F.col("line"))).alias("kind"),
     ).select(
-        "*",
-        F.when(F.col("kind") == "row", F.regexp_extract_all("line", F.lit(_FIELDS), 1)).alias("raw"),
+        "file_name", "line_no", "line", "kind",
+        F.when(F.col("kind") == "row", F.transform(F.regexp_extract_all("line", F.lit(_FIELDS), 1), _unquote))
+        .alias("fields"),
     )
-    values, checks = [], []
+    parts = []
     for i, field in enumerate(PRICES_SCHEMA.fields):
-        value, ok = _typed(_unquote(F.col("raw")[i]), field.dataType)
-        values.append(value.cast(field.dataType).alias(field.name))
-        checks.append(ok)
-    all_ok = checks[0]
-    for ok in checks[1:]:
-        all_ok = all_ok & ok
-    valid = (F.col("kind") == "row") & (F.size("raw") == len(PRICE_COLUMNS)) & all_ok
-    return staged.select(
+        value, ok = _typed(F.col("fields")[i], field.dataType)
+        parts += [value.cast(field.dataType).alias(field.name), ok.alias(f"_ok{i}")]
+    parsed = staged.select(
+        "file_name", "line_no", "line", "kind", (F.size("fields") == len(PRICE_COLUMNS)).alias("_n16"),
+        F.inline(F.array(F.struct(*parts))),
+    )
+    all_ok = F.col("_n16")
+    for i in range(len(PRICE_COLUMNS)):
+        all_ok = all_ok & F.col(f"_ok{i}")
+    valid = (F.col("kind") == "row") & all_ok
+    return parsed.select(
         "file_name", "line_no", "line", "kind",
         F.coalesce(valid, F.lit(False)).alias("valid"),
-        *values,
+        *PRICE_COLUMNS,
     )
 
 

@@ -31,8 +31,9 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="harvestline-ckpt-"))
+    context = session.sparkContext
+    if not context.getConf().get("spark.checkpoint.dir", None) and not context.getCheckpointDir():
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="harvestline-ckpt-"))
     yield session
     session.stop()
 
