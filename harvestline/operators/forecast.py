@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from harvestline.operators.analysis import series_window
 from harvestline.operators.mart import MART_CTES
-from harvestline.operators.ols import fit_groups, fitted_value
+from harvestline.operators.ols import fitted_value, moment_aggregates, solve_moments
 from harvestline.schemas import SERIES_FEATURES, SERIES_KEYS
 
 COEFS = ["coef_prev", "coef_rolling", "coef_month"]
@@ -71,9 +71,15 @@ def series_time_split(mart: DataFrame, fraction: float = 0.8, min_rows: int = 12
     before its first row is dropped): a 12-row series has 11 feature rows,
     8 training and 3 test.
     """
+    return _split_rows(mart, fraction, min_rows, rolling_frame).drop("_pos", "_nfeat")
+
+
+def _split_rows(mart: DataFrame, fraction: float = 0.8, min_rows: int = 12,
+                rolling_frame: tuple[int, int] = LEAKY_FRAME) -> DataFrame:
+    """``series_time_split`` keeping ``_pos`` and ``_nfeat`` for the model table."""
     rows = _feature_rows(mart, rolling_frame).where(F.col("_nfeat") >= min_rows - 1)
     cut = F.floor(F.lit(float(fraction)) * F.col("_nfeat"))
-    return rows.select(*FEATURE_COLUMNS, (F.col("_pos") <= cut).alias("is_train"))
+    return rows.withColumn("is_train", F.col("_pos") <= cut)
 
 
 def naive_baseline(split: DataFrame) -> DataFrame:
@@ -83,23 +89,44 @@ def naive_baseline(split: DataFrame) -> DataFrame:
     )
 
 
-def series_ols_fit(split: DataFrame) -> DataFrame:
-    """Two fits per series: 'train' over training rows, 'full' over all feature rows.
+def series_model_table(split: DataFrame) -> DataFrame:
+    """One row per forecastable series with both fits and the tail that seeds the forecast.
 
-    Each row enters the moments of the fits it belongs to (training rows feed
-    both), and all fits of all series are solved in one pass.
+    ``split`` comes from ``_split_rows``. A single aggregate over it computes the moments of the 'train'
+    fit (training rows only) and the 'full' fit (all feature rows), plus the
+    last month, last price and last three prices; one batched solve then turns
+    both moment sets into coefficients. Columns: ``train_*`` and ``full_*``
+    (intercept, coefficients, n_rows), ``last_month``, ``last_price``,
+    ``recent`` and ``n_months``.
     """
-    tagged = split.select(
-        *SERIES_KEYS, *SERIES_FEATURES, "avg_price",
-        F.explode(F.when(F.col("is_train"), F.array(F.lit("train"), F.lit("full")))
-                  .otherwise(F.array(F.lit("full")))).alias("fit"),
+    tail_point = F.when(F.col("_pos") > F.col("_nfeat") - 3, F.struct("month", "avg_price"))
+    moments = split.groupBy(*SERIES_KEYS).agg(
+        *moment_aggregates(SERIES_FEATURES, "avg_price", F.col("is_train"), "train_"),
+        *moment_aggregates(SERIES_FEATURES, "avg_price", None, "full_"),
+        F.max("month").alias("last_month"),
+        F.max_by("avg_price", "month").alias("last_price"),
+        F.transform(F.array_sort(F.collect_list(tail_point)), lambda t: t["avg_price"]).alias("recent"),
+        (F.max("_nfeat") + 1).alias("n_months"),
     )
-    return fit_groups(tagged, [*SERIES_KEYS, "fit"], SERIES_FEATURES, "avg_price", COEFS)
+    return solve_moments(moments, SERIES_KEYS, COEFS, prefixes=["train_", "full_"],
+                         passthrough=["last_month", "last_price", "recent", "n_months"])
 
 
-def backtest_predictions(split: DataFrame, fits: DataFrame) -> DataFrame:
+def series_ols_fit(split: DataFrame) -> DataFrame:
+    """Two fits per series: 'train' over training rows, 'full' over all feature rows."""
+    table = series_model_table(split)
+    fits = [
+        F.struct(F.lit(fit).alias("fit"), F.col(f"{fit}_intercept").alias("intercept"),
+                 *[F.col(f"{fit}_{c}").alias(c) for c in COEFS], F.col(f"{fit}_n_rows").alias("n_rows"))
+        for fit in ("train", "full")
+    ]
+    return table.select(*SERIES_KEYS, F.inline(F.array(*fits)))
+
+
+def backtest_predictions(split: DataFrame, table: DataFrame) -> DataFrame:
     """Test rows scored one step ahead from their observed features by the 'train' fit."""
-    train = fits.where(F.col("fit") == "train").drop("fit", "n_rows")
+    train = table.select(*SERIES_KEYS, F.col("train_intercept").alias("intercept"),
+                         *[F.col(f"train_{c}").alias(c) for c in COEFS])
     test = split.where(~F.col("is_train"))
     return test.join(train, SERIES_KEYS, "inner").select(
         "region", "commodity", "month", "avg_price",
@@ -120,8 +147,8 @@ def backtest_mae(predictions: DataFrame, keys: list[str] | None = None) -> DataF
 
 def series_backtest_mae(mart: DataFrame, rolling_frame: tuple[int, int] = LEAKY_FRAME) -> DataFrame:
     """Backtest errors per forecastable series, end to end from the mart."""
-    split = series_time_split(mart, rolling_frame=rolling_frame)
-    return backtest_mae(backtest_predictions(split, series_ols_fit(split)))
+    split = _split_rows(mart, rolling_frame=rolling_frame)
+    return backtest_mae(backtest_predictions(split, series_model_table(split)))
 
 
 def series_tail_state(mart: DataFrame) -> DataFrame:
@@ -151,22 +178,20 @@ def _mean_last3(values):
     return F.aggregate(last, F.lit(0.0), lambda acc, x: acc + x) / F.size(last)
 
 
-def recursive_forecast(fits: DataFrame, tail: DataFrame, horizon: int = 3, min_rows: int = 12) -> DataFrame:
+def recursive_forecast(table: DataFrame, horizon: int = 3) -> DataFrame:
     """Roll each forecastable series ``horizon`` months ahead with its 'full' fit.
 
-    Step s predicts from the latest price, the mean of the latest three values
-    and month s's calendar month, then appends the prediction to the history.
-    The fold is an ``aggregate`` over ``sequence(1, horizon)``, so the plan has
-    the same size for any horizon. Nothing is clamped at zero.
+    ``table`` is ``series_model_table``. Step s predicts from the latest price,
+    the mean of the latest three values and month s's calendar month, then
+    appends the prediction to the history. The fold is an ``aggregate`` over
+    ``sequence(1, horizon)``, so the plan has the same size for any horizon.
+    Nothing is clamped at zero.
     """
-    full = fits.where(F.col("fit") == "full").select(*SERIES_KEYS, "intercept", *COEFS)
-    seed = tail.where(F.col("n_months") >= min_rows).join(full, SERIES_KEYS, "inner")
-
     def step(acc, s):
         month = F.add_months(F.col("last_month"), s)
-        value = (F.col("intercept") + F.col("coef_prev") * acc["p"]
-                 + F.col("coef_rolling") * _mean_last3(acc["recent"])
-                 + F.col("coef_month") * F.month(month))
+        value = (F.col("full_intercept") + F.col("full_coef_prev") * acc["p"]
+                 + F.col("full_coef_rolling") * _mean_last3(acc["recent"])
+                 + F.col("full_coef_month") * F.month(month))
         point = F.struct(s.alias("step"), month.alias("month"), value.alias("forecast"))
         return F.struct(
             value.alias("p"),
@@ -180,14 +205,14 @@ def recursive_forecast(fits: DataFrame, tail: DataFrame, horizon: int = 3, min_r
         F.array().cast("array<struct<step:int,month:date,forecast:double>>").alias("out"),
     )
     rolled = F.aggregate(F.sequence(F.lit(1), F.lit(horizon)), init, step)
-    return seed.select(*SERIES_KEYS, F.inline(rolled["out"])).select(
+    return table.select(*SERIES_KEYS, F.inline(rolled["out"])).select(
         *SERIES_KEYS, F.col("step").cast("int"), "month", "forecast"
     )
 
 
-def forecast_with_bridge(tail: DataFrame, forecast: DataFrame, min_rows: int = 12) -> DataFrame:
+def forecast_with_bridge(table: DataFrame, forecast: DataFrame) -> DataFrame:
     """Forecast line per series: step 0 at the last actual price, then the forecasts."""
-    bridge = tail.where(F.col("n_months") >= min_rows).select(
+    bridge = table.select(
         *SERIES_KEYS, F.lit(0).alias("step"), F.col("last_month").alias("month"),
         F.col("last_price").alias("forecast"),
     )
@@ -235,22 +260,24 @@ class SeriesModels:
                  rolling_frame: tuple[int, int] = LEAKY_FRAME):
         self.mart = mart
         self.min_rows = min_rows
-        self.split = series_time_split(mart, fraction, min_rows, rolling_frame)
-        self.fits = series_ols_fit(self.split)
-        self.tail = series_tail_state(mart)
         self.horizon = horizon
+        self.split = _split_rows(mart, fraction, min_rows, rolling_frame)
+        self.table = series_model_table(self.split)
+
+    def fits(self) -> DataFrame:
+        return series_ols_fit(self.split)
 
     def predictions(self) -> DataFrame:
-        return backtest_predictions(self.split, self.fits)
+        return backtest_predictions(self.split, self.table)
 
     def mae(self) -> DataFrame:
         return backtest_mae(self.predictions())
 
     def forecast(self) -> DataFrame:
-        return recursive_forecast(self.fits, self.tail, self.horizon, self.min_rows)
+        return recursive_forecast(self.table, self.horizon)
 
     def bridged(self) -> DataFrame:
-        return forecast_with_bridge(self.tail, self.forecast(), self.min_rows)
+        return forecast_with_bridge(self.table, self.forecast())
 
     def stitched(self) -> DataFrame:
         return stitch_history_forecast(self.mart, self.forecast(), self.min_rows)

@@ -27,23 +27,34 @@ _COLLINEAR = 1e-10
 _PINV_RCOND = 1e-10
 
 
-def _cov_name(i: int, j: int) -> str:
-    return f"_c{i}_{j}"
+def _cov_name(i: int, j: int, prefix: str = "") -> str:
+    return f"_{prefix}c{i}_{j}"
 
 
-def moment_aggregates(features: Sequence[str], target: str) -> list[Column]:
-    """Aggregates for a fit: n, means, feature covariances and feature-target covariances."""
+def moment_aggregates(features: Sequence[str], target: str, where: Column | None = None,
+                      prefix: str = "") -> list[Column]:
+    """Aggregates for one fit: n, means, feature covariances and feature-target covariances.
+
+    With ``where``, only rows meeting it enter (other rows feed NULLs, which
+    every aggregate skips), so several fits share one pass over the rows.
+    Output names start with ``_`` and ``prefix``.
+    """
+    def only(c: Column) -> Column:
+        return c if where is None else F.when(where, c)
+
     k = len(features)
-    aggs = [F.count(F.lit(1)).alias("_n"), F.avg(target).alias("_my")]
-    aggs += [F.avg(f).alias(f"_m{i}") for i, f in enumerate(features)]
+    y = only(F.col(target))
+    xs = [only(F.col(f).cast("double")) for f in features]
+    aggs = [F.count(only(F.lit(1))).alias(f"_{prefix}n"), F.avg(y).alias(f"_{prefix}my")]
+    aggs += [F.avg(x).alias(f"_{prefix}m{i}") for i, x in enumerate(xs)]
     for i in range(k):
         for j in range(i, k):
-            aggs.append(F.covar_pop(features[i], features[j]).alias(_cov_name(i, j)))
-        aggs.append(F.covar_pop(features[i], target).alias(f"_cy{i}"))
+            aggs.append(F.covar_pop(xs[i], xs[j]).alias(_cov_name(i, j, prefix)))
+        aggs.append(F.covar_pop(xs[i], y).alias(f"_{prefix}cy{i}"))
     return aggs
 
 
-def _make_solver(keys: list[str], k: int, coef_names: list[str]):
+def _make_solver(keys: list[str], k: int, coef_names: list[str], prefixes: list[str], passthrough: list[str]):
     """Build the per-batch solver shipped to executors.
 
     Everything it uses is defined inside, so it is serialised by value and
@@ -55,9 +66,12 @@ def _make_solver(keys: list[str], k: int, coef_names: list[str]):
         import numpy as np
 
         m = rhs.shape[0]
-        beta = np.zeros((m, k))
+        beta = np.full((m, k), np.nan)
         var = np.einsum("mii->mi", cov)
         for r in range(m):
+            if not np.all(np.isfinite(cov[r])) or not np.all(np.isfinite(rhs[r])):
+                continue
+            beta[r] = 0.0
             active = np.flatnonzero(var[r] > 0.0)
             if active.size == 0:
                 continue
@@ -73,50 +87,60 @@ def _make_solver(keys: list[str], k: int, coef_names: list[str]):
 
     def solve(batches):
         import numpy as np
+        import pandas as pd
+
+        def nullable(values):
+            # NaN marks "no fit"; the nullable dtype turns it into NULL, never NaN.
+            return pd.array(values, dtype="Float64")
 
         for pdf in batches:
-            pdf = pdf[pdf["_n"] > 0].reset_index(drop=True)
             if pdf.empty:
                 continue
             m = len(pdf)
-            cov = np.empty((m, k, k))
-            for i in range(k):
-                for j in range(i, k):
-                    cov[:, i, j] = cov[:, j, i] = pdf[f"_c{i}_{j}"].to_numpy(dtype=float)
-            rhs = np.column_stack([pdf[f"_cy{i}"].to_numpy(dtype=float) for i in range(k)])
-            means = np.column_stack([pdf[f"_m{i}"].to_numpy(dtype=float) for i in range(k)])
-            beta = solve_systems(cov, rhs)
-            out = pdf[keys].copy()
-            out["intercept"] = pdf["_my"].to_numpy(dtype=float) - np.einsum("mi,mi->m", beta, means)
-            for i, name in enumerate(coef_names):
-                out[name] = beta[:, i]
-            out["n_rows"] = pdf["_n"].astype("int64")
+            out = pdf[keys + passthrough].copy()
+            for p in prefixes:
+                cov = np.empty((m, k, k))
+                for i in range(k):
+                    for j in range(i, k):
+                        cov[:, i, j] = cov[:, j, i] = pdf[f"_{p}c{i}_{j}"].to_numpy(dtype=float, na_value=np.nan)
+                rhs = np.column_stack([pdf[f"_{p}cy{i}"].to_numpy(dtype=float, na_value=np.nan) for i in range(k)])
+                means = np.column_stack([pdf[f"_{p}m{i}"].to_numpy(dtype=float, na_value=np.nan) for i in range(k)])
+                n = pdf[f"_{p}n"].to_numpy(dtype="int64")
+                beta = solve_systems(cov, rhs)
+                beta[n == 0] = np.nan
+                my = pdf[f"_{p}my"].to_numpy(dtype=float, na_value=np.nan)
+                out[f"{p}intercept"] = nullable(my - np.einsum("mi,mi->m", beta, means))
+                for i, name in enumerate(coef_names):
+                    out[f"{p}{name}"] = nullable(beta[:, i])
+                out[f"{p}n_rows"] = n
             yield out
 
     return solve
 
 
-def solve_moments(moments: DataFrame, keys: Sequence[str], coef_names: Sequence[str]) -> DataFrame:
+def solve_moments(moments: DataFrame, keys: Sequence[str], coef_names: Sequence[str],
+                  prefixes: Sequence[str] = ("",), passthrough: Sequence[str] = ()) -> DataFrame:
     """Turn a moment table from ``moment_aggregates`` into fitted coefficients.
 
-    Output: ``keys``, ``intercept``, one column per name in ``coef_names`` and
-    ``n_rows``. Groups without rows produce no fit.
+    For every fit prefix ``p``: ``<p>intercept``, ``<p><coef>`` per name in
+    ``coef_names`` and ``<p>n_rows``; a fit without rows gets NULL
+    coefficients. ``keys`` and ``passthrough`` columns are carried along.
     """
-    keys, coef_names = list(keys), list(coef_names)
-    out_schema = T.StructType(
-        [moments.schema[c] for c in keys]
-        + [T.StructField("intercept", T.DoubleType())]
-        + [T.StructField(c, T.DoubleType()) for c in coef_names]
-        + [T.StructField("n_rows", T.LongType())]
-    )
-    return moments.mapInPandas(_make_solver(keys, len(coef_names), coef_names), out_schema)
+    keys, coef_names, prefixes, passthrough = list(keys), list(coef_names), list(prefixes), list(passthrough)
+    fields = [moments.schema[c] for c in keys + passthrough]
+    for p in prefixes:
+        fields += [T.StructField(f"{p}intercept", T.DoubleType())]
+        fields += [T.StructField(f"{p}{c}", T.DoubleType()) for c in coef_names]
+        fields += [T.StructField(f"{p}n_rows", T.LongType())]
+    solver = _make_solver(keys, len(coef_names), coef_names, prefixes, passthrough)
+    return moments.mapInPandas(solver, T.StructType(fields))
 
 
 def fit_groups(rows: DataFrame, keys: Sequence[str], features: Sequence[str], target: str,
                coef_names: Sequence[str]) -> DataFrame:
     """Fit ``target ~ features`` with an intercept separately for every group of ``keys``."""
     moments = rows.groupBy(*keys).agg(*moment_aggregates(features, target))
-    return solve_moments(moments, keys, coef_names)
+    return solve_moments(moments, keys, coef_names).where(F.col("n_rows") > 0)
 
 
 def fitted_value(features: Sequence[str], coef_names: Sequence[str]) -> Column:

@@ -98,9 +98,9 @@ def sums_to_monthly(sums: DataFrame) -> DataFrame:
 def monthly_price_sums(clean: DataFrame) -> DataFrame:
     """Per (region, commodity, month): sum and count of per-kg prices; mergeable across loads."""
     return (
-        clean.where(F.col("price_per_kg").isNotNull())
-        .groupBy("region", "commodity", F.trunc("date", "month").alias("month"))
-        .agg(F.sum("price_per_kg").alias("price_sum"), F.count(F.lit(1)).alias("n_quotes"))
+        clean.groupBy("region", "commodity", F.trunc("date", "month").alias("month"))
+        .agg(F.sum("price_per_kg").alias("price_sum"), F.count("price_per_kg").alias("n_quotes"))
+        .where(F.col("n_quotes") > 0)
     )
 
 

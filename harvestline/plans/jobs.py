@@ -242,7 +242,7 @@ def naive_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def series_ols_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _models(spark, data_dir).fits
+    return _models(spark, data_dir).fits()
 
 
 def backtest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
