@@ -146,9 +146,7 @@ def excluded_units(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.audit_report(
-        prices(spark, data_dir), prices_clean(spark, data_dir), region_month_mart(spark, data_dir)
-    )
+    return quality.audit_report(prices(spark, data_dir), region_month_mart(spark, data_dir))
 
 
 # --- Analysis -----------------------------------------------------------------------

@@ -24,14 +24,14 @@ from pyspark.sql.streaming import StreamingQuery
 from harvestline.schemas import WEATHER_RESPONSES_SCHEMA
 from harvestline.sources.weather import decode_weather_json
 
-_BEST = F.max(F.struct("fetched_at", "fetch_id", "precipitation_sum", "temperature_2m_max"))
 _UPDATE_SCHEMA = ("time date, fetched_at timestamp, fetch_id bigint, "
                   "precipitation_sum double, temperature_2m_max double")
 
 
 def newest_per_day(decoded: DataFrame) -> DataFrame:
     """Per day, the newest response's values, with its ``fetched_at`` and ``fetch_id``."""
-    return decoded.groupBy("time").agg(_BEST.alias("b")).select(
+    best = F.max(F.struct("fetched_at", "fetch_id", "precipitation_sum", "temperature_2m_max"))
+    return decoded.groupBy("time").agg(best.alias("b")).select(
         "time", "b.fetched_at", "b.fetch_id", "b.precipitation_sum", "b.temperature_2m_max"
     )
 
