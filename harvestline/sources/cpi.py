@@ -22,7 +22,8 @@ def decode_cpi_json(responses: DataFrame) -> DataFrame:
     whose second element is itself an array of records, each with a
     four-digit ``date`` and a numeric or null ``value``, and no year twice.
     Error statuses, NULL bodies, message-only arrays and truncated text yield
-    no rows. Element 0, the metadata, is ignored.
+    no rows. Element 0, the metadata, is ignored. The records are parsed inside
+    a one-row generator, so the checks below reuse one parse.
     """
     records_text = F.get_json_object("body", "$[1]")
     staged = (
@@ -30,7 +31,8 @@ def decode_cpi_json(responses: DataFrame) -> DataFrame:
         .where((F.col("http_status") == 200) & (F.json_array_length("body") >= 2))
         .select("fetch_id", "fetched_at", records_text.alias("records_text"))
         .where(F.json_array_length("records_text").isNotNull())
-        .select("fetch_id", "fetched_at", F.from_json("records_text", _RECORDS_SCHEMA).alias("r"))
+        .select("fetch_id", "fetched_at",
+                F.explode(F.array(F.from_json("records_text", _RECORDS_SCHEMA))).alias("r"))
     )
     years = F.transform("r", lambda rec: rec["date"])
     ok = (

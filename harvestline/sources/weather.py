@@ -36,10 +36,12 @@ def decode_weather_json(responses: DataFrame) -> DataFrame:
     distinct days. Failed, truncated or ragged responses yield no rows. JSON
     null becomes NULL. The work is a per-row generator: no shuffle.
     """
+    # The parsed body comes out of a one-row generator so that the validity
+    # filter below stays above it and each body is parsed once, not once per check.
     parsed = (
         responses
         .where((F.col("http_status") == 200) & F.json_object_keys("body").isNotNull())
-        .select("fetch_id", "fetched_at", F.from_json("body", _DAILY_SCHEMA).alias("j"))
+        .select("fetch_id", "fetched_at", F.explode(F.array(F.from_json("body", _DAILY_SCHEMA))).alias("j"))
         .select("fetch_id", "fetched_at", F.col("j.daily").alias("d"))
     )
     times, rain, temp = F.col("d.time"), F.col("d.precipitation_sum"), F.col("d.temperature_2m_max")
