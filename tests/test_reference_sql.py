@@ -66,6 +66,13 @@ CASES = {
     "stitch_history_forecast": (jobs.stitch_history_forecast, forecast.STITCH_HISTORY_FORECAST_SQL, MODEL_RTOL),
     "model_scorecard": (jobs.model_scorecard, forecast.MODEL_SCORECARD_SQL, MODEL_RTOL),
     "pooled_time_split": (jobs.pooled_time_split, pooled.POOLED_TIME_SPLIT_SQL, 1e-9),
+    "pooled_ols_fit": (jobs.pooled_ols_fit, pooled.POOLED_OLS_FIT_SQL, MODEL_RTOL),
+    "pooled_backtest_predictions": (jobs.pooled_backtest_predictions, pooled.POOLED_BACKTEST_PREDICTIONS_SQL,
+                                    MODEL_RTOL),
+    "pooled_backtest_mae": (jobs.pooled_backtest_mae, pooled.POOLED_BACKTEST_MAE_SQL, MODEL_RTOL),
+    "pooled_model_scorecard": (jobs.pooled_model_scorecard, pooled.POOLED_MODEL_SCORECARD_SQL, MODEL_RTOL),
+    "pooled_scorecard_by_commodity": (jobs.pooled_scorecard_by_commodity,
+                                      pooled.POOLED_SCORECARD_BY_COMMODITY_SQL, MODEL_RTOL),
 }
 
 
