@@ -9,6 +9,7 @@
 from harvestline.sources.cpi import cpi_by_year, decode_cpi_json
 from harvestline.sources.price_csv import (
     quarantined_lines,
+    read_release_files,
     release_file_audit,
     scan_prices_csv,
 )
@@ -17,13 +18,14 @@ from harvestline.sources.tables import (
     conform_prices,
     read_market_prices,
     read_table,
+    register_views,
     table_path,
 )
 from harvestline.sources.weather import decode_weather_json, weather_daily
 
 __all__ = [
     "cpi_by_year", "decode_cpi_json",
-    "quarantined_lines", "release_file_audit", "scan_prices_csv",
-    "MissingColumnsError", "conform_prices", "read_market_prices", "read_table", "table_path",
+    "quarantined_lines", "read_release_files", "release_file_audit", "scan_prices_csv",
+    "MissingColumnsError", "conform_prices", "read_market_prices", "read_table", "register_views", "table_path",
     "decode_weather_json", "weather_daily",
 ]

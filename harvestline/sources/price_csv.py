@@ -15,7 +15,7 @@ whole file.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -167,3 +167,32 @@ def release_file_audit(lines: DataFrame) -> DataFrame:
         F.when(accepted, F.col("n_bad")).otherwise(zero).cast("bigint").alias("rows_quarantined"),
         F.when(accepted, F.col("n_skip")).otherwise(zero).cast("bigint").alias("lines_skipped"),
     )
+
+
+def read_release_files(spark, path: str) -> DataFrame:
+    """Landed CSV release files under ``path`` as ``(file_name, line_no, line)`` rows.
+
+    ``file_name`` is the file's path. Files are read line by line in ordinary
+    splits, so a large file is read by many tasks. Line numbers are rebuilt
+    without gathering a file anywhere: each split numbers its own rows, a small
+    per-(file, split) table of row counts gives every split its offset within
+    its file, and that table is joined back.
+    """
+    raw = (
+        spark.read.option("recursiveFileLookup", True).text(path)
+        .select(
+            F.col("_metadata.file_path").alias("file_name"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("_row"),
+            F.col("value").alias("line"),
+        )
+    )
+    blocks = raw.groupBy("file_name", "block").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(
+        Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = blocks.select("file_name", "block", "_first", F.coalesce(before, F.lit(0)).alias("_before"))
+    return raw.join(offsets, ["file_name", "block"]).select(
+        "file_name",
+        (F.col("_before") + F.col("_row") - F.col("_first") + 1).cast("bigint").alias("line_no"),
+        "line",
+    )

@@ -40,3 +40,22 @@ def conform_prices(prices: DataFrame) -> DataFrame:
 def read_market_prices(spark: SparkSession, path: str) -> DataFrame:
     """Read raw quotes stored as Parquet at ``path``, checked and typed."""
     return conform_prices(spark.read.parquet(path))
+
+
+INPUT_TABLES = ("market_prices", "weather_responses", "cpi_responses", "price_feed_lines")
+
+
+def register_views(spark: SparkSession, data_dir: str, extra: dict[str, DataFrame] | None = None) -> list[str]:
+    """Make the input tables under ``data_dir`` (and any ``extra`` DataFrames) queryable by name.
+
+    Registers session temporary views, so ``spark.sql`` can join stored tables
+    with derived ones such as the mart. Returns the registered names.
+    """
+    names = []
+    for name in INPUT_TABLES:
+        read_table(spark, data_dir, name).createOrReplaceTempView(name)
+        names.append(name)
+    for name, df in (extra or {}).items():
+        df.createOrReplaceTempView(name)
+        names.append(name)
+    return names

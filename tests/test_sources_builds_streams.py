@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from harvestline.operators.mart import region_month_mart
 from harvestline.plans import build, refresh
 from harvestline.schemas import PRICE_COLUMNS, PRICES_SCHEMA
-from harvestline.sources import MissingColumnsError, read_table, release_file_audit, scan_prices_csv
+from harvestline.sources import MissingColumnsError, read_release_files, read_table, release_file_audit, scan_prices_csv
 from harvestline.sources.price_csv import HEADER, quarantined_lines
 from harvestline.sources.weather import weather_daily
 from harvestline.streaming import releases, weather as weather_stream
@@ -255,3 +255,37 @@ def test_weather_stream_ignores_late_older_responses(spark, scratch_dir):
     want = weather_daily(newer.unionByName(older))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
     assert {r["precipitation_sum"] for r in got.collect()} == {7.0}
+
+
+def test_release_files_read_from_storage_keep_line_numbers(spark, sf_small, scratch_dir):
+    import os
+
+    lines = read_table(spark, sf_small, "price_feed_lines").unionByName(
+        spark.createDataFrame(made_up_lines(), LINES_SCHEMA))
+    by_file = defaultdict(list)
+    for r in lines.collect():
+        by_file[r["file_name"]].append((r["line_no"], r["line"]))
+    names = {}
+    for i, (name, rows) in enumerate(sorted(by_file.items())):
+        path = os.path.join(scratch_dir, "landed", f"release_{i}.csv")
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8") as fh:
+            fh.write("\n".join(line for _, line in sorted(rows)) + "\n")
+        names[os.path.basename(path)] = name
+    # small splits force several tasks per file
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        read = read_release_files(spark, os.path.join(scratch_dir, "landed")).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    got = sorted((names[r["file_name"].rsplit("/", 1)[-1]], r["line_no"], r["line"]) for r in read)
+    assert got == sorted((r["file_name"], r["line_no"], r["line"]) for r in lines.collect())
+
+
+def test_views_are_queryable_by_name(spark, sf_small):
+    from harvestline.sources import register_views
+
+    names = register_views(spark, sf_small)
+    assert "market_prices" in names
+    assert spark.sql("SELECT count(*) AS n FROM market_prices").collect()[0]["n"] == \
+        read_table(spark, sf_small, "market_prices").count()
