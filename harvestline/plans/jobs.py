@@ -35,14 +35,17 @@ def prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weather_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed weather-service responses, as stored."""
     return read_table(spark, data_dir, "weather_responses")
 
 
 def cpi_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed CPI-service responses, as stored."""
     return read_table(spark, data_dir, "cpi_responses")
 
 
 def price_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed release files of quotes, one row per text line."""
     return read_table(spark, data_dir, "price_feed_lines")
 
 
@@ -50,26 +53,32 @@ def price_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_weather_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per successful weather response and day; failed or malformed responses yield nothing."""
     return _decode_weather_json(weather_responses(spark, data_dir))
 
 
 def weather_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One weather row per day, from the newest successful response listing the day."""
     return _weather_daily(weather_responses(spark, data_dir))
 
 
 def decode_cpi_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per successful CPI response and year; failed or malformed responses yield nothing."""
     return _decode_cpi_json(cpi_responses(spark, data_dir))
 
 
 def cpi_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One CPI value per year, from the newest successful response listing the year."""
     return _cpi_by_year(cpi_responses(spark, data_dir))
 
 
 def scan_prices_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed quote rows from landed release files with the exact header; malformed lines are left out."""
     return _scan_prices_csv(price_feed_lines(spark, data_dir))
 
 
 def release_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per release file: accepted or rejected, and how many lines became rows, were quarantined or skipped."""
     return _release_file_audit(price_feed_lines(spark, data_dir))
 
 
@@ -77,22 +86,27 @@ def release_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def project_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seven quote columns the analysis uses, admin1 renamed to region."""
     return cleaning.project_prices(prices(spark, data_dir))
 
 
 def filter_pricetype(spark: SparkSession, data_dir: str, pricetype: str = "Wholesale") -> DataFrame:
+    """Quotes of one price type (exact match, default Wholesale)."""
     return cleaning.filter_pricetype(prices(spark, data_dir), pricetype)
 
 
 def price_per_kg(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every quote with its price per kilogram where the unit is a readable weight."""
     return cleaning.price_per_kg(prices(spark, data_dir))
 
 
 def prices_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wholesale quotes, seven columns and a per-kg price."""
     return cleaning.prices_clean(prices(spark, data_dir))
 
 
 def drop_incomplete(spark: SparkSession, data_dir: str, columns=("price_per_kg",)) -> DataFrame:
+    """Cleaned quotes without NULLs in the given columns (default price_per_kg)."""
     return cleaning.drop_incomplete(prices_clean(spark, data_dir), columns)
 
 
@@ -100,22 +114,27 @@ def drop_incomplete(spark: SparkSession, data_dir: str, columns=("price_per_kg",
 
 
 def weather_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly rainfall total and mean daily maximum temperature."""
     return mart_ops.weather_monthly(weather_daily(spark, data_dir))
 
 
 def prices_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean per-kg wholesale price per region, commodity and month."""
     return mart_ops.prices_monthly(prices_clean(spark, data_dir))
 
 
 def join_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly prices with the month's national weather."""
     return mart_ops.join_weather(prices_monthly(spark, data_dir), weather_monthly(spark, data_dir))
 
 
 def join_annual_cpi(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly prices with the CPI of the month's year."""
     return mart_ops.join_annual_cpi(prices_monthly(spark, data_dir), cpi_by_year(spark, data_dir))
 
 
 def deflate_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly prices with CPI and the inflation-adjusted price."""
     return mart_ops.deflate_price(join_annual_cpi(spark, data_dir))
 
 
@@ -130,22 +149,27 @@ def region_month_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts of the raw quotes and of the mart."""
     return quality.row_counts(prices(spark, data_dir), region_month_mart(spark, data_dir))
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quote keys seen more than once, with their counts."""
     return quality.duplicate_keys(prices(spark, data_dir))
 
 
 def null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing region, date, commodity and price counts, and the total, in one pass."""
     return quality.null_audit(prices(spark, data_dir))
 
 
 def excluded_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wholesale quotes without a per-kg price, by commodity and unit."""
     return quality.excluded_units(prices_clean(spark, data_dir))
 
 
 def audit_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-row data-quality report of a build."""
     return quality.audit_report(prices(spark, data_dir), region_month_mart(spark, data_dir))
 
 
@@ -153,70 +177,86 @@ def audit_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lag_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every mart row with the previous row's price in its series."""
     return analysis.lag_price(region_month_mart(spark, data_dir)).select(
         "region", "commodity", "month", "avg_price", "prev_month_price")
 
 
 def mom_pct_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every mart row with its percentage change from the previous row."""
     return analysis.mom_pct_change(region_month_mart(spark, data_dir)).select(
         "region", "commodity", "month", "avg_price", "prev_month_price", "mom_pct_change")
 
 
 def rolling_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every mart row with the three-row rolling mean price."""
     return analysis.rolling_average(region_month_mart(spark, data_dir)).select(
         "region", "commodity", "month", "avg_price", "rolling_3mo_avg")
 
 
 def region_volatility(spark: SparkSession, data_dir: str, commodity: str = STAPLE) -> DataFrame:
+    """Per region, the standard deviation of one commodity's monthly price."""
     return analysis.region_volatility(region_month_mart(spark, data_dir), commodity)
 
 
 def join_region_volatility(spark: SparkSession, data_dir: str, commodity: str = STAPLE) -> DataFrame:
+    """One commodity's monthly rows with their region's price standard deviation."""
     return analysis.join_region_volatility(region_month_mart(spark, data_dir), commodity)
 
 
 def row_volatility_rank(spark: SparkSession, data_dir: str, commodity: str = STAPLE) -> DataFrame:
+    """One commodity's monthly rows ranked by their region's volatility, counting rows."""
     return analysis.row_volatility_rank(region_month_mart(spark, data_dir), commodity)
 
 
 def staple_analysis(spark: SparkSession, data_dir: str, commodity: str = STAPLE) -> DataFrame:
+    """Trend and volatility table for one commodity across regions."""
     return analysis.staple_analysis(region_month_mart(spark, data_dir), commodity)
 
 
 def staple_analysis_by_commodity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staple trend and volatility table for every commodity at once."""
     return analysis.staple_analysis_by_commodity(region_month_mart(spark, data_dir))
 
 
 def series_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series, the standard deviation of the monthly price and its month count."""
     return analysis.series_volatility(region_month_mart(spark, data_dir))
 
 
 def series_volatility_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every series ranked by price volatility, with no history threshold."""
     return analysis.series_volatility_rank(region_month_mart(spark, data_dir))
 
 
 def min_history_filter(spark: SparkSession, data_dir: str, min_rows: int = 12) -> DataFrame:
+    """Mart rows of the series with at least min_rows rows."""
     return analysis.min_history_filter(region_month_mart(spark, data_dir), min_rows)
 
 
 def top_volatile_series(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k most volatile series with more than twelve months, labelled for display."""
     return analysis.top_volatile_series(region_month_mart(spark, data_dir), k)
 
 
 def dimension_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct regions and commodities of the mart, sorted."""
     return analysis.dimension_values(region_month_mart(spark, data_dir))
 
 
 def series_slice(spark: SparkSession, data_dir: str, commodity: str = STAPLE,
                  region: str | None = HOT_REGION) -> DataFrame:
+    """One series (or one commodity across regions) in month order."""
     return analysis.series_slice(region_month_mart(spark, data_dir), commodity, region)
 
 
 def series_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Display labels per series, raw and with the region title-cased."""
     return analysis.series_label(region_month_mart(spark, data_dir))
 
 
 def ordered_preview(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The first n mart rows by region, commodity and month."""
     return analysis.ordered_preview(region_month_mart(spark, data_dir), n=n)
 
 
@@ -228,50 +268,62 @@ def _models(spark: SparkSession, data_dir: str, **kw) -> forecast.SeriesModels:
 
 
 def forecast_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series and month: previous price, rolling mean and calendar month."""
     return forecast.forecast_features(region_month_mart(spark, data_dir))
 
 
 def series_time_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chronological 80/20 split of every forecastable series' feature rows."""
     return forecast.series_time_split(region_month_mart(spark, data_dir))
 
 
 def naive_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Persistence forecast for every test row."""
     return forecast.naive_baseline(series_time_split(spark, data_dir))
 
 
 def series_ols_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per forecastable series, the 'train' and 'full' least-squares fits."""
     return _models(spark, data_dir).fits()
 
 
 def backtest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test rows scored one step ahead, beside the actual price and the baseline."""
     return _models(spark, data_dir).predictions()
 
 
 def backtest_mae(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series, model and baseline mean absolute errors on the test rows."""
     return _models(spark, data_dir).mae()
 
 
 def leak_free_backtest_mae(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The per-series backtest with a rolling feature that excludes the predicted price."""
     return _models(spark, data_dir, rolling_frame=forecast.LEAK_FREE_FRAME).mae()
 
 
 def series_tail_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series, the last month, last price and last three prices."""
     return forecast.series_tail_state(region_month_mart(spark, data_dir))
 
 
 def recursive_forecast(spark: SparkSession, data_dir: str, horizon: int = 3) -> DataFrame:
+    """Every forecastable series forecast three months ahead, each step fed back."""
     return _models(spark, data_dir, horizon=horizon).forecast()
 
 
 def forecast_with_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series, the forecast line: a bridge row at the last price, then the forecasts."""
     return _models(spark, data_dir).bridged()
 
 
 def stitch_history_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series, history and forecast side by side by month."""
     return _models(spark, data_dir).stitched()
 
 
 def model_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series, both errors, their difference, whether the model wins, next month's forecast."""
     return _models(spark, data_dir).scorecard()
 
 
@@ -279,31 +331,38 @@ def model_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pooled_time_split(spark: SparkSession, data_dir: str, commodity: str = STAPLE) -> DataFrame:
+    """Chronological 80/20 split of one commodity's rows pooled over regions."""
     return pooled.pooled_time_split(region_month_mart(spark, data_dir), commodity)
 
 
 def pooled_ols_fit(spark: SparkSession, data_dir: str, commodity: str = STAPLE) -> DataFrame:
+    """The pooled, rainfall-aware least-squares fit of one commodity."""
     return pooled.pooled_ols_fit(region_month_mart(spark, data_dir), commodity)
 
 
 def pooled_backtest_predictions(spark: SparkSession, data_dir: str, commodity: str = STAPLE) -> DataFrame:
+    """The pooled model's test-row predictions, beside the baseline."""
     return pooled.pooled_backtest_predictions(region_month_mart(spark, data_dir), commodity)
 
 
 def pooled_backtest_mae(spark: SparkSession, data_dir: str, commodity: str = STAPLE) -> DataFrame:
+    """The pooled model's and the baseline's errors for one commodity."""
     return pooled.pooled_backtest_mae(region_month_mart(spark, data_dir), commodity)
 
 
 def pooled_model_scorecard(spark: SparkSession, data_dir: str, commodity: str = STAPLE) -> DataFrame:
+    """Whether the pooled model beats persistence for one commodity."""
     return pooled.pooled_model_scorecard(region_month_mart(spark, data_dir), commodity)
 
 
 def pooled_scorecard_by_commodity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pooled scorecard for every commodity at once."""
     return pooled.pooled_scorecard_by_commodity(region_month_mart(spark, data_dir))
 
 
 def series_forecast_view(spark: SparkSession, data_dir: str, region: str = HOT_REGION,
                          commodity: str = STAPLE) -> DataFrame:
+    """History and three-month forecast of one picked series, or nothing when it is too short."""
     return dashboard.series_forecast_view(
         prices(spark, data_dir), weather_responses(spark, data_dir), cpi_responses(spark, data_dir),
         region, commodity,
