@@ -67,18 +67,29 @@ def _make_solver(keys: list[str], k: int, coef_names: list[str], prefixes: list[
 
         m = rhs.shape[0]
         beta = np.full((m, k), np.nan)
+        finite = np.isfinite(cov).all(axis=(1, 2)) & np.isfinite(rhs).all(axis=1)
         var = np.einsum("mii->mi", cov)
-        for r in range(m):
-            if not np.all(np.isfinite(cov[r])) or not np.all(np.isfinite(rhs[r])):
-                continue
+        # Common case, solved for the whole batch at once: every feature varies
+        # and the correlation matrix is well conditioned.
+        full = finite & (var > 0.0).all(axis=1)
+        if full.any():
+            scale = np.sqrt(var[full])
+            corr = cov[full] / (scale[:, :, None] * scale[:, None, :])
+            eigs = np.linalg.eigvalsh(corr)
+            regular = eigs[:, 0] > collinear * eigs[:, -1]
+            rows = np.flatnonzero(full)[regular]
+            if rows.size:
+                beta[rows] = np.linalg.solve(cov[rows], rhs[rows][:, :, None])[:, :, 0]
+        # The rest one by one: constant features get 0, collinear ones the minimum-norm split.
+        for r in np.flatnonzero(finite & np.isnan(beta).any(axis=1)):
             beta[r] = 0.0
             active = np.flatnonzero(var[r] > 0.0)
             if active.size == 0:
                 continue
             c = cov[r][np.ix_(active, active)]
             b = rhs[r][active]
-            scale = np.sqrt(var[r][active])
-            corr_eigs = np.linalg.eigvalsh(c / np.outer(scale, scale))
+            sc = np.sqrt(var[r][active])
+            corr_eigs = np.linalg.eigvalsh(c / np.outer(sc, sc))
             if corr_eigs[0] > collinear * corr_eigs[-1]:
                 beta[r, active] = np.linalg.solve(c, b)
             else:
