@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from harvestline.operators import analysis, cleaning, forecast, mart as mart_ops, pooled, quality
+from harvestline.operators import analysis, cleaning, forecast, indicators, mart as mart_ops, pooled, quality
 from harvestline.plans import build, dashboard, refresh
 from harvestline.plans.workspace import job_folder
 from harvestline.sources import (
@@ -388,3 +388,16 @@ def incremental_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, root, prices(spark, data_dir), weather_responses(spark, data_dir),
         cpi_responses(spark, data_dir), price_feed_lines(spark, data_dir),
     )
+
+
+# --- Market indicators --------------------------------------------------------------
+
+
+def regional_price_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per commodity and month, how far apart regional prices are (range, ratio, coefficient of variation)."""
+    return indicators.regional_price_dispersion(region_month_mart(spark, data_dir))
+
+
+def nominal_vs_real_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series and month, the year-over-year change in nominal and in CPI-deflated price."""
+    return indicators.nominal_vs_real_yoy(region_month_mart(spark, data_dir))

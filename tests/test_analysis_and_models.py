@@ -207,3 +207,29 @@ def test_one_series_alone_equals_batch(spark):
         assert (a["forecast"] is None) == (b["forecast"] is None)
         if a["forecast"] is not None:
             assert a["forecast"] == pytest.approx(b["forecast"], rel=1e-9)
+
+
+def test_regional_dispersion(spark):
+    from harvestline.operators.indicators import regional_price_dispersion
+
+    rows = [("A", "Maize", month(0), 2.0), ("B", "Maize", month(0), 4.0), ("C", "Maize", month(0), 6.0),
+            ("A", "Maize", month(1), 0.0), ("B", "Maize", month(1), 3.0), (None, "Maize", month(0), 100.0),
+            ("A", "Rice", month(0), 5.0)]
+    got = {(r["commodity"], r["month"]): r for r in regional_price_dispersion(mart_of(spark, rows)).collect()}
+    first = got[("Maize", month(0))]
+    assert (first["n_regions"], first["min_price"], first["max_price"], first["mean_price"]) == (3, 2.0, 6.0, 4.0)
+    assert first["price_cv"] == pytest.approx(0.5) and first["max_min_ratio"] == pytest.approx(3.0)
+    assert got[("Maize", month(1))]["max_min_ratio"] is None
+    assert got[("Rice", month(0))]["price_cv"] is None
+
+
+def test_year_over_year_matches_calendar_month(spark):
+    from harvestline.operators.indicators import nominal_vs_real_yoy
+
+    months = [dt.date(2019, 1, 1), dt.date(2019, 3, 1), dt.date(2020, 1, 1), dt.date(2020, 2, 1), dt.date(2020, 3, 1)]
+    m = mart_of(spark, series("A", [10, 0, 15, 99, 7], months=months))
+    got = {r["month"]: r["nominal_yoy_pct"] for r in nominal_vs_real_yoy(m).collect()}
+    assert got[dt.date(2020, 1, 1)] == pytest.approx(50.0)
+    assert got[dt.date(2020, 2, 1)] is None
+    assert got[dt.date(2020, 3, 1)] is None
+    assert got[dt.date(2019, 1, 1)] is None

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from harvestline.operators import analysis, cleaning, forecast, mart, pooled, quality
+from harvestline.operators import analysis, cleaning, forecast, indicators, mart, pooled, quality
 from harvestline.plans import jobs
 from harvestline.sources import cpi, weather
 from tests.frames import assert_same_rows, duckdb_result
@@ -66,6 +66,8 @@ CASES = {
     "stitch_history_forecast": (jobs.stitch_history_forecast, forecast.STITCH_HISTORY_FORECAST_SQL, MODEL_RTOL),
     "model_scorecard": (jobs.model_scorecard, forecast.MODEL_SCORECARD_SQL, MODEL_RTOL),
     "pooled_time_split": (jobs.pooled_time_split, pooled.POOLED_TIME_SPLIT_SQL, 1e-9),
+    "regional_price_dispersion": (jobs.regional_price_dispersion, indicators.REGIONAL_PRICE_DISPERSION_SQL, 1e-9),
+    "nominal_vs_real_yoy": (jobs.nominal_vs_real_yoy, indicators.NOMINAL_VS_REAL_YOY_SQL, 1e-9),
     "pooled_ols_fit": (jobs.pooled_ols_fit, pooled.POOLED_OLS_FIT_SQL, MODEL_RTOL),
     "pooled_backtest_predictions": (jobs.pooled_backtest_predictions, pooled.POOLED_BACKTEST_PREDICTIONS_SQL,
                                     MODEL_RTOL),
