@@ -5,6 +5,10 @@
 - ``nominal_vs_real_yoy``: each series' change from the same calendar month a
   year earlier, in nominal and in CPI-deflated terms, separating inflation
   from real price movements.
+- ``price_shock_flags``: month-over-month changes that stand out from the
+  series' own recent changes.
+- ``lagged_rainfall_effect``: per commodity, how monthly price changes move with
+  the rainfall of the same and the previous three months.
 
 Both are partial aggregates or windows keyed by series or (commodity, month),
 so they scale with the mart, not with the raw quotes.
@@ -16,8 +20,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from harvestline.functions import pct_change, safe_ratio
+from harvestline.operators.analysis import series_window
 from harvestline.operators.mart import MART_CTES
 
+SHOCK_WINDOW = 12
+SHOCK_THRESHOLD = 2.0
+MIN_SHOCK_HISTORY = 3
+RAINFALL_LAGS = (0, 1, 2, 3)
+
 
 def regional_price_dispersion(mart: DataFrame) -> DataFrame:
     """Per (commodity, month): spread of per-kg prices across regions.
@@ -63,6 +73,58 @@ def nominal_vs_real_yoy(mart: DataFrame) -> DataFrame:
     )
 
 
+def price_shock_flags(mart: DataFrame, window: int = SHOCK_WINDOW, threshold: float = SHOCK_THRESHOLD,
+                      min_history: int = MIN_SHOCK_HISTORY) -> DataFrame:
+    """Per series and month: the month-over-month change and whether it is a shock.
+
+    ``shock_z`` compares the change with the mean and sample standard
+    deviation of up to ``window`` earlier changes of the same series (rows, as
+    everywhere on the mart); ``is_shock`` is ``|shock_z| > threshold``. Both
+    are NULL with fewer than ``min_history`` earlier changes or when those
+    changes do not vary. Rows with a NULL region, commodity or month are left out.
+    """
+    rows = mart.where(F.col("region").isNotNull() & F.col("commodity").isNotNull() & F.col("month").isNotNull())
+    w = series_window()
+    change = rows.select(
+        "region", "commodity", "month", "avg_price",
+        pct_change(F.col("avg_price"), F.lag("avg_price").over(w)).alias("mom_pct_change"),
+    )
+    earlier = w.rowsBetween(-window, -1)
+    history = F.count("mom_pct_change").over(earlier)
+    z = safe_ratio(F.col("mom_pct_change") - F.avg("mom_pct_change").over(earlier),
+                   F.stddev_samp("mom_pct_change").over(earlier))
+    flagged = change.select("*", F.when(history >= min_history, z).alias("shock_z"))
+    return flagged.withColumn("is_shock", F.abs(F.col("shock_z")) > F.lit(threshold))
+
+
+def lagged_rainfall_effect(mart: DataFrame, weather: DataFrame, lags=RAINFALL_LAGS) -> DataFrame:
+    """Per commodity and lag: correlation of price changes with rainfall ``lag`` months earlier.
+
+    Changes are month-over-month along each series; rainfall is the national
+    monthly total. ``n_pairs`` counts the (change, rainfall) pairs with both
+    present; ``correlation`` is Pearson's, NULL when fewer than two pairs or
+    no variation. Weather has one row per calendar month, so it is broadcast
+    once per lag; the correlation is a partial aggregate per (commodity, lag).
+    """
+    rows = mart.where(F.col("region").isNotNull() & F.col("commodity").isNotNull() & F.col("month").isNotNull())
+    w = series_window()
+    changes = rows.select(
+        "commodity", "month",
+        pct_change(F.col("avg_price"), F.lag("avg_price").over(w)).alias("mom_pct_change"),
+    ).where(F.col("mom_pct_change").isNotNull())
+    lag_table = F.explode(F.array(*[F.lit(int(lag)) for lag in lags])).alias("lag_months")
+    paired = changes.select("*", lag_table).withColumn(
+        "rain_month", F.add_months(F.col("month"), -F.col("lag_months")))
+    # weather_monthly: one row per month of coverage, bounded by the calendar.
+    rain = weather.select(F.col("month").alias("rain_month"), "rainfall_mm").where(F.col("rainfall_mm").isNotNull())
+    joined = paired.join(F.broadcast(rain), "rain_month", "inner")
+    return joined.groupBy("commodity", "lag_months").agg(
+        F.count(F.lit(1)).alias("n_pairs"),
+        F.corr("mom_pct_change", "rainfall_mm").alias("correlation"),
+    ).select("commodity", F.col("lag_months").cast("int"), "n_pairs",
+             F.when(F.isnan("correlation"), None).otherwise(F.col("correlation")).alias("correlation"))
+
+
 # Reference SQL (DuckDB) over the input views, used by the tests.
 REGIONAL_PRICE_DISPERSION_SQL = f"""WITH {MART_CTES}
 SELECT commodity, month, count(*) AS n_regions, min(avg_price) AS min_price, max(avg_price) AS max_price,
@@ -82,3 +144,36 @@ SELECT r.region, r.commodity, r.month, r.avg_price, r.real_price,
 FROM rows r LEFT JOIN rows p
   ON r.region = p.region AND r.commodity = p.commodity
  AND CAST(p.month + INTERVAL 12 MONTH AS DATE) = r.month"""
+
+PRICE_SHOCK_FLAGS_SQL = f"""WITH {MART_CTES},
+changes AS (
+    SELECT region, commodity, month, avg_price,
+           (avg_price - lag(avg_price) OVER w) / NULLIF(lag(avg_price) OVER w, 0) * 100 AS mom_pct_change
+    FROM region_month_mart
+    WHERE region IS NOT NULL AND commodity IS NOT NULL AND month IS NOT NULL
+    WINDOW w AS (PARTITION BY region, commodity ORDER BY month)
+),
+scored AS (
+    SELECT *, CASE WHEN count(mom_pct_change) OVER e >= {MIN_SHOCK_HISTORY}
+                   THEN (mom_pct_change - avg(mom_pct_change) OVER e) / NULLIF(stddev_samp(mom_pct_change) OVER e, 0)
+              END AS shock_z
+    FROM changes
+    WINDOW e AS (PARTITION BY region, commodity ORDER BY month ROWS BETWEEN {SHOCK_WINDOW} PRECEDING AND 1 PRECEDING)
+)
+SELECT *, abs(shock_z) > {SHOCK_THRESHOLD} AS is_shock FROM scored"""
+
+LAGGED_RAINFALL_EFFECT_SQL = f"""WITH {MART_CTES},
+changes AS (
+    SELECT commodity, month,
+           (avg_price - lag(avg_price) OVER w) / NULLIF(lag(avg_price) OVER w, 0) * 100 AS mom_pct_change
+    FROM region_month_mart
+    WHERE region IS NOT NULL AND commodity IS NOT NULL AND month IS NOT NULL
+    WINDOW w AS (PARTITION BY region, commodity ORDER BY month)
+),
+lags AS (SELECT unnest([{", ".join(str(x) for x in RAINFALL_LAGS)}]) AS lag_months)
+SELECT c.commodity, CAST(l.lag_months AS INTEGER) AS lag_months, count(*) AS n_pairs,
+       corr(c.mom_pct_change, w.rainfall_mm) AS correlation
+FROM changes c CROSS JOIN lags l
+JOIN weather_monthly w ON w.month = CAST(c.month - to_months(l.lag_months) AS DATE)
+WHERE c.mom_pct_change IS NOT NULL AND w.rainfall_mm IS NOT NULL
+GROUP BY c.commodity, l.lag_months"""

@@ -401,3 +401,13 @@ def regional_price_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:
 def nominal_vs_real_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per series and month, the year-over-year change in nominal and in CPI-deflated price."""
     return indicators.nominal_vs_real_yoy(region_month_mart(spark, data_dir))
+
+
+def price_shock_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series and month, the month-over-month change scored against the series' recent changes."""
+    return indicators.price_shock_flags(region_month_mart(spark, data_dir))
+
+
+def lagged_rainfall_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per commodity, correlation of monthly price changes with rainfall 0 to 3 months earlier."""
+    return indicators.lagged_rainfall_effect(region_month_mart(spark, data_dir), weather_monthly(spark, data_dir))

@@ -233,3 +233,28 @@ def test_year_over_year_matches_calendar_month(spark):
     assert got[dt.date(2020, 2, 1)] is None
     assert got[dt.date(2020, 3, 1)] is None
     assert got[dt.date(2019, 1, 1)] is None
+
+
+def test_price_shock_flags(spark):
+    from harvestline.operators.indicators import price_shock_flags
+
+    prices = [100.0, 110.0, 132.0, 171.6, 205.92, 411.84]
+    got = {r["month"]: r for r in price_shock_flags(mart_of(spark, series("A", prices))).collect()}
+    assert got[month(3)]["shock_z"] is None and got[month(3)]["is_shock"] is None
+    assert got[month(4)]["shock_z"] == pytest.approx(0.0, abs=1e-9) and got[month(4)]["is_shock"] is False
+    assert got[month(5)]["mom_pct_change"] == pytest.approx(100.0)
+    assert got[month(5)]["is_shock"] is True
+
+
+def test_lagged_rainfall_effect(spark):
+    from harvestline.operators.indicators import lagged_rainfall_effect
+
+    prices = [100.0, 110.0, 99.0, 118.8, 118.8, 95.04]
+    m = mart_of(spark, series("A", prices))
+    changes = [10.0, -10.0, 20.0, 0.0, -20.0]
+    rain = [(month(i + 1), 2 * c + 1) for i, c in enumerate(changes)] + [(month(0), 5.0)]
+    weather = spark.createDataFrame(rain, "month date, rainfall_mm double")
+    got = {r["lag_months"]: r for r in lagged_rainfall_effect(m, weather).collect()}
+    assert got[0]["n_pairs"] == 5 and got[0]["correlation"] == pytest.approx(1.0)
+    assert got[1]["n_pairs"] == 5
+    assert got[3]["n_pairs"] == 3

@@ -68,6 +68,8 @@ CASES = {
     "pooled_time_split": (jobs.pooled_time_split, pooled.POOLED_TIME_SPLIT_SQL, 1e-9),
     "regional_price_dispersion": (jobs.regional_price_dispersion, indicators.REGIONAL_PRICE_DISPERSION_SQL, 1e-9),
     "nominal_vs_real_yoy": (jobs.nominal_vs_real_yoy, indicators.NOMINAL_VS_REAL_YOY_SQL, 1e-9),
+    "price_shock_flags": (jobs.price_shock_flags, indicators.PRICE_SHOCK_FLAGS_SQL, 1e-9),
+    "lagged_rainfall_effect": (jobs.lagged_rainfall_effect, indicators.LAGGED_RAINFALL_EFFECT_SQL, 1e-9),
     "pooled_ols_fit": (jobs.pooled_ols_fit, pooled.POOLED_OLS_FIT_SQL, MODEL_RTOL),
     "pooled_backtest_predictions": (jobs.pooled_backtest_predictions, pooled.POOLED_BACKTEST_PREDICTIONS_SQL,
                                     MODEL_RTOL),
