@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from harvestline.operators import analysis, cleaning, forecast, indicators, mart as mart_ops, pooled, quality
-from harvestline.plans import build, dashboard, refresh
+from harvestline.plans import build, dashboard, ingest, refresh
 from harvestline.plans.workspace import job_folder
 from harvestline.sources import (
     cpi_by_year as _cpi_by_year,
@@ -20,7 +20,6 @@ from harvestline.sources import (
     read_market_prices,
     read_table,
     release_file_audit as _release_file_audit,
-    scan_prices_csv as _scan_prices_csv,
     table_path,
     weather_daily as _weather_daily,
 )
@@ -73,8 +72,13 @@ def cpi_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_prices_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed quote rows from landed release files with the exact header; malformed lines are left out."""
-    return _scan_prices_csv(price_feed_lines(spark, data_dir))
+    """Typed quote rows from landed release files with the exact header; malformed lines are quarantined.
+
+    The quotes, the quarantined lines and the file audit are stored as tables
+    under ``spark.checkpoint.dir``; the stored quotes are returned.
+    """
+    root = job_folder(spark, "release_loads", data_dir)
+    return ingest.load_release_lines(spark, price_feed_lines(spark, data_dir), root)
 
 
 def release_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:

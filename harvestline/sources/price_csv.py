@@ -138,6 +138,19 @@ def quarantined_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def split_parsed_lines(parsed: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Quote rows, quarantined lines and the file audit from one ``parse_release_lines`` result.
+
+    Lets a load parse every line once and derive all three outputs from it.
+    """
+    accepted = file_status(parsed).where("accepted").select("file_name")
+    in_accepted = parsed.join(accepted, "file_name", "left_semi")
+    rows = in_accepted.where("valid").select("file_name", "line_no", *PRICE_COLUMNS)
+    bad = in_accepted.where(((F.col("kind") == "row") | (F.col("kind") == "bad")) & ~F.col("valid")).select(
+        "file_name", "line_no", "line")
+    return rows, bad, _audit_from_parsed(parsed)
+
+
 def release_file_audit(lines: DataFrame) -> DataFrame:
     """Per release file: status, line count and how its data lines were handled.
 
@@ -146,7 +159,10 @@ def release_file_audit(lines: DataFrame) -> DataFrame:
     rejected one the three counts are 0. A single partial aggregate per file,
     so a very large file is counted in parallel.
     """
-    parsed = parse_release_lines(lines)
+    return _audit_from_parsed(parse_release_lines(lines))
+
+
+def _audit_from_parsed(parsed: DataFrame) -> DataFrame:
     data = F.col("kind") != "header"
     counts = (
         parsed.groupBy("file_name").agg(

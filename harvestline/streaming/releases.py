@@ -8,27 +8,33 @@ micro-batch, and accepted or rejected by its header exactly as the batch scan
 does it.
 
 Exactly-once: the file source records in its checkpoint which files each
-micro-batch holds, and every micro-batch writes its outputs to folders named
-by batch id with overwrite, so a batch replayed after a failure replaces its
-own partial output. Restarting with the same checkpoint resumes after the
-last committed batch, so no file is loaded twice or skipped.
+micro-batch holds, so a replayed batch holds the same files. Every attempt at
+a batch writes into its own folder and, once all its outputs are written,
+appends one record to ``_commits``. Readers take exactly one committed attempt
+per batch, so an attempt cut short by a failure is never read and nothing is
+deleted. Restarting with the same checkpoint resumes after the last batch the
+stream committed, so no file is loaded twice or skipped.
 
 Outputs under ``out_dir``:
 
-    quotes/batch_id=N       accepted rows: file_name, line_no and the 16 typed columns
-    quarantine/batch_id=N   malformed data lines: file_name, line_no, line
-    files/batch_id=N        per-file audit (status and line counts)
+    quotes/batch_id=N/attempt=A       accepted rows: file_name, line_no and the 16 typed columns
+    quarantine/batch_id=N/attempt=A   malformed data lines: file_name, line_no, line
+    files/batch_id=N/attempt=A        per-file audit (status and line counts)
+    _commits/                         one JSON record (batch_id, attempt) per finished attempt
 """
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from harvestline.schemas import PRICE_COLUMNS, PRICES_SCHEMA
-from harvestline.sources.price_csv import file_status, parse_release_lines, release_file_audit
+from harvestline.schemas import PRICES_SCHEMA
+from harvestline.sources.price_csv import parse_release_lines, split_parsed_lines
 
 LANDED_SCHEMA = "value string, file_name string"
 
@@ -55,19 +61,22 @@ def read_landed_releases(spark: SparkSession, landing_dir: str, files_per_trigge
 
 
 def ingest_release_batch(files: DataFrame, batch_id: int, out_dir: str) -> None:
-    """Parse one micro-batch of landed files and write its three outputs idempotently."""
-    lines = landed_release_lines(files).persist()
+    """Parse one micro-batch of landed files, write its three outputs, then record the attempt."""
+    attempt = uuid.uuid4().hex
+    parsed = parse_release_lines(landed_release_lines(files)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        accepted = file_status(lines).where("accepted").select("file_name")
-        parsed = parse_release_lines(lines.join(accepted, "file_name", "left_semi"))
-        rows = parsed.where("valid").select("file_name", "line_no", *PRICE_COLUMNS)
-        bad = parsed.where((F.col("kind") == "row") | (F.col("kind") == "bad")).where(~F.col("valid"))
-        rows.write.mode("overwrite").parquet(f"{out_dir}/quotes/batch_id={batch_id}")
-        bad.select("file_name", "line_no", "line").write.mode("overwrite").parquet(
-            f"{out_dir}/quarantine/batch_id={batch_id}")
-        release_file_audit(lines).write.mode("overwrite").parquet(f"{out_dir}/files/batch_id={batch_id}")
+        rows, bad, audit = split_parsed_lines(parsed)
+        rows.write.parquet(_attempt_dir(out_dir, "quotes", batch_id, attempt))
+        bad.write.parquet(_attempt_dir(out_dir, "quarantine", batch_id, attempt))
+        audit.write.parquet(_attempt_dir(out_dir, "files", batch_id, attempt))
     finally:
-        lines.unpersist()
+        parsed.unpersist()
+    record = files.sparkSession.createDataFrame([(int(batch_id), attempt)], "batch_id bigint, attempt string")
+    record.coalesce(1).write.mode("append").json(f"{out_dir}/_commits")
+
+
+def _attempt_dir(out_dir: str, table: str, batch_id: int, attempt: str) -> str:
+    return f"{out_dir}/{table}/batch_id={batch_id}/attempt={attempt}"
 
 
 def start_release_ingest(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
@@ -82,23 +91,33 @@ def start_release_ingest(spark: SparkSession, landing_dir: str, out_dir: str, ch
     return writer.start()
 
 
-def _read_output(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def committed_attempts(spark: SparkSession, out_dir: str) -> list[tuple[int, str]]:
+    """One finished attempt per micro-batch: the first recorded, by attempt id."""
     try:
-        return spark.read.parquet(path).drop("batch_id")
+        commits = spark.read.schema("batch_id bigint, attempt string").json(f"{out_dir}/_commits")
     except AnalysisException:
+        return []
+    chosen = commits.groupBy("batch_id").agg(F.min("attempt").alias("attempt")).orderBy("batch_id")
+    return [(r["batch_id"], r["attempt"]) for r in chosen.collect()]
+
+
+def _read_output(spark: SparkSession, out_dir: str, table: str, schema: str) -> DataFrame:
+    paths = [_attempt_dir(out_dir, table, b, a) for b, a in committed_attempts(spark, out_dir)]
+    if not paths:
         return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
 
 
 def ingested_quotes(spark: SparkSession, out_dir: str) -> DataFrame:
     """All quote rows written by the ingestion stream so far."""
     schema = ", ".join(["file_name string", "line_no bigint"]
                        + [f"{f.name} {f.dataType.simpleString()}" for f in PRICES_SCHEMA.fields])
-    return _read_output(spark, f"{out_dir}/quotes", schema)
+    return _read_output(spark, out_dir, "quotes", schema)
 
 
 def quarantined(spark: SparkSession, out_dir: str) -> DataFrame:
     """All quarantined lines written by the ingestion stream so far."""
-    return _read_output(spark, f"{out_dir}/quarantine", "file_name string, line_no bigint, line string")
+    return _read_output(spark, out_dir, "quarantine", "file_name string, line_no bigint, line string")
 
 
 def stream_price_releases(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,

@@ -9,9 +9,10 @@ a late response that is older than one already applied never overrides it.
 The aggregate's state is checkpointed, so a restart resumes where it stopped;
 the state holds one row per calendar day.
 
-Each micro-batch writes the days it changed to ``updates/batch_id=N`` (with
-overwrite, so a replayed batch replaces its own output); the current table
-resolves those updates by the same newest-response rule.
+Each micro-batch appends the days it changed to ``updates``. The current table
+resolves all updates by the same newest-response rule, which gives the same
+answer however often a replayed batch appended its rows, so nothing is ever
+deleted or overwritten.
 """
 
 from __future__ import annotations
@@ -45,7 +46,7 @@ def start_weather_stream(spark: SparkSession, landing_dir: str, out_dir: str, ch
     best = newest_per_day(decode_weather_json(reader.parquet(landing_dir)))
 
     def write_updates(updates: DataFrame, batch_id: int) -> None:
-        updates.write.mode("overwrite").parquet(f"{out_dir}/updates/batch_id={batch_id}")
+        updates.write.mode("append").parquet(f"{out_dir}/updates")
 
     writer = (
         best.writeStream.outputMode("update").foreachBatch(write_updates)
@@ -58,7 +59,7 @@ def start_weather_stream(spark: SparkSession, landing_dir: str, out_dir: str, ch
 def current_weather_daily(spark: SparkSession, out_dir: str) -> DataFrame:
     """The daily weather table as of the last committed micro-batch."""
     try:
-        updates = spark.read.parquet(f"{out_dir}/updates").drop("batch_id")
+        updates = spark.read.schema(_UPDATE_SCHEMA).parquet(f"{out_dir}/updates")
     except AnalysisException:
         updates = spark.createDataFrame([], _UPDATE_SCHEMA)
     return newest_per_day(updates).select("time", "precipitation_sum", "temperature_2m_max")
