@@ -27,7 +27,9 @@ HEADER = ",".join(PRICE_COLUMNS)
 # without commas or quotes. Possessive quantifiers keep matching linear.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
 _ROW_OF_16 = rf"^{_FIELD}(?:,{_FIELD}){{15}}$"
-_FIELDS = rf'(?:^|,)("(?:[^"]++|"")*+"|[^,"]*+)'
+# Applied to "," + line, so that every field match starts by consuming a comma
+# and an empty first field is never an empty match.
+_FIELDS = r',("(?:[^"]++|"")*+"|[^,"]*+)'
 
 _ISO_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 _INTEGER = r"^-?[0-9]+$"
@@ -80,7 +82,8 @@ def parse_release_lines(lines: DataFrame) -> DataFrame:
         F.when(F.col("line_no") == 1, F.lit("header")).otherwise(_line_kind(F.col("line"))).alias("kind"),
     ).select(
         "file_name", "line_no", "line", "kind",
-        F.when(F.col("kind") == "row", F.transform(F.regexp_extract_all("line", F.lit(_FIELDS), 1), _unquote))
+        F.when(F.col("kind") == "row",
+               F.transform(F.regexp_extract_all(F.concat(F.lit(","), F.col("line")), F.lit(_FIELDS), 1), _unquote))
         .alias("fields"),
     )
     parts = []

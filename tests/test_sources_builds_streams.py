@@ -116,6 +116,8 @@ def made_up_lines():
         ("a.csv", 11, "2020-07-15,,D1,M,,,,c,Eggs,3,KG,actual,Retail,XLC,,"),
         ("a.csv", 12, 'x"y,NORTH X,D1,M,7,1,2,c,Eggs,3,KG,actual,Retail,XLC,1,1'),
         ("a.csv", 13, "2021-02-30,NORTH X,D1,M,7,1,2,c,Eggs,3,KG,actual,Retail,XLC,1,1"),
+        ("a.csv", 14, ",NORTH X,D1,M,7,1,2,c,Eggs,3,KG,actual,Retail,XLC,1,1"),
+        ("a.csv", 15, ',"",D1,M,7,1,2,c,Eggs,3,KG,actual,Retail,XLC,1,'),
         ("b.csv", 1, swapped), ("b.csv", 2, good),
         ("c.csv", 1, HEADER + " "), ("c.csv", 2, good),
     ]
@@ -143,7 +145,7 @@ def test_release_audit_counts_add_up(spark):
     lines = spark.createDataFrame(made_up_lines(), LINES_SCHEMA)
     audit = {r["file_name"]: r for r in release_file_audit(lines).collect()}
     a = audit["a.csv"]
-    assert (a["status"], a["n_lines"], a["rows_accepted"], a["lines_skipped"]) == ("accepted", 13, 3, 2)
+    assert (a["status"], a["n_lines"], a["rows_accepted"], a["lines_skipped"]) == ("accepted", 15, 5, 2)
     assert a["rows_accepted"] + a["rows_quarantined"] + a["lines_skipped"] == a["n_lines"] - 1
     assert audit["b.csv"]["status"] == "rejected" and audit["b.csv"]["rows_accepted"] == 0
     assert audit["c.csv"]["status"] == "rejected"
