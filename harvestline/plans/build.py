@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from harvestline.operators.cleaning import prices_clean as clean_prices
-from harvestline.operators.mart import assemble_mart, weather_monthly as monthly_weather
+from harvestline.operators.mart import REGION_MONTH_MART_SQL, assemble_mart, weather_monthly as monthly_weather
 from harvestline.schemas import MART_COLUMNS, MART_KEYS
 from harvestline.sources.cpi import cpi_by_year as annual_cpi
 from harvestline.sources.tables import conform_prices
@@ -167,3 +167,8 @@ def build_region_month_mart(spark: SparkSession, root: str, prices: DataFrame,
     build_mart_tables(spark, pub, prices, weather_responses, cpi_responses)
     publish(spark, pub)
     return spark.read.parquet(pub.table("region_month_mart"))
+
+
+# Reference SQL (DuckDB), used by the tests: a published mart holds exactly the
+# rows of the mart computed from the current inputs.
+PUBLISHED_MART_SQL = REGION_MONTH_MART_SQL

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from harvestline.operators.forecast import SeriesModels
+from harvestline.operators.forecast import STITCH_HISTORY_FORECAST_SQL, SeriesModels
 from harvestline.operators.mart import region_month_mart
 
 
@@ -20,3 +20,9 @@ def series_forecast_view(prices: DataFrame, weather_responses: DataFrame, cpi_re
     picked = prices.where((F.col("admin1") == F.lit(region)) & (F.col("commodity") == F.lit(commodity)))
     mart = region_month_mart(picked, weather_responses, cpi_responses)
     return SeriesModels(mart).stitched()
+
+
+# Reference SQL (DuckDB), used by the tests: the view for the largest region's
+# staple is that series' rows of the stitched history and forecast.
+SERIES_FORECAST_VIEW_SQL = f"""SELECT * FROM ({STITCH_HISTORY_FORECAST_SQL})
+WHERE region = 'GREATER VESARO' AND commodity = 'Maize'"""

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harvestline.operators.cleaning import prices_clean as clean_prices
-from harvestline.operators.mart import assemble_mart
+from harvestline.operators.mart import assemble_mart, mart_ctes
 from harvestline.plans.build import (
     Publication,
     build_region_month_mart,
@@ -38,7 +38,7 @@ from harvestline.plans.build import (
     write_table,
 )
 from harvestline.schemas import MART_COLUMNS, MART_KEYS, PRICE_COLUMNS
-from harvestline.sources.price_csv import scan_prices_csv
+from harvestline.sources.price_csv import RELEASE_LINES_CTES, scan_prices_csv
 
 
 def _same_cell(left: DataFrame, right: DataFrame):
@@ -89,3 +89,15 @@ def incremental_mart_refresh(spark: SparkSession, root: str, prices: DataFrame,
         publish(spark, nxt)
         pub = nxt
     return spark.read.parquet(pub.table("region_month_mart"))
+
+
+# Reference SQL (DuckDB) over the input views, used by the tests: the mart over
+# every stored quote and every accepted release row, repeats kept.
+REFRESHED_MART_SQL = f"""WITH {RELEASE_LINES_CTES},
+all_quotes AS (
+    SELECT {", ".join(PRICE_COLUMNS)} FROM market_prices
+    UNION ALL
+    SELECT {", ".join(PRICE_COLUMNS)} FROM scanned_quotes
+),
+{mart_ctes("all_quotes")}
+SELECT * FROM region_month_mart"""

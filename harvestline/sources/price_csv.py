@@ -215,3 +215,65 @@ def read_release_files(spark, path: str) -> DataFrame:
         (F.col("_before") + F.col("_row") - F.col("_first") + 1).cast("bigint").alias("line_no"),
         "line",
     )
+
+
+# Reference SQL (DuckDB) over a view ``price_feed_lines``: the same reading
+# rules stated with RE2 patterns and DuckDB casts, used by the tests.
+def _typed_sql(i: int, dtype: T.DataType) -> tuple[str, str]:
+    f = f"f[{i + 1}]"
+    if isinstance(dtype, T.DateType):
+        value = f"CASE WHEN regexp_full_match({f}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') " \
+                f"THEN CAST(try_strptime({f}, '%Y-%m-%d') AS DATE) END"
+    elif isinstance(dtype, T.LongType):
+        value = f"CASE WHEN regexp_full_match({f}, '-?[0-9]+') THEN TRY_CAST({f} AS BIGINT) END"
+    elif isinstance(dtype, T.DoubleType):
+        value = f"CASE WHEN regexp_full_match({f}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') " \
+                f"THEN TRY_CAST({f} AS DOUBLE) END"
+    else:
+        value = f
+    return value, f"({f} IS NULL OR ({value}) IS NOT NULL)"
+
+
+_SQL_FIELD = '"(?:[^"]|"")*"|[^,"]*'
+_SQL_TYPED = [_typed_sql(i, fld.dataType) for i, fld in enumerate(PRICES_SCHEMA.fields)]
+
+RELEASE_LINES_CTES = f"""
+release_files AS (
+    SELECT file_name, count(*) AS n_lines, coalesce(bool_or(line_no = 1 AND line = '{HEADER}'), false) AS ok
+    FROM price_feed_lines GROUP BY file_name
+),
+release_data AS (
+    SELECT file_name, line_no, line,
+           line = '' OR starts_with(line, '#') AS skip,
+           regexp_full_match(line, '(?:{_SQL_FIELD})(?:,(?:{_SQL_FIELD})){{15}}') AS shaped,
+           list_transform(regexp_extract_all(',' || line, ',({_SQL_FIELD})', 1),
+                          lambda x: nullif(CASE WHEN starts_with(x, '"')
+                                                THEN replace(substring(x, 2, length(x) - 2), '""', '"')
+                                                ELSE x END, '')) AS f
+    FROM price_feed_lines WHERE line_no > 1
+),
+release_typed AS (
+    SELECT file_name, line_no, line, skip,
+           NOT skip AND shaped AND len(f) = 16 AND {" AND ".join(ok for _, ok in _SQL_TYPED)} AS valid,
+           {", ".join(f"{v} AS {fld.name}" for (v, _), fld in zip(_SQL_TYPED, PRICES_SCHEMA.fields))}
+    FROM release_data
+),
+scanned_quotes AS (
+    SELECT t.file_name, t.line_no, {", ".join(f"t.{c}" for c in PRICE_COLUMNS)}
+    FROM release_typed t JOIN release_files r ON t.file_name = r.file_name
+    WHERE r.ok AND t.valid
+)"""
+
+SCAN_PRICES_CSV_SQL = f"WITH {RELEASE_LINES_CTES}\nSELECT * FROM scanned_quotes"
+
+RELEASE_FILE_AUDIT_SQL = f"""WITH {RELEASE_LINES_CTES},
+counts AS (
+    SELECT file_name, count(*) FILTER (WHERE valid) AS n_rows,
+           count(*) FILTER (WHERE NOT skip AND NOT valid) AS n_bad, count(*) FILTER (WHERE skip) AS n_skip
+    FROM release_typed GROUP BY file_name
+)
+SELECT r.file_name, CASE WHEN r.ok THEN 'accepted' ELSE 'rejected' END AS status, r.n_lines,
+       CASE WHEN r.ok THEN coalesce(c.n_rows, 0) ELSE 0 END AS rows_accepted,
+       CASE WHEN r.ok THEN coalesce(c.n_bad, 0) ELSE 0 END AS rows_quarantined,
+       CASE WHEN r.ok THEN coalesce(c.n_skip, 0) ELSE 0 END AS lines_skipped
+FROM release_files r LEFT JOIN counts c ON r.file_name = c.file_name"""

@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from harvestline.schemas import PRICES_SCHEMA
-from harvestline.sources.price_csv import parse_release_lines, split_parsed_lines
+from harvestline.sources.price_csv import SCAN_PRICES_CSV_SQL, parse_release_lines, split_parsed_lines
 
 LANDED_SCHEMA = "value string, file_name string"
 
@@ -126,3 +126,8 @@ def stream_price_releases(spark: SparkSession, landing_dir: str, out_dir: str, c
     query = start_release_ingest(spark, landing_dir, out_dir, checkpoint_dir, files_per_trigger)
     query.awaitTermination()
     return ingested_quotes(spark, out_dir)
+
+
+# Reference SQL (DuckDB), used by the tests: once every landed file is in, the
+# streamed quotes equal the batch scan of the same release lines.
+STREAMED_QUOTES_SQL = SCAN_PRICES_CSV_SQL

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from harvestline.schemas import WEATHER_RESPONSES_SCHEMA
-from harvestline.sources.weather import decode_weather_json
+from harvestline.sources.weather import WEATHER_DAILY_SQL, decode_weather_json
 
 _UPDATE_SCHEMA = ("time date, fetched_at timestamp, fetch_id bigint, "
                   "precipitation_sum double, temperature_2m_max double")
@@ -71,3 +71,8 @@ def stream_weather_daily(spark: SparkSession, landing_dir: str, out_dir: str, ch
     query = start_weather_stream(spark, landing_dir, out_dir, checkpoint_dir, files_per_trigger)
     query.awaitTermination()
     return current_weather_daily(spark, out_dir)
+
+
+# Reference SQL (DuckDB), used by the tests: once every landed response is in,
+# the streamed table equals the batch daily weather.
+STREAMED_WEATHER_DAILY_SQL = WEATHER_DAILY_SQL

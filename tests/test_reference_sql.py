@@ -9,8 +9,8 @@ from __future__ import annotations
 import pytest
 
 from harvestline.operators import analysis, cleaning, forecast, indicators, mart, pooled, quality
-from harvestline.plans import jobs
-from harvestline.sources import cpi, weather
+from harvestline.plans import build, dashboard, jobs, refresh
+from harvestline.sources import cpi, price_csv, weather
 from tests.frames import assert_same_rows, duckdb_result
 
 MODEL_RTOL = 1e-6
@@ -70,6 +70,11 @@ CASES = {
     "nominal_vs_real_yoy": (jobs.nominal_vs_real_yoy, indicators.NOMINAL_VS_REAL_YOY_SQL, 1e-9),
     "price_shock_flags": (jobs.price_shock_flags, indicators.PRICE_SHOCK_FLAGS_SQL, 1e-9),
     "lagged_rainfall_effect": (jobs.lagged_rainfall_effect, indicators.LAGGED_RAINFALL_EFFECT_SQL, 1e-9),
+    "scan_prices_csv": (jobs.scan_prices_csv, price_csv.SCAN_PRICES_CSV_SQL, 1e-9),
+    "release_file_audit": (jobs.release_file_audit, price_csv.RELEASE_FILE_AUDIT_SQL, 0.0),
+    "build_region_month_mart": (jobs.build_region_month_mart, build.PUBLISHED_MART_SQL, 1e-9),
+    "incremental_mart_refresh": (jobs.incremental_mart_refresh, refresh.REFRESHED_MART_SQL, 1e-9),
+    "series_forecast_view": (jobs.series_forecast_view, dashboard.SERIES_FORECAST_VIEW_SQL, MODEL_RTOL),
     "pooled_ols_fit": (jobs.pooled_ols_fit, pooled.POOLED_OLS_FIT_SQL, MODEL_RTOL),
     "pooled_backtest_predictions": (jobs.pooled_backtest_predictions, pooled.POOLED_BACKTEST_PREDICTIONS_SQL,
                                     MODEL_RTOL),
