@@ -178,14 +178,13 @@ def _mean_last3(values):
     return F.aggregate(last, F.lit(0.0), lambda acc, x: acc + x) / F.size(last)
 
 
-def recursive_forecast(table: DataFrame, horizon: int = 3) -> DataFrame:
-    """Roll each forecastable series ``horizon`` months ahead with its 'full' fit.
+def _forecast_points(horizon: int = 3):
+    """Array of ``(step, month, forecast)`` for steps 1..horizon, over ``series_model_table`` columns.
 
-    ``table`` is ``series_model_table``. Step s predicts from the latest price,
-    the mean of the latest three values and month s's calendar month, then
-    appends the prediction to the history. The fold is an ``aggregate`` over
-    ``sequence(1, horizon)``, so the plan has the same size for any horizon.
-    Nothing is clamped at zero.
+    Step s predicts from the latest price, the mean of the latest three values
+    and month s's calendar month, then appends the prediction to the history.
+    The fold is an ``aggregate`` over ``sequence(1, horizon)``, so the plan has
+    the same size for any horizon. Nothing is clamped at zero.
     """
     def step(acc, s):
         month = F.add_months(F.col("last_month"), s)
@@ -204,19 +203,31 @@ def recursive_forecast(table: DataFrame, horizon: int = 3) -> DataFrame:
         F.col("recent").alias("recent"),
         F.array().cast("array<struct<step:int,month:date,forecast:double>>").alias("out"),
     )
-    rolled = F.aggregate(F.sequence(F.lit(1), F.lit(horizon)), init, step)
-    return table.select(*SERIES_KEYS, F.inline(rolled["out"])).select(
+    return F.aggregate(F.sequence(F.lit(1), F.lit(horizon)), init, step)["out"]
+
+
+def recursive_forecast(table: DataFrame, horizon: int = 3) -> DataFrame:
+    """Roll each forecastable series ``horizon`` months ahead with its 'full' fit.
+
+    ``table`` is ``series_model_table``; each step's prediction is fed back as
+    the next step's history.
+    """
+    return table.select(*SERIES_KEYS, F.inline(_forecast_points(horizon))).select(
         *SERIES_KEYS, F.col("step").cast("int"), "month", "forecast"
     )
 
 
-def forecast_with_bridge(table: DataFrame, forecast: DataFrame) -> DataFrame:
-    """Forecast line per series: step 0 at the last actual price, then the forecasts."""
-    bridge = table.select(
-        *SERIES_KEYS, F.lit(0).alias("step"), F.col("last_month").alias("month"),
-        F.col("last_price").alias("forecast"),
+def forecast_with_bridge(table: DataFrame, horizon: int = 3) -> DataFrame:
+    """Forecast line per series: step 0 at the last actual price, then the forecasts.
+
+    Bridge and forecast rows come out of one array per series, so the model
+    table is read once.
+    """
+    bridge = F.array(F.struct(F.lit(0).alias("step"), F.col("last_month").alias("month"),
+                              F.col("last_price").alias("forecast")))
+    return table.select(*SERIES_KEYS, F.inline(F.concat(bridge, _forecast_points(horizon)))).select(
+        *SERIES_KEYS, F.col("step").cast("int"), "month", "forecast"
     )
-    return bridge.unionByName(forecast.select(*SERIES_KEYS, "step", "month", "forecast"))
 
 
 def stitch_history_forecast(mart: DataFrame, forecast: DataFrame, min_rows: int = 12) -> DataFrame:
@@ -239,13 +250,29 @@ def stitch_history_forecast(mart: DataFrame, forecast: DataFrame, min_rows: int
     return past.unionByName(future)
 
 
-def model_scorecard(mae: DataFrame, forecast: DataFrame) -> DataFrame:
+def model_scorecard(split: DataFrame, table: DataFrame) -> DataFrame:
     """Per series: both errors, their difference, whether the model wins, next month's forecast.
 
-    The model wins only when its error is strictly lower.
+    The model wins only when its error is strictly lower. Next month's
+    forecast rides along the join that scores the test rows, so the model
+    table is read once.
     """
-    nxt = forecast.where(F.col("step") == 1).select(*SERIES_KEYS, F.col("forecast").alias("next_month_forecast"))
-    return mae.join(nxt, SERIES_KEYS, "left").select(
+    train = table.select(
+        *SERIES_KEYS, F.col("train_intercept").alias("intercept"),
+        *[F.col(f"train_{c}").alias(c) for c in COEFS],
+        _forecast_points(1)[0]["forecast"].alias("next_month_forecast"),
+    )
+    scored = split.where(~F.col("is_train")).join(train, SERIES_KEYS, "inner").select(
+        *SERIES_KEYS, "avg_price", "next_month_forecast",
+        fitted_value(SERIES_FEATURES, COEFS).alias("predicted"),
+        F.col("prev_month_price").alias("baseline"),
+    )
+    mae = scored.groupBy(*SERIES_KEYS).agg(
+        F.avg(F.abs(F.col("avg_price") - F.col("baseline"))).alias("baseline_mae"),
+        F.avg(F.abs(F.col("avg_price") - F.col("predicted"))).alias("model_mae"),
+        F.max("next_month_forecast").alias("next_month_forecast"),
+    )
+    return mae.select(
         *SERIES_KEYS, "baseline_mae", "model_mae",
         (F.col("model_mae") - F.col("baseline_mae")).alias("mae_delta"),
         F.coalesce(F.col("model_mae") < F.col("baseline_mae"), F.lit(False)).alias("beats_baseline"),
@@ -277,13 +304,13 @@ class SeriesModels:
         return recursive_forecast(self.table, self.horizon)
 
     def bridged(self) -> DataFrame:
-        return forecast_with_bridge(self.table, self.forecast())
+        return forecast_with_bridge(self.table, self.horizon)
 
     def stitched(self) -> DataFrame:
         return stitch_history_forecast(self.mart, self.forecast(), self.min_rows)
 
     def scorecard(self) -> DataFrame:
-        return model_scorecard(self.mae(), self.forecast())
+        return model_scorecard(self.split, self.table)
 
 
 # Reference SQL (DuckDB) over the input views, used by the tests. The fits
