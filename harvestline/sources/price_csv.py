@@ -118,11 +118,30 @@ def file_status(lines: DataFrame) -> DataFrame:
     )
 
 
-def _accepted_lines(lines: DataFrame) -> DataFrame:
-    accepted = file_status(lines).where("accepted").select("file_name")
+# Largest number of accepted files whose names are broadcast to every task
+# (about 100 bytes each); beyond it the join shuffles and adaptive execution
+# splits a file that holds a large share of the lines.
+MAX_BROADCAST_FILES = 200_000
+
+
+def keep_accepted(lines: DataFrame, status_source: DataFrame | None = None) -> DataFrame:
+    """The rows of ``lines`` that belong to accepted files.
+
+    The accepted-file table has one row per file. It is counted first and
+    broadcast only when it holds at most ``MAX_BROADCAST_FILES`` names, so the
+    lines are never shuffled by file and a hot file never lands in one task;
+    a larger table is joined by shuffle instead.
+    """
+    accepted = file_status(lines if status_source is None else status_source).where("accepted").select("file_name")
+    if accepted.count() <= MAX_BROADCAST_FILES:
+        accepted = F.broadcast(accepted)
     return lines.join(accepted, "file_name", "left_semi")
 
 
+def _accepted_lines(lines: DataFrame) -> DataFrame:
+    return keep_accepted(lines)
+
+
 def scan_prices_csv(lines: DataFrame) -> DataFrame:
     """Typed quote rows from accepted release files, keyed by (file_name, line_no).
 
@@ -146,8 +165,7 @@ def split_parsed_lines(parsed: DataFrame) -> tuple[DataFrame, DataFrame, DataFra
 
     Lets a load parse every line once and derive all three outputs from it.
     """
-    accepted = file_status(parsed).where("accepted").select("file_name")
-    in_accepted = parsed.join(accepted, "file_name", "left_semi")
+    in_accepted = keep_accepted(parsed)
     rows = in_accepted.where("valid").select("file_name", "line_no", *PRICE_COLUMNS)
     bad = in_accepted.where(((F.col("kind") == "row") | (F.col("kind") == "bad")) & ~F.col("valid")).select(
         "file_name", "line_no", "line")
