@@ -10,7 +10,8 @@ it is compared.
 Groups of thousands of near copies would give millions of pairs. So classes
 first meet only one leader per shingle, which links most of a group; full
 prefixes are then joined between different groups only, which is all that can
-still change the groups. Every link is verified on the whole texts.
+still change the groups. Where the last shared prefix shingle stands bounds the
+overlap that two sets can still reach, which spares most comparisons. Every link is verified on the whole texts.
 """
 
 from __future__ import annotations
@@ -98,6 +99,16 @@ def _shingle_sets(texts: Texts, width: int, percent: int, levels: np.ndarray) ->
                                       ["n", "low", "high", "matches", "tokens"])
 
 
+def _distinct(owner: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted keys of the distinct shingles of each text, and the text of each."""
+    keys = join_hashes(owner.astype(np.uint64), hashes)
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.ones(len(keys), bool)
+    first[1:] = keys[1:] != keys[:-1]
+    return keys[first], owner[order][first]
+
+
 def similar_pairs(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) of document keys whose whole texts are similar enough."""
     ids = stored(pairs.select(F.col("a").alias("doc")).union(pairs.select("b")).distinct())
@@ -108,10 +119,10 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for left in text_slices(batches, "text_a"):
             right = Texts(left.rows, *string_bytes(left.rows.column(3)))
-            sets = [np.unique(np.rec.fromarrays(shingles(t, width), names="owner,hash")) for t in (left, right)]
-            size = [np.bincount(s["owner"], minlength=left.rows.num_rows) for s in sets]
-            common = np.intersect1d(*sets, assume_unique=True)["owner"]
-            shared = np.bincount(common, minlength=left.rows.num_rows)
+            (keys, owner), (others, other_owner) = (_distinct(*shingles(t, width)) for t in (left, right))
+            size = [np.bincount(o, minlength=left.rows.num_rows) for o in (owner, other_owner)]
+            place = np.minimum(np.searchsorted(others, keys), max(0, len(others) - 1))
+            shared = np.bincount(owner[others[place] == keys] if len(others) else owner[:0], minlength=left.rows.num_rows)
             similar = pa.array((shared > 0) & (100 * shared >= percent * (size[0] + size[1] - shared)))
             yield left.rows.select(["a", "b"]).filter(similar)
 
@@ -144,6 +155,16 @@ def connected(links: DataFrame) -> DataFrame:
         mark = found
 
 
+def _between_groups(classes: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Prefix shingles that classes of different groups share, with each one's group and place in the prefix."""
+    overlap = F.floor((percent * F.col("n") + 99) / 100)
+    tokens = join_stored(classes, groups.withColumnRenamed("node", "doc"), "doc").select(
+        "doc", F.coalesce("root", "doc").alias("part"), "n", "matches", overlap.alias("overlap"), F.posexplode("tokens").alias("place", "token"))
+    tokens = tokens.withColumn("level", F.greatest(F.lit(1), F.col("place") - (F.col("n") - F.col("overlap")) + 1).cast("int")).drop("overlap")
+    crossing = stored(tokens.groupBy("token").agg(F.min("part").alias("x"), F.max("part").alias("y")).where("x < y").select("token"))
+    return stored(join_stored(tokens, crossing, "token", "left_semi"))
+
+
 def group_near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
     """Return ``key``, ``n_shingles`` and ``component_id`` for every document.
 
@@ -164,19 +185,17 @@ def group_near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "
     star = leading.join(stored(leaders.drop("size")), "token").where("doc <> b").select(F.col("doc").alias("a"), "b").distinct()
     links = stored(similar_pairs(stored(star), plain, width, percent))
     groups = connected(links)
-    overlap = F.floor((percent * F.col("n") + 99) / 100)
-    tokens = join_stored(classes, groups.withColumnRenamed("node", "doc"), "doc").select(
-        "doc", F.coalesce("root", "doc").alias("part"), "n", "matches", overlap.alias("overlap"), F.posexplode("tokens").alias("place", "token"))
-    tokens = tokens.withColumn("level", F.greatest(F.lit(1), F.col("place") - (F.col("n") - F.col("overlap")) + 1).cast("int")).drop("place", "overlap")
-    crossing = stored(tokens.groupBy("token").agg(F.min("part").alias("x"), F.max("part").alias("y")).where("x < y").select("token"))
-    open_ = stored(join_stored(tokens, crossing, "token", "left_semi"))
+    open_ = _between_groups(classes, groups, percent)
     x, y = open_.alias("x"), open_.alias("y")
     more = (x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.part") != F.col("y.part"))
                    & ((F.col("x.n") > F.col("y.n")) | (F.col("x.n") == F.col("y.n")) & (F.col("x.doc") > F.col("y.doc")))
                    & (100 * F.col("y.n") >= percent * F.col("x.n"))
                    & (F.col("x.level") <= F.col("x.matches")) & (F.col("y.level") <= F.col("x.matches")))
-            .groupBy(F.col("x.doc").alias("a"), F.col("y.doc").alias("b")).agg(F.count(F.lit(1)).alias("shared"), F.max("x.matches").alias("matches"))
-            .where("shared >= matches").select("a", "b"))
+            .groupBy(F.col("x.doc").alias("a"), F.col("y.doc").alias("b")).agg(
+                F.count(F.lit(1)).alias("shared"), F.max("x.matches").alias("matches"), F.max("x.n").alias("n_x"), F.max("y.n").alias("n_y"),
+                F.least(F.max("x.n") - F.max("x.place"), F.max("y.n") - F.max("y.place")).alias("left"))
+            .where("shared >= matches").where((100 + percent) * (F.col("shared") + F.col("left") - 1) >= percent * (F.col("n_x") + F.col("n_y")))
+            .select("a", "b"))
     rest = similar_pairs(stored(more), plain, width, percent)
     groups = connected(groups.toDF("a", "b").union(rest))
     roots = classes.join(groups.withColumnRenamed("node", "doc"), "doc", "left").select("low", "high", "n", F.coalesce("root", "doc").alias("root"))
