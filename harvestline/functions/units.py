@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A pack size is a plain decimal: digits, optionally a point and more digits.
-_PLAIN_NUMBER = r"^[0-9]+(\.[0-9]+)?$"
+_PLAIN_NUMBER = r"^[0-9]+(\.[0-9]+)?\z"
 
 
 def unit_kilograms(unit: Column) -> Column:

@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from harvestline.operators.analysis import series_window
-from harvestline.operators.mart import MART_CTES
 from harvestline.operators.ols import fitted_value, moment_aggregates, solve_moments
 from harvestline.schemas import SERIES_FEATURES, SERIES_KEYS
 
@@ -311,141 +310,3 @@ class SeriesModels:
 
     def scorecard(self) -> DataFrame:
         return model_scorecard(self.split, self.table)
-
-
-# Reference SQL (DuckDB) over the input views, used by the tests. The fits
-# use Cramer's rule on the 3 x 3 covariance system, which states the exact
-# solution whenever it is unique.
-def _features_ctes(frame: str) -> str:
-    return f"""{MART_CTES},
-model_rows AS (
-    SELECT * FROM region_month_mart WHERE region IS NOT NULL AND commodity IS NOT NULL AND month IS NOT NULL
-),
-feat_all AS (
-    SELECT region, commodity, month, avg_price, rainfall_mm,
-           lag(avg_price) OVER w AS prev_month_price,
-           avg(avg_price) OVER (w ROWS BETWEEN {frame}) AS rolling_3mo_avg,
-           CAST(month(month) AS INTEGER) AS month_num,
-           row_number() OVER w AS rn,
-           count(*) OVER (PARTITION BY region, commodity) AS n_rows
-    FROM model_rows
-    WINDOW w AS (PARTITION BY region, commodity ORDER BY month)
-),
-split AS (
-    SELECT region, commodity, month, avg_price, prev_month_price, rolling_3mo_avg, month_num, rainfall_mm,
-           (rn - 1) <= floor(0.8 * (n_rows - 1)) AS is_train
-    FROM feat_all WHERE rn > 1 AND n_rows >= 12
-),
-fit_rows AS (
-    SELECT region, commodity, 'train' AS fit, avg_price AS y, prev_month_price AS x1, rolling_3mo_avg AS x2,
-           month_num AS x3 FROM split WHERE is_train
-    UNION ALL
-    SELECT region, commodity, 'full', avg_price, prev_month_price, rolling_3mo_avg, month_num FROM split
-),
-moments AS (
-    SELECT region, commodity, fit, count(*) AS n, avg(y) AS my, avg(x1) AS m1, avg(x2) AS m2, avg(x3) AS m3,
-           covar_pop(x1, x1) AS a11, covar_pop(x1, x2) AS a12, covar_pop(x1, x3) AS a13,
-           covar_pop(x2, x2) AS a22, covar_pop(x2, x3) AS a23, covar_pop(x3, x3) AS a33,
-           covar_pop(x1, y) AS b1, covar_pop(x2, y) AS b2, covar_pop(x3, y) AS b3
-    FROM fit_rows GROUP BY ALL
-),
-solved AS (
-    SELECT *,
-        (b1 * (a22 * a33 - a23 * a23) - a12 * (b2 * a33 - a23 * b3) + a13 * (b2 * a23 - a22 * b3)) / dt AS c1,
-        (a11 * (b2 * a33 - a23 * b3) - b1 * (a12 * a33 - a23 * a13) + a13 * (a12 * b3 - b2 * a13)) / dt AS c2,
-        (a11 * (a22 * b3 - b2 * a23) - a12 * (a12 * b3 - b2 * a13) + b1 * (a12 * a23 - a22 * a13)) / dt AS c3
-    FROM (SELECT *, a11 * (a22 * a33 - a23 * a23) - a12 * (a12 * a33 - a23 * a13)
-                    + a13 * (a12 * a23 - a22 * a13) AS dt FROM moments)
-),
-fits AS (
-    SELECT region, commodity, fit, my - c1 * m1 - c2 * m2 - c3 * m3 AS intercept,
-           c1 AS coef_prev, c2 AS coef_rolling, c3 AS coef_month, n AS n_rows
-    FROM solved
-),
-predictions AS (
-    SELECT s.region, s.commodity, s.month, s.avg_price,
-           f.intercept + f.coef_prev * s.prev_month_price + f.coef_rolling * s.rolling_3mo_avg
-               + f.coef_month * s.month_num AS predicted,
-           s.prev_month_price AS baseline
-    FROM split s JOIN fits f ON s.region = f.region AND s.commodity = f.commodity AND f.fit = 'train'
-    WHERE NOT s.is_train
-),
-mae AS (
-    SELECT region, commodity, avg(abs(avg_price - baseline)) AS baseline_mae,
-           avg(abs(avg_price - predicted)) AS model_mae, count(*) AS n_test
-    FROM predictions GROUP BY ALL
-),
-tail AS (
-    SELECT region, commodity, max(month) AS last_month, arg_max(avg_price, month) AS last_price,
-           list(avg_price ORDER BY month) AS recent, max(n_rows) AS n_months
-    FROM feat_all WHERE rn > n_rows - 3 GROUP BY ALL
-),
-steps AS (
-    SELECT t.region, t.commodity, t.last_month, t.last_price,
-           CAST(t.last_month + INTERVAL 1 MONTH AS DATE) AS m1,
-           CAST(t.last_month + INTERVAL 2 MONTH AS DATE) AS m2,
-           CAST(t.last_month + INTERVAL 3 MONTH AS DATE) AS m3,
-           t.recent[1] AS r1, t.recent[2] AS r2, t.recent[3] AS r3,
-           f.intercept, f.coef_prev, f.coef_rolling, f.coef_month
-    FROM tail t JOIN fits f ON t.region = f.region AND t.commodity = f.commodity AND f.fit = 'full'
-    WHERE t.n_months >= 12
-),
-step1 AS (
-    SELECT *, intercept + coef_prev * last_price + coef_rolling * ((r1 + r2 + r3) / 3)
-              + coef_month * month(m1) AS f1 FROM steps
-),
-step2 AS (
-    SELECT *, intercept + coef_prev * f1 + coef_rolling * ((r2 + r3 + f1) / 3) + coef_month * month(m2) AS f2
-    FROM step1
-),
-step3 AS (
-    SELECT *, intercept + coef_prev * f2 + coef_rolling * ((r3 + f1 + f2) / 3) + coef_month * month(m3) AS f3
-    FROM step2
-),
-forecast AS (
-    SELECT region, commodity, 1 AS step, m1 AS month, f1 AS forecast FROM step3
-    UNION ALL SELECT region, commodity, 2, m2, f2 FROM step3
-    UNION ALL SELECT region, commodity, 3, m3, f3 FROM step3
-),
-bridged AS (
-    SELECT region, commodity, 0 AS step, last_month AS month, last_price AS forecast FROM steps
-    UNION ALL SELECT * FROM forecast
-)"""
-
-
-_LEAKY = _features_ctes("2 PRECEDING AND CURRENT ROW")
-
-FORECAST_FEATURES_SQL = f"""WITH {_LEAKY}
-SELECT region, commodity, month, avg_price, prev_month_price, rolling_3mo_avg, month_num, rainfall_mm
-FROM feat_all WHERE rn > 1"""
-
-SERIES_TIME_SPLIT_SQL = f"WITH {_LEAKY}\nSELECT * FROM split"
-
-NAIVE_BASELINE_SQL = f"""WITH {_LEAKY}
-SELECT region, commodity, month, avg_price, prev_month_price AS baseline FROM split WHERE NOT is_train"""
-
-SERIES_OLS_FIT_SQL = f"WITH {_LEAKY}\nSELECT * FROM fits"
-
-BACKTEST_PREDICTIONS_SQL = f"WITH {_LEAKY}\nSELECT * FROM predictions"
-
-BACKTEST_MAE_SQL = f"WITH {_LEAKY}\nSELECT * FROM mae"
-
-LEAK_FREE_BACKTEST_MAE_SQL = f"WITH {_features_ctes('3 PRECEDING AND 1 PRECEDING')}\nSELECT * FROM mae"
-
-SERIES_TAIL_STATE_SQL = f"WITH {_LEAKY}\nSELECT * FROM tail"
-
-RECURSIVE_FORECAST_SQL = f"WITH {_LEAKY}\nSELECT * FROM forecast"
-
-FORECAST_WITH_BRIDGE_SQL = f"WITH {_LEAKY}\nSELECT * FROM bridged"
-
-STITCH_HISTORY_FORECAST_SQL = f"""WITH {_LEAKY},
-history AS (SELECT region, commodity, month, avg_price AS actual FROM feat_all WHERE n_rows >= 12)
-SELECT coalesce(h.region, b.region) AS region, coalesce(h.commodity, b.commodity) AS commodity,
-       coalesce(h.month, b.month) AS month, h.actual, b.forecast
-FROM history h FULL OUTER JOIN bridged b
-  ON h.region = b.region AND h.commodity = b.commodity AND h.month = b.month"""
-
-MODEL_SCORECARD_SQL = f"""WITH {_LEAKY}
-SELECT m.region, m.commodity, m.baseline_mae, m.model_mae, m.model_mae - m.baseline_mae AS mae_delta,
-       m.model_mae < m.baseline_mae AS beats_baseline, f.forecast AS next_month_forecast
-FROM mae m LEFT JOIN forecast f ON m.region = f.region AND m.commodity = f.commodity AND f.step = 1"""

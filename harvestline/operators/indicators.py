@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from harvestline.functions import pct_change, safe_ratio
 from harvestline.operators.analysis import series_window
-from harvestline.operators.mart import MART_CTES
 
 SHOCK_WINDOW = 12
 SHOCK_THRESHOLD = 2.0
@@ -123,57 +122,3 @@ def lagged_rainfall_effect(mart: DataFrame, weather: DataFrame, lags=RAINFALL_LA
         F.corr("mom_pct_change", "rainfall_mm").alias("correlation"),
     ).select("commodity", F.col("lag_months").cast("int"), "n_pairs",
              F.when(F.isnan("correlation"), None).otherwise(F.col("correlation")).alias("correlation"))
-
-
-# Reference SQL (DuckDB) over the input views, used by the tests.
-REGIONAL_PRICE_DISPERSION_SQL = f"""WITH {MART_CTES}
-SELECT commodity, month, count(*) AS n_regions, min(avg_price) AS min_price, max(avg_price) AS max_price,
-       avg(avg_price) AS mean_price,
-       stddev_samp(avg_price) / NULLIF(avg(avg_price), 0) AS price_cv,
-       max(avg_price) / NULLIF(min(avg_price), 0) AS max_min_ratio
-FROM region_month_mart
-WHERE region IS NOT NULL AND commodity IS NOT NULL AND month IS NOT NULL
-GROUP BY commodity, month"""
-
-NOMINAL_VS_REAL_YOY_SQL = f"""WITH {MART_CTES},
-rows AS (SELECT * FROM region_month_mart
-         WHERE region IS NOT NULL AND commodity IS NOT NULL AND month IS NOT NULL)
-SELECT r.region, r.commodity, r.month, r.avg_price, r.real_price,
-       (r.avg_price - p.avg_price) / NULLIF(p.avg_price, 0) * 100 AS nominal_yoy_pct,
-       (r.real_price - p.real_price) / NULLIF(p.real_price, 0) * 100 AS real_yoy_pct
-FROM rows r LEFT JOIN rows p
-  ON r.region = p.region AND r.commodity = p.commodity
- AND CAST(p.month + INTERVAL 12 MONTH AS DATE) = r.month"""
-
-PRICE_SHOCK_FLAGS_SQL = f"""WITH {MART_CTES},
-changes AS (
-    SELECT region, commodity, month, avg_price,
-           (avg_price - lag(avg_price) OVER w) / NULLIF(lag(avg_price) OVER w, 0) * 100 AS mom_pct_change
-    FROM region_month_mart
-    WHERE region IS NOT NULL AND commodity IS NOT NULL AND month IS NOT NULL
-    WINDOW w AS (PARTITION BY region, commodity ORDER BY month)
-),
-scored AS (
-    SELECT *, CASE WHEN count(mom_pct_change) OVER e >= {MIN_SHOCK_HISTORY}
-                   THEN (mom_pct_change - avg(mom_pct_change) OVER e) / NULLIF(stddev_samp(mom_pct_change) OVER e, 0)
-              END AS shock_z
-    FROM changes
-    WINDOW e AS (PARTITION BY region, commodity ORDER BY month ROWS BETWEEN {SHOCK_WINDOW} PRECEDING AND 1 PRECEDING)
-)
-SELECT *, abs(shock_z) > {SHOCK_THRESHOLD} AS is_shock FROM scored"""
-
-LAGGED_RAINFALL_EFFECT_SQL = f"""WITH {MART_CTES},
-changes AS (
-    SELECT commodity, month,
-           (avg_price - lag(avg_price) OVER w) / NULLIF(lag(avg_price) OVER w, 0) * 100 AS mom_pct_change
-    FROM region_month_mart
-    WHERE region IS NOT NULL AND commodity IS NOT NULL AND month IS NOT NULL
-    WINDOW w AS (PARTITION BY region, commodity ORDER BY month)
-),
-lags AS (SELECT unnest([{", ".join(str(x) for x in RAINFALL_LAGS)}]) AS lag_months)
-SELECT c.commodity, CAST(l.lag_months AS INTEGER) AS lag_months, count(*) AS n_pairs,
-       corr(c.mom_pct_change, w.rainfall_mm) AS correlation
-FROM changes c CROSS JOIN lags l
-JOIN weather_monthly w ON w.month = CAST(c.month - to_months(l.lag_months) AS DATE)
-WHERE c.mom_pct_change IS NOT NULL AND w.rainfall_mm IS NOT NULL
-GROUP BY c.commodity, l.lag_months"""

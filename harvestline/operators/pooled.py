@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from harvestline.operators.analysis import trend_columns
 from harvestline.operators.forecast import backtest_mae
-from harvestline.operators.mart import MART_CTES
 from harvestline.operators.ols import fit_groups, fitted_value
 from harvestline.schemas import POOLED_FEATURES
 
@@ -121,123 +120,3 @@ def pooled_scorecard_by_commodity(mart: DataFrame, fraction: float = 0.8) -> Dat
     """The pooled scorecard for every commodity with at least two usable rows, at once."""
     split = pooled_split_all(mart, fraction)
     return pooled_scorecard(pooled_mae(pooled_predictions(split, pooled_fits(split))))
-
-
-# Reference SQL (DuckDB) over the input views, used by the tests: the pooled
-# split of the staple, with one global order by month, then region.
-POOLED_TIME_SPLIT_SQL = f"""WITH {MART_CTES},
-rows AS (
-    SELECT region, month, avg_price, rainfall_mm,
-           lag(avg_price) OVER w AS prev_month_price,
-           avg(avg_price) OVER (w ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS rolling_3mo_avg,
-           CAST(month(month) AS INTEGER) AS month_num
-    FROM region_month_mart WHERE commodity = 'Maize' AND region IS NOT NULL
-    WINDOW w AS (PARTITION BY region ORDER BY month ASC NULLS LAST)
-),
-usable AS (
-    SELECT * FROM rows
-    WHERE prev_month_price IS NOT NULL AND rolling_3mo_avg IS NOT NULL AND rainfall_mm IS NOT NULL
-      AND month IS NOT NULL
-)
-SELECT region, month, avg_price, prev_month_price, rolling_3mo_avg, rainfall_mm, month_num,
-       row_number() OVER (ORDER BY month, region) <= floor(0.8 * count(*) OVER ()) AS is_train
-FROM usable"""
-
-
-def _elimination_ctes(k: int, source: str) -> tuple[str, str]:
-    """CTEs solving ``a x = b`` per row by Gaussian elimination, for the reference SQL.
-
-    ``source`` has the symmetric matrix as ``a<i><j>`` (i <= j, 1-based) and the
-    right-hand side as ``b<i>``. Returns the CTE text and the name of the last
-    CTE, which adds ``x1 .. x<k>``. The covariance matrix of a unique fit is
-    positive definite, so no pivoting is needed.
-    """
-    def a(i: int, j: int) -> str:
-        return f"a{min(i, j)}{max(i, j)}"
-
-    ctes, prev = [], source
-    for p in range(1, k):
-        updates = [f"{a(i, j)} - {a(p, i)} * {a(p, j)} / {a(p, p)} AS {a(i, j)}"
-                   for i in range(p + 1, k + 1) for j in range(i, k + 1)]
-        updates += [f"b{i} - {a(p, i)} * b{p} / {a(p, p)} AS b{i}" for i in range(p + 1, k + 1)]
-        name = f"elim{p}"
-        ctes.append(f"{name} AS (SELECT * REPLACE ({', '.join(updates)}) FROM {prev})")
-        prev = name
-    for i in range(k, 0, -1):
-        known = "".join(f" - {a(i, j)} * x{j}" for j in range(i + 1, k + 1))
-        name = f"back{i}"
-        ctes.append(f"{name} AS (SELECT *, (b{i}{known}) / {a(i, i)} AS x{i} FROM {prev})")
-        prev = name
-    return ",\n".join(ctes), prev
-
-
-def _pooled_ctes(commodity_filter: str) -> str:
-    solve, solved = _elimination_ctes(4, "moments")
-    xs = ["prev_month_price", "rolling_3mo_avg", "rainfall_mm", "month_num"]
-    covs = ", ".join(f"covar_pop(x{i}, x{j}) AS a{i}{j}" for i in range(1, 5) for j in range(i, 5))
-    rhs = ", ".join(f"covar_pop(x{i}, y) AS b{i}" for i in range(1, 5))
-    means = ", ".join(f"avg(x{i}) AS m{i}" for i in range(1, 5))
-    aliases = ", ".join(f"CAST({x} AS DOUBLE) AS x{i + 1}" for i, x in enumerate(xs))
-    return f"""{MART_CTES},
-pooled_rows AS (
-    SELECT commodity, region, month, avg_price, rainfall_mm,
-           lag(avg_price) OVER w AS prev_month_price,
-           avg(avg_price) OVER (w ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS rolling_3mo_avg,
-           CAST(month(month) AS INTEGER) AS month_num
-    FROM region_month_mart WHERE region IS NOT NULL AND {commodity_filter}
-    WINDOW w AS (PARTITION BY commodity, region ORDER BY month ASC NULLS LAST)
-),
-pooled_usable AS (
-    SELECT * FROM pooled_rows
-    WHERE prev_month_price IS NOT NULL AND rolling_3mo_avg IS NOT NULL AND rainfall_mm IS NOT NULL
-      AND month IS NOT NULL
-),
-pooled_split AS (
-    SELECT *, row_number() OVER (PARTITION BY commodity ORDER BY month, region)
-              <= floor(0.8 * count(*) OVER (PARTITION BY commodity)) AS is_train
-    FROM pooled_usable
-),
-moments AS (
-    SELECT commodity, count(*) AS n, avg(y) AS my, {means}, {covs}, {rhs}
-    FROM (SELECT commodity, avg_price AS y, {aliases} FROM pooled_split WHERE is_train)
-    GROUP BY commodity
-),
-{solve},
-pooled_fits AS (
-    SELECT commodity, my - x1 * m1 - x2 * m2 - x3 * m3 - x4 * m4 AS intercept,
-           x1 AS coef_prev, x2 AS coef_rolling, x3 AS coef_rainfall, x4 AS coef_month, n AS n_rows
-    FROM {solved}
-),
-pooled_predictions AS (
-    SELECT s.commodity, s.region, s.month, s.avg_price,
-           f.intercept + f.coef_prev * s.prev_month_price + f.coef_rolling * s.rolling_3mo_avg
-               + f.coef_rainfall * s.rainfall_mm + f.coef_month * s.month_num AS predicted,
-           s.prev_month_price AS baseline
-    FROM pooled_split s JOIN pooled_fits f ON s.commodity = f.commodity
-    WHERE NOT s.is_train
-),
-pooled_mae AS (
-    SELECT commodity, avg(abs(avg_price - baseline)) AS baseline_mae,
-           avg(abs(avg_price - predicted)) AS model_mae, count(*) AS n_test
-    FROM pooled_predictions GROUP BY commodity
-),
-pooled_scorecard AS (
-    SELECT commodity, baseline_mae, model_mae, model_mae - baseline_mae AS mae_delta,
-           model_mae < baseline_mae AS beats_baseline
-    FROM pooled_mae
-)"""
-
-
-_STAPLE = _pooled_ctes("commodity = 'Maize'")
-
-POOLED_OLS_FIT_SQL = f"WITH {_STAPLE}\nSELECT * FROM pooled_fits"
-
-POOLED_BACKTEST_PREDICTIONS_SQL = f"""WITH {_STAPLE}
-SELECT region, month, avg_price, predicted, baseline FROM pooled_predictions"""
-
-POOLED_BACKTEST_MAE_SQL = f"WITH {_STAPLE}\nSELECT * FROM pooled_mae"
-
-POOLED_MODEL_SCORECARD_SQL = f"WITH {_STAPLE}\nSELECT * FROM pooled_scorecard"
-
-POOLED_SCORECARD_BY_COMMODITY_SQL = f"""WITH {_pooled_ctes("commodity IS NOT NULL")}
-SELECT * FROM pooled_scorecard"""

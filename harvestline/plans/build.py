@@ -28,13 +28,13 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from harvestline.operators.cleaning import prices_clean as clean_prices
-from harvestline.operators.mart import REGION_MONTH_MART_SQL, assemble_mart, weather_monthly as monthly_weather
+from harvestline.operators.mart import assemble_mart, exact_mean, weather_monthly as monthly_weather
 from harvestline.schemas import MART_COLUMNS, MART_KEYS
 from harvestline.sources.cpi import cpi_by_year as annual_cpi
 from harvestline.sources.tables import conform_prices
@@ -70,13 +70,25 @@ class Publication:
 
 
 def current_publication(spark: SparkSession, root: str) -> Publication | None:
-    """The newest published build under ``root``, or None when nothing is published."""
+    """The newest published build under ``root`` whose mart can be read, or None."""
     try:
         marks = spark.read.schema("build_id string, published_at timestamp").json(f"{root}/_published")
     except AnalysisException:
         return None
-    latest = marks.orderBy(F.col("published_at").desc(), F.col("build_id").desc()).limit(1).collect()
-    return Publication(root, latest[0]["build_id"]) if latest else None
+    for mark in marks.orderBy(F.col("published_at").desc(), F.col("build_id").desc()).toLocalIterator():
+        found = Publication(root, mark["build_id"])
+        if is_readable(spark, found):
+            return found
+    return None
+
+
+def is_readable(spark: SparkSession, pub: Publication) -> bool:
+    """Whether the published mart is there, has its columns and can be read."""
+    try:
+        spark.read.parquet(pub.table("region_month_mart")).select(*MART_COLUMNS).limit(1).collect()
+    except PySparkException:
+        return False
+    return True
 
 
 def new_build(root: str) -> Publication:
@@ -92,14 +104,16 @@ def write_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
 
 def sums_to_monthly(sums: DataFrame) -> DataFrame:
     """Monthly mean price from per-cell sums and counts (the mean Spark's ``avg`` computes)."""
-    return sums.select(*MART_KEYS, (F.col("price_sum") / F.col("n_quotes")).alias("avg_price"))
+    mean = exact_mean(F.col("price_sum") / F.col("n_quotes"), F.col("lowest"), F.col("highest"))
+    return sums.select(*MART_KEYS, mean.alias("avg_price"))
 
 
 def monthly_price_sums(clean: DataFrame) -> DataFrame:
-    """Per (region, commodity, month): sum and count of per-kg prices; mergeable across loads."""
+    """Per (region, commodity, month): sum, count and extremes of per-kg prices; mergeable across loads."""
     return (
         clean.groupBy("region", "commodity", F.trunc("date", "month").alias("month"))
-        .agg(F.sum("price_per_kg").alias("price_sum"), F.count("price_per_kg").alias("n_quotes"))
+        .agg(F.sum("price_per_kg").alias("price_sum"), F.count("price_per_kg").alias("n_quotes"),
+             F.min("price_per_kg").alias("lowest"), F.max("price_per_kg").alias("highest"))
         .where(F.col("n_quotes") > 0)
     )
 
@@ -127,7 +141,7 @@ def verify_mart(mart: DataFrame, expected_rows: int) -> None:
 def publish(spark: SparkSession, pub: Publication) -> None:
     """Append the publication marker: the single atomic step of a build."""
     mark = spark.createDataFrame(
-        [(pub.build_id, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
+        [(pub.build_id, dt.datetime.now(dt.timezone.utc))],
         "build_id string, published_at timestamp",
     )
     mark.coalesce(1).write.mode("append").json(f"{pub.root}/_published")
@@ -167,8 +181,3 @@ def build_region_month_mart(spark: SparkSession, root: str, prices: DataFrame,
     build_mart_tables(spark, pub, prices, weather_responses, cpi_responses)
     publish(spark, pub)
     return spark.read.parquet(pub.table("region_month_mart"))
-
-
-# Reference SQL (DuckDB), used by the tests: a published mart holds exactly the
-# rows of the mart computed from the current inputs.
-PUBLISHED_MART_SQL = REGION_MONTH_MART_SQL

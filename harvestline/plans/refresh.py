@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harvestline.operators.cleaning import prices_clean as clean_prices
-from harvestline.operators.mart import assemble_mart, mart_ctes
+from harvestline.operators.mart import assemble_mart
 from harvestline.plans.build import (
     Publication,
     build_region_month_mart,
@@ -38,7 +38,7 @@ from harvestline.plans.build import (
     write_table,
 )
 from harvestline.schemas import MART_COLUMNS, MART_KEYS, PRICE_COLUMNS
-from harvestline.sources.price_csv import RELEASE_LINES_CTES, scan_prices_csv
+from harvestline.sources.price_csv import file_status, scan_prices_csv
 
 
 def _same_cell(left: DataFrame, right: DataFrame):
@@ -49,21 +49,22 @@ def merge_release_rows(spark: SparkSession, pub: Publication, release_lines: Dat
     """Write a new build merging the unmerged release files; None when there is nothing new."""
     applied = spark.read.parquet(pub.table("applied_files"))
     lines = release_lines.join(applied, "file_name", "left_anti")
-    new_files = lines.select("file_name").distinct()
+    new_files = file_status(lines).where("accepted").select("file_name")  # a rejected file may land again, corrected
     if not new_files.limit(1).count():
         return None
 
     rows = scan_prices_csv(lines).select(*PRICE_COLUMNS)
-    delta = monthly_price_sums(clean_prices(rows))
+    nxt = new_build(pub.root)
+    delta = write_table(spark, monthly_price_sums(clean_prices(rows)), nxt.table("merged_price_sums"))
     old_sums = spark.read.parquet(pub.table("monthly_price_sums"))
     touched = delta.select(*MART_KEYS).distinct()
 
     sums = (
         old_sums.unionByName(delta)
         .groupBy(*MART_KEYS)
-        .agg(F.sum("price_sum").alias("price_sum"), F.sum("n_quotes").alias("n_quotes"))
+        .agg(F.sum("price_sum").alias("price_sum"), F.sum("n_quotes").alias("n_quotes"),
+             F.min("lowest").alias("lowest"), F.max("highest").alias("highest"))
     )
-    nxt = new_build(pub.root)
     sums = write_table(spark, sums, nxt.table("monthly_price_sums"))
     touched = write_table(spark, touched, nxt.table("touched_cells"))
 
@@ -89,15 +90,3 @@ def incremental_mart_refresh(spark: SparkSession, root: str, prices: DataFrame,
         publish(spark, nxt)
         pub = nxt
     return spark.read.parquet(pub.table("region_month_mart"))
-
-
-# Reference SQL (DuckDB) over the input views, used by the tests: the mart over
-# every stored quote and every accepted release row, repeats kept.
-REFRESHED_MART_SQL = f"""WITH {RELEASE_LINES_CTES},
-all_quotes AS (
-    SELECT {", ".join(PRICE_COLUMNS)} FROM market_prices
-    UNION ALL
-    SELECT {", ".join(PRICE_COLUMNS)} FROM scanned_quotes
-),
-{mart_ctes("all_quotes")}
-SELECT * FROM region_month_mart"""

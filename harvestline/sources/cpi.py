@@ -10,32 +10,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_RECORDS_SCHEMA = "array<struct<date: string, value: double>>"
-_YEAR = r"^[0-9]{4}$"
+from harvestline.functions.json import is_number_or_null, json_document, json_text
+
+_YEAR = r"^[0-9]{4}\z"
 
 
 def decode_cpi_json(responses: DataFrame) -> DataFrame:
     """One row per (successful response, year): fetch_id, fetched_at, year, FP_CPI_TOTL.
 
-    A response counts only when its status is 200, its body is a complete JSON
-    array (``json_array_length`` is NULL for truncated or non-array text)
-    whose second element is itself an array of records, each with a
-    four-digit ``date`` and a numeric or null ``value``, and no year twice.
-    Error statuses, NULL bodies, message-only arrays and truncated text yield
-    no rows. Element 0, the metadata, is ignored.
+    A response counts only when its status is 200 and its body is a JSON array,
+    and nothing else, whose second element is an array of records. Each record has
+    a string ``date`` of four digits, no year twice, and a ``value`` that is a
+    number or null. Other responses yield no rows. Element 0, the metadata, is
+    ignored.
     """
-    records_text = F.get_json_object("body", "$[1]")
     staged = (
         responses
-        .where((F.col("http_status") == 200) & (F.json_array_length("body") >= 2))
-        .select("fetch_id", "fetched_at", records_text.alias("records_text"))
-        .where(F.json_array_length("records_text").isNotNull())
-        .select("fetch_id", "fetched_at", F.from_json("records_text", _RECORDS_SCHEMA).alias("r"))
+        .where(F.col("http_status") == 200)
+        .select("fetch_id", "fetched_at", F.try_variant_get(json_document("body"), "$[1]", "array<variant>").alias("r"))
+        .where(F.col("r").isNotNull())
+        .select("fetch_id", "fetched_at", F.transform("r", lambda rec: F.struct(
+            json_text(F.try_variant_get(rec, "$.date", "variant")).alias("date"),
+            F.try_variant_get(rec, "$.value", "variant").alias("value"))).alias("r"))
     )
     years = F.transform("r", lambda rec: rec["date"])
     ok = (
-        F.col("r").isNotNull()
-        & F.forall("r", lambda rec: rec.isNotNull() & rec["date"].isNotNull() & rec["date"].rlike(_YEAR))
+        F.forall("r", lambda rec: rec["date"].isNotNull() & rec["date"].rlike(_YEAR) & is_number_or_null(rec["value"]))
         & (F.size(F.array_distinct(years)) == F.size("r"))
     )
     return (
@@ -45,7 +45,7 @@ def decode_cpi_json(responses: DataFrame) -> DataFrame:
             F.col("fetch_id").cast("bigint").alias("fetch_id"),
             F.col("fetched_at").cast("timestamp").alias("fetched_at"),
             F.col("date").cast("int").alias("year"),
-            F.col("value").cast("double").alias("FP_CPI_TOTL"),
+            F.try_variant_get("value", "$", "double").alias("FP_CPI_TOTL"),
         )
     )
 

@@ -26,14 +26,14 @@ HEADER = ",".join(PRICE_COLUMNS)
 # One CSV field: double-quoted text with doubled quotes inside, or bare text
 # without commas or quotes. Possessive quantifiers keep matching linear.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
-_ROW_OF_16 = rf"^{_FIELD}(?:,{_FIELD}){{15}}$"
+_ROW_OF_16 = rf"^{_FIELD}(?:,{_FIELD}){{15}}\z"
 # Applied to "," + line, so that every field match starts by consuming a comma
 # and an empty first field is never an empty match.
 _FIELDS = r',("(?:[^"]++|"")*+"|[^,"]*+)'
 
-_ISO_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_INTEGER = r"^-?[0-9]+$"
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+_ISO_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_INTEGER = r"^-?[0-9]+\z"
+_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def _unquote(field: Column) -> Column:
@@ -118,28 +118,14 @@ def file_status(lines: DataFrame) -> DataFrame:
     )
 
 
-# Largest number of accepted files whose names are broadcast to every task
-# (about 100 bytes each); beyond it the join shuffles and adaptive execution
-# splits a file that holds a large share of the lines.
-MAX_BROADCAST_FILES = 200_000
-
-
-def keep_accepted(lines: DataFrame, status_source: DataFrame | None = None) -> DataFrame:
+def keep_accepted(lines: DataFrame) -> DataFrame:
     """The rows of ``lines`` that belong to accepted files.
 
-    The accepted-file table has one row per file. It is counted first and
-    broadcast only when it holds at most ``MAX_BROADCAST_FILES`` names, so the
-    lines are never shuffled by file and a hot file never lands in one task;
-    a larger table is joined by shuffle instead.
+    The table of accepted files has one short row per file. Spark measures it
+    while running and broadcasts it if it is small; else it splits the
+    partitions of files with very many lines.
     """
-    accepted = file_status(lines if status_source is None else status_source).where("accepted").select("file_name")
-    if accepted.count() <= MAX_BROADCAST_FILES:
-        accepted = F.broadcast(accepted)
-    return lines.join(accepted, "file_name", "left_semi")
-
-
-def _accepted_lines(lines: DataFrame) -> DataFrame:
-    return keep_accepted(lines)
+    return lines.join(file_status(lines).where("accepted").select("file_name"), "file_name", "left_semi")
 
 
 def scan_prices_csv(lines: DataFrame) -> DataFrame:
@@ -148,13 +134,13 @@ def scan_prices_csv(lines: DataFrame) -> DataFrame:
     Repeated lines yield repeated rows. Lines of rejected files, skipped lines
     and quarantined lines yield nothing.
     """
-    parsed = parse_release_lines(_accepted_lines(lines))
+    parsed = parse_release_lines(keep_accepted(lines))
     return parsed.where("valid").select("file_name", "line_no", *PRICE_COLUMNS)
 
 
 def quarantined_lines(lines: DataFrame) -> DataFrame:
     """Malformed data lines of accepted files: file_name, line_no and the raw line."""
-    parsed = parse_release_lines(_accepted_lines(lines))
+    parsed = parse_release_lines(keep_accepted(lines))
     return parsed.where((F.col("kind") != "header") & (F.col("kind") != "skip") & ~F.col("valid")).select(
         "file_name", "line_no", "line"
     )

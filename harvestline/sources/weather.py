@@ -12,41 +12,40 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_DAILY_SCHEMA = (
-    "daily struct<time: array<string>, precipitation_sum: array<double>, "
-    "temperature_2m_max: array<double>>"
-)
-_ISO_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+from harvestline.functions.json import is_number_or_null, json_document, json_text
+
+_ISO_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _valid_days(times: Column) -> Column:
     """Every entry is a real YYYY-MM-DD date and no day is listed twice."""
+    days = F.transform(times, json_text)
     return F.forall(
-        times,
+        days,
         lambda t: t.isNotNull() & t.rlike(_ISO_DAY) & F.try_to_date(t, "yyyy-MM-dd").isNotNull(),
-    ) & (F.size(F.array_distinct(times)) == F.size(times))
+    ) & (F.size(F.array_distinct(days)) == F.size(days))
 
 
 def decode_weather_json(responses: DataFrame) -> DataFrame:
     """One row per (successful response, day): fetch_id, fetched_at, time and the two values.
 
-    A response counts only when its status is 200, its body is complete JSON
-    (``json_object_keys`` walks the whole document and is NULL for truncated
-    text), and ``daily`` holds the three arrays with equal lengths and valid,
-    distinct days. Failed, truncated or ragged responses yield no rows. JSON
-    null becomes NULL. The work is a per-row generator: no shuffle.
+    A response counts only when its status is 200, its body is valid JSON and
+    nothing else, and ``daily`` holds the three arrays with equal lengths, valid,
+    distinct days, and numbers or nulls as values. Other responses yield no rows.
+    JSON null becomes NULL. The work is a per-row generator: no shuffle.
     """
     parsed = (
         responses
-        .where((F.col("http_status") == 200) & F.json_object_keys("body").isNotNull())
-        .select("fetch_id", "fetched_at", F.from_json("body", _DAILY_SCHEMA).alias("j"))
-        .select("fetch_id", "fetched_at", F.col("j.daily").alias("d"))
+        .where(F.col("http_status") == 200)
+        .select("fetch_id", "fetched_at", json_document("body").alias("j"))
+        .select("fetch_id", "fetched_at", F.struct(*[F.try_variant_get("j", f"$.daily.{name}", "array<variant>").alias(name)
+                for name in ("time", "precipitation_sum", "temperature_2m_max")]).alias("d"))
     )
     times, rain, temp = F.col("d.time"), F.col("d.precipitation_sum"), F.col("d.temperature_2m_max")
     ok = (
         times.isNotNull() & rain.isNotNull() & temp.isNotNull()
         & (F.size(times) == F.size(rain)) & (F.size(times) == F.size(temp))
-        & _valid_days(times)
+        & _valid_days(times) & F.forall(rain, is_number_or_null) & F.forall(temp, is_number_or_null)
     )
     return (
         parsed.where(ok)
@@ -57,9 +56,9 @@ def decode_weather_json(responses: DataFrame) -> DataFrame:
         .select(
             F.col("fetch_id").cast("bigint").alias("fetch_id"),
             F.col("fetched_at").cast("timestamp").alias("fetched_at"),
-            F.to_date("t", "yyyy-MM-dd").alias("time"),
-            F.col("p").cast("double").alias("precipitation_sum"),
-            F.col("x").cast("double").alias("temperature_2m_max"),
+            F.to_date(json_text(F.col("t")), "yyyy-MM-dd").alias("time"),
+            F.try_variant_get("p", "$", "double").alias("precipitation_sum"),
+            F.try_variant_get("x", "$", "double").alias("temperature_2m_max"),
         )
     )
 

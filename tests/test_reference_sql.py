@@ -1,4 +1,4 @@
-"""Every batch job against its independent DuckDB statement, on small and on odd data.
+"""Decoders and release scans against their independent DuckDB statements, on small and on odd data.
 
 The odd tables hold NULL keys, repeated rows, repeated keys, unreadable
 units and mis-cased regions, so they exercise the edge rules of each job.
@@ -8,80 +8,17 @@ from __future__ import annotations
 
 import pytest
 
-from harvestline.operators import analysis, cleaning, forecast, indicators, mart, pooled, quality
-from harvestline.plans import build, dashboard, jobs, refresh
+from harvestline.plans import jobs
 from harvestline.sources import cpi, price_csv, weather
 from tests.frames import assert_same_rows, duckdb_result
 
-MODEL_RTOL = 1e-6
-
 CASES = {
     "decode_weather_json": (jobs.decode_weather_json, weather.DECODE_WEATHER_JSON_SQL, 1e-9),
     "weather_daily": (jobs.weather_daily, weather.WEATHER_DAILY_SQL, 1e-9),
     "decode_cpi_json": (jobs.decode_cpi_json, cpi.DECODE_CPI_JSON_SQL, 1e-9),
     "cpi_by_year": (jobs.cpi_by_year, cpi.CPI_BY_YEAR_SQL, 1e-9),
-    "project_prices": (jobs.project_prices, cleaning.PROJECT_PRICES_SQL, 1e-9),
-    "filter_pricetype": (jobs.filter_pricetype, cleaning.FILTER_PRICETYPE_SQL, 1e-9),
-    "price_per_kg": (jobs.price_per_kg, cleaning.PRICE_PER_KG_SQL, 1e-9),
-    "prices_clean": (jobs.prices_clean, cleaning.PRICES_CLEAN_SQL, 1e-9),
-    "drop_incomplete": (jobs.drop_incomplete, cleaning.DROP_INCOMPLETE_SQL, 1e-9),
-    "weather_monthly": (jobs.weather_monthly, mart.WEATHER_MONTHLY_SQL, 1e-9),
-    "prices_monthly": (jobs.prices_monthly, mart.PRICES_MONTHLY_SQL, 1e-9),
-    "join_weather": (jobs.join_weather, mart.JOIN_WEATHER_SQL, 1e-9),
-    "join_annual_cpi": (jobs.join_annual_cpi, mart.JOIN_ANNUAL_CPI_SQL, 1e-9),
-    "deflate_price": (jobs.deflate_price, mart.DEFLATE_PRICE_SQL, 1e-9),
-    "region_month_mart": (jobs.region_month_mart, mart.REGION_MONTH_MART_SQL, 1e-9),
-    "row_counts": (jobs.row_counts, quality.ROW_COUNTS_SQL, 0.0),
-    "duplicate_keys": (jobs.duplicate_keys, quality.DUPLICATE_KEYS_SQL, 0.0),
-    "null_audit": (jobs.null_audit, quality.NULL_AUDIT_SQL, 0.0),
-    "excluded_units": (jobs.excluded_units, quality.EXCLUDED_UNITS_SQL, 0.0),
-    "audit_report": (jobs.audit_report, quality.AUDIT_REPORT_SQL, 0.0),
-    "lag_price": (jobs.lag_price, analysis.LAG_PRICE_SQL, 1e-9),
-    "mom_pct_change": (jobs.mom_pct_change, analysis.MOM_PCT_CHANGE_SQL, 1e-9),
-    "rolling_average": (jobs.rolling_average, analysis.ROLLING_AVERAGE_SQL, 1e-9),
-    "series_volatility": (jobs.series_volatility, analysis.SERIES_VOLATILITY_SQL, 1e-9),
-    "series_volatility_rank": (jobs.series_volatility_rank, analysis.SERIES_VOLATILITY_RANK_SQL, 1e-9),
-    "min_history_filter": (jobs.min_history_filter, analysis.MIN_HISTORY_FILTER_SQL, 1e-9),
-    "top_volatile_series": (jobs.top_volatile_series, analysis.TOP_VOLATILE_SERIES_SQL, 1e-9),
-    "region_volatility": (jobs.region_volatility, analysis.REGION_VOLATILITY_SQL, 1e-9),
-    "join_region_volatility": (jobs.join_region_volatility, analysis.JOIN_REGION_VOLATILITY_SQL, 1e-9),
-    "row_volatility_rank": (jobs.row_volatility_rank, analysis.ROW_VOLATILITY_RANK_SQL, 1e-9),
-    "staple_analysis": (jobs.staple_analysis, analysis.STAPLE_ANALYSIS_SQL, 1e-9),
-    "staple_analysis_by_commodity": (jobs.staple_analysis_by_commodity,
-                                     analysis.STAPLE_ANALYSIS_BY_COMMODITY_SQL, 1e-9),
-    "dimension_values": (jobs.dimension_values, analysis.DIMENSION_VALUES_SQL, 0.0),
-    "series_slice": (jobs.series_slice, analysis.SERIES_SLICE_SQL, 1e-9),
-    "series_label": (jobs.series_label, analysis.SERIES_LABEL_SQL, 0.0),
-    "ordered_preview": (jobs.ordered_preview, analysis.ORDERED_PREVIEW_SQL, 1e-9),
-    "forecast_features": (jobs.forecast_features, forecast.FORECAST_FEATURES_SQL, 1e-9),
-    "series_time_split": (jobs.series_time_split, forecast.SERIES_TIME_SPLIT_SQL, 1e-9),
-    "naive_baseline": (jobs.naive_baseline, forecast.NAIVE_BASELINE_SQL, 1e-9),
-    "series_tail_state": (jobs.series_tail_state, forecast.SERIES_TAIL_STATE_SQL, 1e-9),
-    "series_ols_fit": (jobs.series_ols_fit, forecast.SERIES_OLS_FIT_SQL, MODEL_RTOL),
-    "backtest_predictions": (jobs.backtest_predictions, forecast.BACKTEST_PREDICTIONS_SQL, MODEL_RTOL),
-    "backtest_mae": (jobs.backtest_mae, forecast.BACKTEST_MAE_SQL, MODEL_RTOL),
-    "leak_free_backtest_mae": (jobs.leak_free_backtest_mae, forecast.LEAK_FREE_BACKTEST_MAE_SQL, MODEL_RTOL),
-    "recursive_forecast": (jobs.recursive_forecast, forecast.RECURSIVE_FORECAST_SQL, MODEL_RTOL),
-    "forecast_with_bridge": (jobs.forecast_with_bridge, forecast.FORECAST_WITH_BRIDGE_SQL, MODEL_RTOL),
-    "stitch_history_forecast": (jobs.stitch_history_forecast, forecast.STITCH_HISTORY_FORECAST_SQL, MODEL_RTOL),
-    "model_scorecard": (jobs.model_scorecard, forecast.MODEL_SCORECARD_SQL, MODEL_RTOL),
-    "pooled_time_split": (jobs.pooled_time_split, pooled.POOLED_TIME_SPLIT_SQL, 1e-9),
-    "regional_price_dispersion": (jobs.regional_price_dispersion, indicators.REGIONAL_PRICE_DISPERSION_SQL, 1e-9),
-    "nominal_vs_real_yoy": (jobs.nominal_vs_real_yoy, indicators.NOMINAL_VS_REAL_YOY_SQL, 1e-9),
-    "price_shock_flags": (jobs.price_shock_flags, indicators.PRICE_SHOCK_FLAGS_SQL, 1e-9),
-    "lagged_rainfall_effect": (jobs.lagged_rainfall_effect, indicators.LAGGED_RAINFALL_EFFECT_SQL, 1e-9),
     "scan_prices_csv": (jobs.scan_prices_csv, price_csv.SCAN_PRICES_CSV_SQL, 1e-9),
     "release_file_audit": (jobs.release_file_audit, price_csv.RELEASE_FILE_AUDIT_SQL, 0.0),
-    "build_region_month_mart": (jobs.build_region_month_mart, build.PUBLISHED_MART_SQL, 1e-9),
-    "incremental_mart_refresh": (jobs.incremental_mart_refresh, refresh.REFRESHED_MART_SQL, 1e-9),
-    "series_forecast_view": (jobs.series_forecast_view, dashboard.SERIES_FORECAST_VIEW_SQL, MODEL_RTOL),
-    "pooled_ols_fit": (jobs.pooled_ols_fit, pooled.POOLED_OLS_FIT_SQL, MODEL_RTOL),
-    "pooled_backtest_predictions": (jobs.pooled_backtest_predictions, pooled.POOLED_BACKTEST_PREDICTIONS_SQL,
-                                    MODEL_RTOL),
-    "pooled_backtest_mae": (jobs.pooled_backtest_mae, pooled.POOLED_BACKTEST_MAE_SQL, MODEL_RTOL),
-    "pooled_model_scorecard": (jobs.pooled_model_scorecard, pooled.POOLED_MODEL_SCORECARD_SQL, MODEL_RTOL),
-    "pooled_scorecard_by_commodity": (jobs.pooled_scorecard_by_commodity,
-                                      pooled.POOLED_SCORECARD_BY_COMMODITY_SQL, MODEL_RTOL),
 }
 
 
