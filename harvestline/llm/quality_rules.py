@@ -87,7 +87,7 @@ def _shares(measured: DataFrame) -> DataFrame:
 def log_factorial(n: Column) -> Column:
     """``ln(n!)`` by Stirling's series, shifted by eight so that it is exact to ten digits from 0 on."""
     z = n.cast("double") + 9
-    series = (z - 0.5) * F.log(z) - z + 0.9189385332046727 + 1 / (12 * z) - 1 / (360 * z * z * z)
+    series = (z - 0.5) * F.log(z) - z + 0.9189385332046727 + 1 / (12 * z) - 1 / (360 * F.pow(z, 3)) + 1 / (1260 * F.pow(z, 5))
     return series - reduce(lambda a, b: a + b, [F.log(n.cast("double") + k) for k in range(1, 9)])
 
 

@@ -69,7 +69,7 @@ def _send(chunk: int, buckets: int, hashes: np.ndarray, anchor: np.ndarray | Non
     if anchor is not None:
         values = values.astype(np.uint32)
     edges = np.flatnonzero(np.concatenate([[True], bucket[1:] != bucket[:-1]])[: len(bucket)])
-    parts = [slice(a, b) for a, b in zip(edges, np.append(edges[1:], len(bucket)), strict=True)]
+    parts = [slice(a, b) for a, b in zip(edges, [*edges[1:], len(bucket)], strict=False)]
     return pa.table({
         "_bucket": pa.array(bucket[edges], pa.int32()), "_chunk": pa.array(np.full(len(edges), chunk), pa.int32()),
         "once": pa.array([values[p][~often[p]].tobytes() for p in parts], pa.binary()),
