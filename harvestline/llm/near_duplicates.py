@@ -7,11 +7,13 @@ shingles come last in that order. A set whose prefix would meet many others
 uses a longer prefix and asks for more shared shingles (k from 1 to 4) before
 it is compared.
 
-Groups of thousands of near copies would give millions of pairs. So classes
-first meet only one leader per shingle, which links most of a group; full
-prefixes are then joined between different groups only, which is all that can
-still change the groups. Where the last shared prefix shingle stands bounds the
-overlap that two sets can still reach, which spares most comparisons. Every link is verified on the whole texts.
+Groups of thousands of near copies would give millions of pairs. So each class
+is first compared with one central partner only, which links most of a group.
+Full prefixes are then joined between different groups, which is all that can
+still change the groups. Two exact bounds spare most comparisons there: where
+the last shared prefix shingle stands limits the overlap two sets can reach, and
+two sets at distances p and q from the same partner are at least |p - q| apart
+(Jaccard distance is a metric). Every link is verified on the whole texts.
 """
 
 from __future__ import annotations
@@ -109,8 +111,8 @@ def _distinct(owner: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.nda
     return keys[first], owner[order][first]
 
 
-def similar_pairs(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) of document keys whose whole texts are similar enough."""
+def compare_pairs(pairs: DataFrame, docs: DataFrame, width: int) -> DataFrame:
+    """For pairs (``a``, ``b``) of document keys, how many shingles their whole texts share and have together."""
     ids = stored(pairs.select(F.col("a").alias("doc")).union(pairs.select("b")).distinct())
     texts = join_stored(docs, ids, "doc", "left_semi")
     both = pairs.join(texts.select(F.col("doc").alias("a"), F.col("text").alias("text_a")), "a") \
@@ -123,11 +125,11 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -
             size = [np.bincount(o, minlength=left.rows.num_rows) for o in (owner, other_owner)]
             place = np.minimum(np.searchsorted(others, keys), max(0, len(others) - 1))
             shared = np.bincount(owner[others[place] == keys] if len(others) else owner[:0], minlength=left.rows.num_rows)
-            similar = pa.array((shared > 0) & (100 * shared >= percent * (size[0] + size[1] - shared)))
-            yield left.rows.select(["a", "b"]).filter(similar)
+            counts = [pa.array(shared, pa.int64()), pa.array(size[0] + size[1] - shared, pa.int64())]
+            yield pa.record_batch([*left.rows.select(["a", "b"]).columns, *counts], ["a", "b", "shared", "total"])
 
     kind = dict(pairs.dtypes)
-    return both.mapInArrow(compare, f"a {kind['a']}, b {kind['b']}")
+    return both.mapInArrow(compare, f"a {kind['a']}, b {kind['b']}, shared long, total long")
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -159,10 +161,24 @@ def _between_groups(classes: DataFrame, groups: DataFrame, percent: int) -> Data
     """Prefix shingles that classes of different groups share, with each one's group and place in the prefix."""
     overlap = F.floor((percent * F.col("n") + 99) / 100)
     tokens = join_stored(classes, groups.withColumnRenamed("node", "doc"), "doc").select(
-        "doc", F.coalesce("root", "doc").alias("part"), "n", "matches", overlap.alias("overlap"), F.posexplode("tokens").alias("place", "token"))
+        "doc", F.coalesce("root", "doc").alias("part"), "n", "matches", "pivot", "distance", overlap.alias("overlap"), F.posexplode("tokens").alias("place", "token"))
     tokens = tokens.withColumn("level", F.greatest(F.lit(1), F.col("place") - (F.col("n") - F.col("overlap")) + 1).cast("int")).drop("overlap")
-    crossing = stored(tokens.groupBy("token").agg(F.min("part").alias("x"), F.max("part").alias("y")).where("x < y").select("token"))
-    return stored(join_stored(tokens, crossing, "token", "left_semi"))
+    crossing = tokens.groupBy("token").agg(F.min("part").alias("x"), F.max("part").alias("y")).where("x < y").select("token")
+    return stored(tokens.join(stored(crossing), "token", "left_semi"))
+
+
+def central_partners(classes: DataFrame) -> DataFrame:
+    """One partner ``b`` for each class ``a`` that shares a leading shingle: the one whose leading shingles are most common.
+
+    In a group of near copies, that is a copy with few changes of its own.
+    """
+    leading = classes.select("doc", F.explode(F.slice("tokens", 1, 4)).alias("token"))
+    common = stored(leading.groupBy("token").agg(F.count(F.lit(1)).alias("size")).where("size > 1"))
+    shared = stored(join_stored(leading, common, "token", "inner"))
+    weights = shared.groupBy("doc").agg(F.sum("size").alias("weight"))
+    leaders = shared.join(weights, "doc").groupBy("token").agg(F.max(F.struct("weight", "doc")).alias("leader"))
+    best = shared.join(stored(leaders), "token").groupBy("doc").agg(F.max("leader").alias("leader"))
+    return best.select(F.col("doc").alias("a"), F.col("leader.doc").alias("b"))
 
 
 def group_near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
@@ -180,23 +196,25 @@ def group_near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "
                   .select("doc", "set.*"))
     first = F.min(F.struct("doc", "matches", "tokens")).alias("first")
     classes = stored(sets.where("n > 0").groupBy("low", "high", "n").agg(first).select("low", "high", "n", "first.*"))
-    leading = classes.select("doc", F.explode(F.slice("tokens", 1, 3)).alias("token"))
-    leaders = leading.groupBy("token").agg(F.min("doc").alias("b"), F.count(F.lit(1)).alias("size")).where("size > 1")
-    star = leading.join(stored(leaders.drop("size")), "token").where("doc <> b").select(F.col("doc").alias("a"), "b").distinct()
-    links = stored(similar_pairs(stored(star), plain, width, percent))
-    groups = connected(links)
+    similar = F.expr(f"shared > 0 and 100 * shared >= {percent} * total")
+    partners = stored(compare_pairs(stored(central_partners(classes)), plain, width))
+    groups = connected(partners.where(similar).select("a", "b"))
+    distances = partners.select(F.col("a").alias("doc"), F.col("b").alias("pivot"), (1 - F.col("shared") / F.col("total")).alias("distance"))
+    classes = join_stored(classes, distances, "doc")
     open_ = _between_groups(classes, groups, percent)
+    too_far = 1 - percent / 100 + 1e-9
     x, y = open_.alias("x"), open_.alias("y")
     more = (x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.part") != F.col("y.part"))
                    & ((F.col("x.n") > F.col("y.n")) | (F.col("x.n") == F.col("y.n")) & (F.col("x.doc") > F.col("y.doc")))
                    & (100 * F.col("y.n") >= percent * F.col("x.n"))
+                   & ~F.coalesce((F.col("x.pivot") == F.col("y.pivot")) & (F.abs(F.col("x.distance") - F.col("y.distance")) > too_far), F.lit(False))
                    & (F.col("x.level") <= F.col("x.matches")) & (F.col("y.level") <= F.col("x.matches")))
             .groupBy(F.col("x.doc").alias("a"), F.col("y.doc").alias("b")).agg(
                 F.count(F.lit(1)).alias("shared"), F.max("x.matches").alias("matches"), F.max("x.n").alias("n_x"), F.max("y.n").alias("n_y"),
                 F.least(F.max("x.n") - F.max("x.place"), F.max("y.n") - F.max("y.place")).alias("left"))
             .where("shared >= matches").where((100 + percent) * (F.col("shared") + F.col("left") - 1) >= percent * (F.col("n_x") + F.col("n_y")))
             .select("a", "b"))
-    rest = similar_pairs(stored(more), plain, width, percent)
+    rest = compare_pairs(stored(more), plain, width).where(similar).select("a", "b")
     groups = connected(groups.toDF("a", "b").union(rest))
     roots = classes.join(groups.withColumnRenamed("node", "doc"), "doc", "left").select("low", "high", "n", F.coalesce("root", "doc").alias("root"))
     return sets.join(roots, ["low", "high", "n"], "left").select(
