@@ -34,6 +34,7 @@ def _byte_table(separators: Iterable[int], lower: bool) -> np.ndarray:
     table = np.arange(256, dtype=np.uint8)
     if lower:
         table[65:91] += 32
+    table[0] = 255  # which UTF-8 never holds, so that 0 is free to part words
     table[list(separators)] = 0
     return table
 
