@@ -8,9 +8,10 @@ uses a longer prefix and asks for more shared shingles (k from 1 to 4) before
 it is compared.
 
 Groups of thousands of near copies would give millions of pairs. So each class
-is first compared with one central partner only, which links most of a group.
-Full prefixes are then joined between different groups, which is all that can
-still change the groups. Two exact bounds spare most comparisons there: where
+is first compared with one central partner only, then, where many groups still
+share a prefix shingle, with a few drawn from them; this links nearly all of a
+group. Full prefixes are then joined between different groups, which is all that
+can still change the groups. Two exact bounds spare most comparisons there: where
 the last shared prefix shingle stands limits the overlap two sets can reach, and
 two sets at distances p and q from the same partner are at least |p - q| apart
 (Jaccard distance is a metric). Every link is verified on the whole texts.
@@ -32,6 +33,10 @@ SLOTS = 1 << 20
 FREQUENT = 1 << 16
 LEVELS = 4
 COMPARE_COST = 50.0
+#: Classes that share a prefix shingle are many from this number on; they meet so many drawn partners, in so many draws at most.
+CROWD = 16
+DRAWN = 8
+DRAWS = 2
 _SET = "struct<n: bigint, low: bigint, high: bigint, matches: int, tokens: array<bigint>>"
 
 
@@ -163,10 +168,31 @@ def _between_groups(classes: DataFrame, groups: DataFrame, percent: int) -> Data
     tokens = join_stored(classes, groups.withColumnRenamed("node", "doc"), "doc").select(
         "doc", F.coalesce("root", "doc").alias("part"), "n", "matches", "pivot", "distance", overlap.alias("overlap"), F.posexplode("tokens").alias("place", "token"))
     tokens = tokens.withColumn("level", F.greatest(F.lit(1), F.col("place") - (F.col("n") - F.col("overlap")) + 1).cast("int")).drop("overlap")
+    return _crossing(tokens)
+
+
+def _crossing(tokens: DataFrame) -> DataFrame:
+    """The rows of ``tokens`` whose shingle occurs in more than one group."""
     crossing = tokens.groupBy("token").agg(F.min("part").alias("x"), F.max("part").alias("y")).where("x < y").select("token")
     return stored(tokens.join(stored(crossing), "token", "left_semi"))
 
 
+def _drawn_partners(tokens: DataFrame, percent: int, draw: int) -> DataFrame:
+    """Pairs of a class ``a`` and each of some classes ``b`` of other groups, drawn among those that share one crowded shingle with it.
+
+    Each class takes the same shingle as most of its near copies do (the largest
+    hash), so that all of them meet the same few partners.
+    """
+    drawn = [F.min(F.struct(F.xxhash64("doc", F.lit(draw * DRAWN + k)).alias("lot"), "doc", "part", "n")) for k in range(DRAWN)]
+    crowded = stored(tokens.groupBy("token").agg(F.count(F.lit(1)).alias("size"), F.array(*drawn).alias("drawn")).where(F.col("size") > CROWD).drop("size"))
+    lots = crowded.select("token", F.xxhash64("token", F.lit(draw)).alias("lot"))
+    chosen = stored(join_stored(tokens, lots, "token", "inner").groupBy("doc", "part", "n").agg(F.max(F.struct("lot", "token")).alias("chosen")))
+    met = chosen.withColumn("token", F.col("chosen.token")).join(crowded, "token").select("doc", "part", "n", F.explode("drawn").alias("other"))
+    alike = 100 * F.least("n", "other.n") >= percent * F.greatest("n", "other.n")
+    return met.where((F.col("part") != F.col("other.part")) & alike).select(
+        F.greatest("doc", "other.doc").alias("a"), F.least("doc", "other.doc").alias("b")).distinct()
+
+
 def central_partners(classes: DataFrame) -> DataFrame:
     """One partner ``b`` for each class ``a`` that shares a leading shingle: the one whose leading shingles are most common.
 
@@ -202,6 +228,13 @@ def group_near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "
     distances = partners.select(F.col("a").alias("doc"), F.col("b").alias("pivot"), (1 - F.col("shared") / F.col("total")).alias("distance"))
     classes = join_stored(classes, distances, "doc")
     open_ = _between_groups(classes, groups, percent)
+    for draw in range(DRAWS):
+        links = stored(compare_pairs(stored(_drawn_partners(open_, percent, draw)), plain, width).where(similar).select("a", "b"))
+        if links.isEmpty():
+            break
+        groups = connected(groups.toDF("a", "b").union(links))
+        moved = join_stored(open_, groups.withColumnRenamed("node", "doc"), "doc")
+        open_ = _crossing(moved.withColumn("part", F.coalesce("root", "doc")).drop("root"))
     too_far = 1 - percent / 100 + 1e-9
     x, y = open_.alias("x"), open_.alias("y")
     more = (x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.part") != F.col("y.part"))
