@@ -177,8 +177,8 @@ def _mean_last3(values):
     return F.aggregate(last, F.lit(0.0), lambda acc, x: acc + x) / F.size(last)
 
 
-def _forecast_points(horizon: int = 3):
-    """Array of ``(step, month, forecast)`` for steps 1..horizon, over ``series_model_table`` columns.
+def forecast_points(horizon: int = 3, fit: str = "full"):
+    """Array of ``(step, month, forecast)`` for steps 1..horizon by one ``fit``, over ``series_model_table`` columns.
 
     Step s predicts from the latest price, the mean of the latest three values
     and month s's calendar month, then appends the prediction to the history.
@@ -187,9 +187,9 @@ def _forecast_points(horizon: int = 3):
     """
     def step(acc, s):
         month = F.add_months(F.col("last_month"), s)
-        value = (F.col("full_intercept") + F.col("full_coef_prev") * acc["p"]
-                 + F.col("full_coef_rolling") * _mean_last3(acc["recent"])
-                 + F.col("full_coef_month") * F.month(month))
+        value = (F.col(f"{fit}_intercept") + F.col(f"{fit}_coef_prev") * acc["p"]
+                 + F.col(f"{fit}_coef_rolling") * _mean_last3(acc["recent"])
+                 + F.col(f"{fit}_coef_month") * F.month(month))
         point = F.struct(s.alias("step"), month.alias("month"), value.alias("forecast"))
         return F.struct(
             value.alias("p"),
@@ -211,7 +211,7 @@ def recursive_forecast(table: DataFrame, horizon: int = 3) -> DataFrame:
     ``table`` is ``series_model_table``; each step's prediction is fed back as
     the next step's history.
     """
-    return table.select(*SERIES_KEYS, F.inline(_forecast_points(horizon))).select(
+    return table.select(*SERIES_KEYS, F.inline(forecast_points(horizon))).select(
         *SERIES_KEYS, F.col("step").cast("int"), "month", "forecast"
     )
 
@@ -224,7 +224,7 @@ def forecast_with_bridge(table: DataFrame, horizon: int = 3) -> DataFrame:
     """
     bridge = F.array(F.struct(F.lit(0).alias("step"), F.col("last_month").alias("month"),
                               F.col("last_price").alias("forecast")))
-    return table.select(*SERIES_KEYS, F.inline(F.concat(bridge, _forecast_points(horizon)))).select(
+    return table.select(*SERIES_KEYS, F.inline(F.concat(bridge, forecast_points(horizon)))).select(
         *SERIES_KEYS, F.col("step").cast("int"), "month", "forecast"
     )
 
@@ -259,7 +259,7 @@ def model_scorecard(split: DataFrame, table: DataFrame) -> DataFrame:
     train = table.select(
         *SERIES_KEYS, F.col("train_intercept").alias("intercept"),
         *[F.col(f"train_{c}").alias(c) for c in COEFS],
-        _forecast_points(1)[0]["forecast"].alias("next_month_forecast"),
+        forecast_points(1)[0]["forecast"].alias("next_month_forecast"),
     )
     scored = split.where(~F.col("is_train")).join(train, SERIES_KEYS, "inner").select(
         *SERIES_KEYS, "avg_price", "next_month_forecast",

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from harvestline.operators import analysis, cleaning, forecast, indicators, mart as mart_ops, pooled, quality
+from harvestline.operators import analysis, cleaning, forecast, indicators, mart as mart_ops, outlook, pooled, quality
 from harvestline.plans import build, dashboard, ingest, refresh
 from harvestline.plans.workspace import job_folder
 from harvestline.sources import (
@@ -415,3 +415,41 @@ def price_shock_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 def lagged_rainfall_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per commodity, correlation of monthly price changes with rainfall 0 to 3 months earlier."""
     return indicators.lagged_rainfall_effect(region_month_mart(spark, data_dir), weather_monthly(spark, data_dir))
+
+
+# --- Outlook ------------------------------------------------------------------------
+
+
+def currency_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series and month, the yearly price change split into dollar price and exchange rate."""
+    return outlook.currency_effect(prices(spark, data_dir))
+
+
+def seasonal_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series and calendar month, how far prices stand above or below their yearly level."""
+    return outlook.seasonal_price_index(region_month_mart(spark, data_dir))
+
+
+def forecast_band(spark: SparkSession, data_dir: str, coverage: float = 0.8) -> DataFrame:
+    """Every series' three-month forecast with a lower and an upper bound."""
+    return outlook.forecast_band(region_month_mart(spark, data_dir), coverage)
+
+
+def price_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per commodity, how much of its price movement weather, currency and season explain."""
+    return outlook.price_drivers(region_month_mart(spark, data_dir), weather_monthly(spark, data_dir), prices(spark, data_dir))
+
+
+def price_shock_warning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series and month, the chance of a price shock in the next three rows."""
+    return outlook.price_shock_warning(region_month_mart(spark, data_dir))
+
+
+def shock_warning_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the shock warnings hold on later months, beside the plain shock rate."""
+    return outlook.shock_warning_error(price_shock_warning(spark, data_dir))
+
+
+def recommendation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per staple, the region to watch with its price rise, rainfall link, model gain and outlook."""
+    return outlook.recommendation_report(region_month_mart(spark, data_dir), weather_monthly(spark, data_dir))
