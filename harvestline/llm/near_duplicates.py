@@ -65,7 +65,7 @@ def frequent_slots(docs: DataFrame, text: str, width: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = np.zeros(SLOTS, np.int64)
         for texts in text_slices(batches):
-            found += np.bincount((shingles(texts, width)[1] >> np.uint64(44)).astype(np.int64), minlength=SLOTS)
+            np.add.at(found, (shingles(texts, width)[1] >> np.uint64(44)).astype(np.int64), 1)
         slots = np.flatnonzero(found > max(4, 8 * found.mean()))
         yield pa.record_batch([pa.array(slots), pa.array(found[slots])], ["slot", "n"])
 
