@@ -201,20 +201,23 @@ def read_release_files(spark, path: str) -> DataFrame:
     per-(file, split) table of row counts gives every split its offset within
     its file, and that table is joined back.
     """
-    raw = (
-        spark.read.option("recursiveFileLookup", True).text(path)
-        .select(
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("_row"),
-            F.col("value").alias("line"),
-        )
-    )
-    blocks = raw.groupBy("file_name", "block").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    file = F.col("_metadata.file_path")
+    return number_lines(spark.read.option("recursiveFileLookup", True).text(path).select(
+        file.alias("file_name"), file.alias("path"), F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("line")))
+
+
+def number_lines(raw: DataFrame) -> DataFrame:
+    """Lines as Spark's text reader returns them, as ``(file_name, line_no, line)``.
+
+    ``raw`` has ``file_name``, ``line``, and the ``path`` and ``block`` (start of
+    the split) that each line was read from.
+    """
+    raw = raw.withColumn("_row", F.monotonically_increasing_id())
+    blocks = raw.groupBy("path", "block").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
     before = F.sum("_n").over(
-        Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1))
-    offsets = blocks.select("file_name", "block", "_first", F.coalesce(before, F.lit(0)).alias("_before"))
-    return raw.join(offsets, ["file_name", "block"]).select(
+        Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = blocks.select("path", "block", "_first", F.coalesce(before, F.lit(0)).alias("_before"))
+    return raw.join(offsets, ["path", "block"]).select(
         "file_name",
         (F.col("_before") + F.col("_row") - F.col("_first") + 1).cast("bigint").alias("line_no"),
         "line",

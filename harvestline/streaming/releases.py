@@ -2,10 +2,10 @@
 
 Landing layout: each release file lands whole as a text file inside a folder
 named ``file_name=<release path>`` under the landing folder (the layout
-Spark's partitioned text writer produces). The stream reads every landed file
-as one row (``wholetext``), so a file is always processed whole, inside one
-micro-batch, and accepted or rejected by its header exactly as the batch scan
-does it.
+Spark's partitioned text writer produces). The stream reads files line by line
+in ordinary splits, so many tasks share a large file. A micro-batch always
+holds whole files, so each is accepted or rejected by its header exactly as the
+batch scan does it.
 
 Exactly-once: the file source records in its checkpoint which files each
 micro-batch holds, so a replayed batch holds the same files. Every attempt at
@@ -17,6 +17,7 @@ stream committed, so no file is loaded twice or skipped.
 
 Outputs under ``out_dir``:
 
+    lines/batch_id=N/attempt=A        every line, parsed once; the other outputs are made from it
     quotes/batch_id=N/attempt=A       accepted rows: file_name, line_no and the 16 typed columns
     quarantine/batch_id=N/attempt=A   malformed data lines: file_name, line_no, line
     files/batch_id=N/attempt=A        per-file audit (status and line counts)
@@ -27,51 +28,37 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from harvestline.schemas import PRICES_SCHEMA
-from harvestline.sources.price_csv import SCAN_PRICES_CSV_SQL, parse_release_lines, split_parsed_lines
+from harvestline.sources.price_csv import SCAN_PRICES_CSV_SQL, number_lines, parse_release_lines, split_parsed_lines
 
 LANDED_SCHEMA = "value string, file_name string"
-
-
-def landed_release_lines(files: DataFrame) -> DataFrame:
-    """Whole landed files ``(file_name, value)`` as ``(file_name, line_no, line)``.
-
-    Lines are split on ``\\n``; the empty piece after a final line break is not
-    a line, while empty lines inside the file are kept.
-    """
-    pieces = F.split(F.col("value"), "\n", -1)
-    lines = F.when(F.col("value").endswith("\n"), F.slice(pieces, 1, F.size(pieces) - 1)).otherwise(pieces)
-    return files.select("file_name", F.posexplode(lines).alias("pos", "line")).select(
-        "file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line"
-    )
+ATTEMPT_SCHEMA = "batch_id bigint, attempt string"
 
 
 def read_landed_releases(spark: SparkSession, landing_dir: str, files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of whole landed release files: ``(value, file_name)``."""
-    reader = spark.readStream.format("text").option("wholetext", True).schema(LANDED_SCHEMA)
+    """A stream of the lines of landed release files, with the file and split each was read from."""
+    reader = spark.readStream.format("text").option("lineSep", "\n").schema(LANDED_SCHEMA)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.load(landing_dir)
+    return reader.load(landing_dir).select(
+        "file_name", F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("line"))
 
 
-def ingest_release_batch(files: DataFrame, batch_id: int, out_dir: str) -> None:
-    """Parse one micro-batch of landed files, write its three outputs, then record the attempt."""
+def ingest_release_batch(landed: DataFrame, batch_id: int, out_dir: str) -> None:
+    """Parse the lines of one micro-batch, write its outputs, then record the attempt."""
     attempt = uuid.uuid4().hex
-    parsed = parse_release_lines(landed_release_lines(files)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        rows, bad, audit = split_parsed_lines(parsed)
-        rows.write.parquet(_attempt_dir(out_dir, "quotes", batch_id, attempt))
-        bad.write.parquet(_attempt_dir(out_dir, "quarantine", batch_id, attempt))
-        audit.write.parquet(_attempt_dir(out_dir, "files", batch_id, attempt))
-    finally:
-        parsed.unpersist()
-    record = files.sparkSession.createDataFrame([(int(batch_id), attempt)], "batch_id bigint, attempt string")
+    spark = landed.sparkSession
+    parse_release_lines(number_lines(landed)).write.parquet(_attempt_dir(out_dir, "lines", batch_id, attempt))
+    rows, bad, audit = split_parsed_lines(spark.read.parquet(_attempt_dir(out_dir, "lines", batch_id, attempt)))
+    rows.write.parquet(_attempt_dir(out_dir, "quotes", batch_id, attempt))
+    bad.write.parquet(_attempt_dir(out_dir, "quarantine", batch_id, attempt))
+    audit.write.parquet(_attempt_dir(out_dir, "files", batch_id, attempt))
+    record = spark.createDataFrame([(int(batch_id), attempt)], ATTEMPT_SCHEMA)
     record.coalesce(1).write.mode("append").json(f"{out_dir}/_commits")
 
 
@@ -91,21 +78,15 @@ def start_release_ingest(spark: SparkSession, landing_dir: str, out_dir: str, ch
     return writer.start()
 
 
-def committed_attempts(spark: SparkSession, out_dir: str) -> list[tuple[int, str]]:
-    """One finished attempt per micro-batch: the first recorded, by attempt id."""
-    try:
-        commits = spark.read.schema("batch_id bigint, attempt string").json(f"{out_dir}/_commits")
-    except AnalysisException:
-        return []
-    chosen = commits.groupBy("batch_id").agg(F.min("attempt").alias("attempt")).orderBy("batch_id")
-    return [(r["batch_id"], r["attempt"]) for r in chosen.collect()]
-
-
 def _read_output(spark: SparkSession, out_dir: str, table: str, schema: str) -> DataFrame:
-    paths = [_attempt_dir(out_dir, table, b, a) for b, a in committed_attempts(spark, out_dir)]
-    if not paths:
+    """Rows of one output, from one finished attempt per micro-batch (the first by attempt id)."""
+    try:
+        commits = spark.read.schema(ATTEMPT_SCHEMA).json(f"{out_dir}/_commits")
+    except AnalysisException:  # nothing has been ingested yet
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
+    chosen = commits.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    rows = spark.read.schema(f"{schema}, {ATTEMPT_SCHEMA}").parquet(f"{out_dir}/{table}")
+    return rows.join(chosen, ["batch_id", "attempt"], "left_semi").drop("batch_id", "attempt")
 
 
 def ingested_quotes(spark: SparkSession, out_dir: str) -> DataFrame:

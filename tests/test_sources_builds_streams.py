@@ -238,6 +238,23 @@ def test_release_stream_restarts_without_loss_or_repeats(spark, sf_small, scratc
     assert releases.quarantined(spark, out).count() == quarantined_lines(everything).count()
 
 
+def test_release_stream_splits_a_large_file_over_tasks(spark, scratch_dir):
+    lines = spark.createDataFrame([*made_up_lines()], LINES_SCHEMA)
+    name = lines.orderBy("file_name").first()["file_name"]
+    header = lines.where((F.col("file_name") == name) & (F.col("line_no") == 1)).first()["line"]
+    filler = spark.createDataFrame([("big.csv", 1, header), *[("big.csv", k, f"# note {k}" if k % 3 else f"broken {k}") for k in range(2, 900)]], LINES_SCHEMA)
+    landing, out = f"{scratch_dir}/big", f"{scratch_dir}/big_out"
+    _land_lines(filler, landing)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        assert spark.read.text(landing).rdd.getNumPartitions() > 3
+        releases.stream_price_releases(spark, landing, out, f"{scratch_dir}/big_ckpt")
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    got = {(r["line_no"], r["line"]) for r in releases.quarantined(spark, out).collect()}
+    assert got == {(k, f"broken {k}") for k in range(3, 900, 3)}
+
+
 def test_weather_stream_ignores_late_older_responses(spark, scratch_dir):
     schema = ("fetch_id bigint, fetched_at timestamp, latitude double, longitude double, start_date date, "
               "end_date date, http_status int, body string")
