@@ -1,18 +1,18 @@
 """Quality rules whose cutoffs limit how many good documents they may reject.
 
-Every document is measured with built-in functions only. Each measure is a rule
-"reject above a cutoff". Documents labelled good decide the cutoff in each
-stratum: of a fixed grid, the lowest cutoff for which an exact binomial test
-shows that at most the allowed share of good documents lies above it. The
-tests of all strata, measures and cutoffs share one error budget (Bonferroni).
+Every document is measured with built-in functions only. A stratum's rule
+rejects what lies above the cutoff of any measure. Cutoffs are lowered step by
+step, in an order that doesn't depend on the good documents, for as long as an
+exact binomial test on these shows that at most the allowed share of them is
+rejected. Only the strata share the error budget (Bonferroni).
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from harvestline.llm.tables import join_stored, stored
@@ -112,32 +112,49 @@ def binomial_tail(hits: Column, trials: Column, share: float) -> Column:
 
 
 def fit_cutoffs(labelled: DataFrame, *, stratum: str, good: str, allowed: float = 0.01, error: float = 0.05) -> DataFrame:
-    """One row per stratum: the cutoff of each measure, NULL where no cutoff is proven safe.
+    """One row per stratum that has a rule: the cutoff of each measure, NULL where the measure isn't cut.
 
     ``labelled`` holds measured documents with a column ``good`` (1 good, 0 bad,
-    NULL unknown and left out). All rules together reject at most the share
-    ``allowed`` of a stratum's good documents, in every stratum at once, with
-    probability ``1 - error``. A cutoff must also catch a larger share of the bad
-    documents than of the good ones.
+    NULL unknown and left out). A stratum's cutoffs together reject at most the
+    share ``allowed`` of its good documents, in every stratum at once, with
+    probability ``1 - error``.
+
+    The bad documents alone fix the order in which cutoffs are lowered: first the
+    measure that is highest on them, from its loosest cutoff down. So the good
+    documents can test one rule after the other without sharing the error among
+    them. Of the proven rules, the one that best parts bad from good is taken.
+    Strata with too few good documents to prove any rule take no share of the error.
     """
-    share = allowed / len(MEASURES)
-    values = F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), F.ceil(F.col(m) * GRID).cast("int").alias("bin")) for m in MEASURES]))
-    bins = (_shares(labelled).where(F.col(good).isNotNull()).select(F.col(stratum).alias("stratum"), F.col(good).alias("good"), values.alias("v"))
-            .groupBy("stratum", "v.measure", "v.bin").agg(F.sum("good").alias("good"), F.sum(1 - F.col("good")).alias("bad")))
-    grid = bins.groupBy("stratum", "measure").agg(F.collect_list(F.struct("bin", "good", "bad")).alias("bins"),
-                                                  F.sum("good").alias("n_good"), F.sum("bad").alias("n_bad"))
-
-    def above(k: Column, name: str) -> Column:
-        return F.aggregate("bins", F.lit(0).cast("long"), lambda total, b: total + F.when(b["bin"] > k, b[name]).otherwise(0))
-
-    tests = grid.select("*", F.explode(F.sequence(F.lit(0), F.lit(GRID - 1))).alias("cut"))
-    tests = tests.select("stratum", "measure", "cut", "n_good", "n_bad", above(F.col("cut"), "good").alias("lost"), above(F.col("cut"), "bad").alias("caught"))
-    strata = bins.select("stratum").distinct().agg(F.count(F.lit(1)).alias("n_strata"))
-    safe = tests.join(F.broadcast(strata)).where(  # a single row
-        (binomial_tail(F.col("lost"), F.col("n_good"), share) * F.col("n_strata") * len(MEASURES) * GRID <= error)
+    marks = [F.ceil(F.col(m) * GRID).cast("int").alias(m) for m in MEASURES]
+    bins = stored(_shares(labelled).where(F.col(good).isNotNull()).select(F.col(stratum).alias("stratum"), F.col(good).alias("good"), *marks)
+                  .groupBy("stratum", *MEASURES).agg(F.sum("good").alias("good"), F.sum(1 - F.col("good")).alias("bad")))
+    marked = bins.where("bad > 0").select("stratum", "bad", F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("bin")) for m in MEASURES])).alias("v"))
+    height = F.sum(F.col("bad") * F.col("bin")).over(Window.partitionBy("stratum", "measure"))
+    steps = marked.where("v.bin > 0").groupBy("stratum", "v.measure", "v.bin").agg(F.sum("bad").alias("bad")).withColumn("height", height)
+    order = F.sort_array(F.collect_list(F.struct((-F.col("height")).alias("height"), "measure", (-F.col("bin")).alias("below"))))
+    paths = steps.groupBy("stratum").agg(order.alias("path"))
+
+    def rejects(step: Column) -> Column:
+        return reduce(lambda a, b: a | b, [(step["measure"] == m) & (F.col(m) >= -step["below"]) for m in MEASURES])
+
+    first = F.array_min(F.transform("path", lambda s, i: F.when(rejects(s), i)))
+    whole = Window.partitionBy("stratum")
+    so_far = whole.orderBy(F.col("step").asc_nulls_last())
+    tests = bins.join(paths, "stratum").withColumn("step", first).groupBy("stratum", "step").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"), F.first("path").alias("path"))
+    tests = tests.select("stratum", "step", "path", F.sum("good").over(whole).alias("n_good"), F.sum("bad").over(whole).alias("n_bad"),
+                         F.sum("good").over(so_far).alias("lost"), F.sum("bad").over(so_far).alias("caught")).where("step is not null")
+    sizes = bins.groupBy("stratum").agg(F.sum("good").alias("n"), F.sum("bad").alias("bad")).where("bad > 0").agg(F.collect_list("n").alias("sizes"))
+    provable = F.filter("sizes", lambda n: F.pow(F.lit(1 - allowed), n) * F.size(F.filter("sizes", lambda x: x >= n)) <= error)
+    safe = tests.join(F.broadcast(sizes.select(provable.alias("sizes")))).where(  # a single row
+        (F.col("n_good") >= F.array_min("sizes")) & (binomial_tail(F.col("lost"), F.col("n_good"), allowed) * F.size("sizes") <= error)
         & (F.col("caught") * F.col("n_good") > F.col("lost") * F.col("n_bad")))
-    cut = safe.groupBy("stratum", "measure").agg((F.min("cut") / GRID).alias("cut"))
-    return cut.groupBy("stratum").agg(*[F.min(F.when(F.col("measure") == m, F.col("cut"))).alias(f"max_{m}") for m in MEASURES])
+    gain = F.struct(F.col("caught") * F.col("n_good") - F.col("lost") * F.col("n_bad"), -F.col("step"))
+    taken = safe.groupBy("stratum").agg(F.max_by(F.slice("path", F.lit(1), F.col("step") + 1), gain).alias("path"))
+    return taken.select("stratum", *[((-F.array_max(F.transform(F.filter("path", partial(_cuts, m)), lambda s: s["below"])) - 1) / GRID).alias(f"max_{m}") for m in MEASURES])
+
+
+def _cuts(measure: str, step: Column) -> Column:
+    return step["measure"] == measure
 
 
 def apply_quality_rules(docs: DataFrame, labels: DataFrame, *, key: str = "doc_id", text: str = "text", stratum: str = "lang",
