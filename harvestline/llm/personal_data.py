@@ -86,24 +86,27 @@ def identifier_spans(text: Column) -> Column:
     return F.sort_array(F.concat(*found))
 
 
-def disclosing_terms(mentions: DataFrame, docs: DataFrame, *, min_contexts: int, threshold: float) -> DataFrame:
+def disclosing_terms(mentions: DataFrame, docs: DataFrame, *, weight: float, threshold: float) -> DataFrame:
     """Terms near a protected value that give it away: ``entity``, ``term`` and the share ``disclosed``.
 
-    ``mentions`` has ``entity`` and ``context`` (the text around it). Equal
-    contexts count once, so that copies of a document prove nothing. A term needs
-    ``min_contexts`` of them.
+    ``mentions`` has ``entity``, ``doc`` and ``context`` (the text around it). How
+    likely a term's documents hold the value is estimated from their counts,
+    smoothed by ``weight`` further documents that hold it as often as any. So a
+    value seen once is judged too, with more caution than one seen often. Equal
+    contexts count once, so that copies of a document prove nothing.
     """
-    near = mentions.select("entity", F.xxhash64("context").alias("seen"), F.explode(F.array_distinct(_terms(F.col("context")))).alias("term"))
-    pairs = stored(near.distinct().groupBy("entity", "term").agg(F.count(F.lit(1)).alias("together")).where(F.col("together") >= min_contexts))
+    near = mentions.select("entity", "doc", F.xxhash64("context").alias("seen"), F.explode(F.array_distinct(_terms(F.col("context")))).alias("term"))
+    pairs = stored(near.groupBy("entity", "term").agg(F.countDistinct("seen").alias("contexts"), F.countDistinct("doc").alias("together")))
     terms = stored(pairs.select("term").distinct())
     if terms.isEmpty():
-        return pairs.withColumn("disclosed", F.lit(1.0)).drop("together")
-    in_documents = docs.select(F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"))
-    counts = join_stored(in_documents, terms, "term", "left_semi").groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
+        return pairs.select("entity", "term", F.lit(1.0).alias("disclosed"))
+    in_documents = docs.select(F.explode(F.array_distinct(_terms(F.col("text")))).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
+    counts = join_stored(in_documents, terms, "term", "left_semi")
     values = mentions.groupBy("entity").agg(F.countDistinct("doc").alias("n_entity"))
-    total = docs.count()
-    chance = F.least(F.col("together") / F.col("n_term"), F.lit(1.0))
-    information = F.greatest(-F.log(F.col("n_entity") / F.lit(float(max(total, 1)))), F.lit(1e-9))
+    usual = F.col("n_entity") / F.lit(float(max(docs.count(), 1)))
+    originals = F.col("contexts") * F.greatest(F.col("n_term") / F.col("together"), F.lit(1.0))  # the term's documents, without copies
+    chance = F.least((F.col("contexts") + weight * usual) / (originals + weight), F.lit(1.0))
+    information = F.greatest(-F.log(usual), F.lit(1e-9))
     return (pairs.join(counts, "term").join(values, "entity").withColumn("disclosed", 1 + F.log(chance) / information)
             .where(F.col("disclosed") >= threshold).select("entity", "term", "disclosed"))
 
@@ -112,12 +115,13 @@ def _terms(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}{4,}+"), F.lit(0))
 
 
-def find_personal_data(docs: DataFrame, *, key: str = "doc_id", text: str = "text", min_contexts: int = 5, threshold: float = 0.8,
+def find_personal_data(docs: DataFrame, *, key: str = "doc_id", text: str = "text", weight: float = 2.0, threshold: float = 0.8,
                        remove_from: float = 0.95) -> DataFrame:
     """Add ``identifiers`` and ``disclosures``, arrays of spans with ``start``, ``end`` (code points, end exclusive) and ``kind``.
 
     ``disclosures`` are the terms that reveal one of the document's identifiers
-    (kind ``term``, to be generalised, or ``remove``, to be cut out). ``key`` names
+    (kind ``term``, to be generalised, or ``remove``, to be cut out); ``weight`` is
+    how many documents their counts are smoothed by. ``key`` names
     a document; rows that share one share their disclosures. NULL and empty texts
     have no spans. Columns with the two names are replaced.
     """
@@ -131,7 +135,7 @@ def find_personal_data(docs: DataFrame, *, key: str = "doc_id", text: str = "tex
                        F.regexp_replace(F.substring("text", (span["end"] + 1).cast("int"), F.lit(CONTEXT)), r"\s\S*$", ""))
     mentions = stored(holders.select("doc", F.concat_ws(":", span["kind"], F.lower(span["match"])).alias("entity"), context.alias("context")))
     corpus = docs.select(whole.alias("text"))
-    pairs = disclosing_terms(mentions, corpus, min_contexts=min_contexts, threshold=threshold)
+    pairs = disclosing_terms(mentions, corpus, weight=weight, threshold=threshold)
     by_document = stored(mentions.select("doc", "entity").distinct().join(pairs, "entity").groupBy("doc").agg(
         F.concat_ws("|", F.collect_set(F.when(F.col("disclosed") < remove_from, F.col("term")))).alias("_general"),
         F.concat_ws("|", F.collect_set(F.when(F.col("disclosed") >= remove_from, F.col("term")))).alias("_remove")))
