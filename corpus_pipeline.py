@@ -24,8 +24,15 @@ from harvestline.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep documents whose language can be told; fill in ``lang`` where it is missing."""
-    judged = predict_language(docs, fit_languages(docs))
+    """Keep documents whose language can be told; fill in ``lang`` where it is missing.
+
+    If no document has a ``lang`` to learn from, every document with a letter is
+    kept as it is.
+    """
+    model = fit_languages(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    judged = predict_language(docs, model)
     return judged.where(F.col("language.lang") != UNDETERMINED).withColumn("lang", F.coalesce("lang", "language.lang")).select(docs.columns)
 
 
