@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from harvestline.llm.contamination import find_benchmark_items
+from harvestline.llm.contamination import remove_benchmark_items
 from harvestline.llm.jobs import piece_table
 from harvestline.llm.language import UNDETERMINED, fit_languages, predict_language
 from harvestline.llm.near_duplicates import group_near_duplicates
@@ -43,8 +43,9 @@ def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def no_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of any benchmark item."""
-    return find_benchmark_items(docs, read_table(spark, data_dir, "benchmark")).where("leak.n_hit = 0").select(docs.columns)
+    """Cut passages of benchmark items out of the texts; drop documents of which no letter is left."""
+    clean = remove_benchmark_items(docs, read_table(spark, data_dir, "benchmark"))
+    return clean.where(F.col("text").rlike(r"\p{L}")).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def no_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -18,12 +18,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from harvestline.llm.text import (
     ALPHANUMERIC_LOWER,
     Texts,
+    Words,
+    column,
     covered,
     ragged,
     split_words,
@@ -121,8 +125,8 @@ class FMIndex:
         return found
 
 
-def benchmark_block(ids: list[str], texts: list[str], width: int) -> dict:
-    """A block of items, ready to search: its vocabulary and its windows grouped by length."""
+def benchmark_block(ids: list[str], texts: list[str], width: int, shortest: int = 1) -> dict:
+    """A block of items, ready to search: its vocabulary and its windows grouped by length; items under ``shortest`` words have none."""
     items = pa.record_batch({"text": pa.array(texts, pa.string())})
     offsets, data = string_bytes(items.column(0))
     words = split_words(Texts(items, offsets, data), ALPHANUMERIC_LOWER)
@@ -130,7 +134,7 @@ def benchmark_block(ids: list[str], texts: list[str], width: int) -> dict:
     windows: dict[int, list] = {}
     for item, (low, high) in enumerate(zip(words.ranges[:-1], words.ranges[1:], strict=True)):
         size = min(width, int(high - low))
-        for at in range(low, high - size + 1) if size else ():
+        for at in range(low, high - size + 1) if high - low >= max(shortest, 1) else ():
             windows.setdefault(size, []).append((item, symbols[at : at + size] + 1))
     return {"ids": ids, "vocabulary": vocabulary,
             "windows": {size: (np.array([i for i, _ in w]), np.array([p for _, p in w])) for size, w in windows.items()}}
@@ -154,8 +158,8 @@ def _runs(symbols: np.ndarray, texts: np.ndarray, shortest: int) -> tuple[np.nda
     return packed, where
 
 
-def search_shard(texts: Texts, blocks: Iterator[dict]) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[set[str]]]:
-    """Word ranges and hit words of a shard's texts, and the items found in each text."""
+def search_shard(texts: Texts, blocks: Iterator[dict]) -> tuple[Words, np.ndarray, list[set[str]]]:
+    """The words of a shard's texts, which of them are hit, and the items found in each text."""
     words = split_words(texts, ALPHANUMERIC_LOWER)
     size, owner = len(words.hashes), words.texts
     hit, items = np.zeros(size, bool), [set() for _ in range(len(texts.offsets) - 1)]
@@ -179,20 +183,40 @@ def search_shard(texts: Texts, blocks: Iterator[dict]) -> tuple[np.ndarray, np.n
             pairs = np.unique(owner[found] * len(block["ids"]) + np.repeat(item, counts))
             for text, i in zip(*np.divmod(pairs, len(block["ids"])), strict=True):
                 items[text].add(block["ids"][i])
-    return words.ranges, hit, owner, items
+    return words, hit, items
 
 
-def _spans(ranges: np.ndarray, hit: np.ndarray, owner: np.ndarray) -> pa.Array:
-    """Per text, the merged runs of hit words, as word numbers from 0."""
+def _run_edges(hit: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last word of every run of hit words within one text."""
     begins, stops = hit.copy(), hit.copy()
     begins[1:] &= ~hit[:-1] | (owner[1:] != owner[:-1])
     stops[:-1] &= ~hit[1:] | (owner[1:] != owner[:-1])
-    starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
+    return np.flatnonzero(begins), np.flatnonzero(stops)
+
+
+def _spans(ranges: np.ndarray, hit: np.ndarray, owner: np.ndarray) -> pa.Array:
+    """Per text, the merged runs of hit words, as word numbers from 0."""
+    starts, last = _run_edges(hit, owner)
+    ends = last + 1
     base = ranges[owner[starts]] if len(starts) else starts
     spans = pa.StructArray.from_arrays([pa.array(starts - base, pa.int64()), pa.array(ends - base, pa.int64())], ["start", "end"])
     return pa.ListArray.from_arrays(pa.array(np.searchsorted(starts, ranges), pa.int32()), spans)
 
 
+def _shared_blocks(benchmark: DataFrame, width: int, shortest: int = 1) -> list[Broadcast]:
+    """The items (``id``, ``text``) as broadcast blocks."""
+    spark = benchmark.sparkSession
+    items = benchmark.select(F.coalesce(F.col("id").cast("string"), F.lit("")).alias("id"), "text") \
+        .where("text is not null").distinct()
+    total = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    n_blocks = 1 + total * 2 // BLOCK_BYTES
+    blocks = []
+    for k in range(n_blocks):
+        rows = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(n_blocks)) == k).toArrow()
+        blocks.append(spark.sparkContext.broadcast(benchmark_block(rows["id"].to_pylist(), rows["text"].to_pylist(), width, shortest)))
+    return blocks
+
+
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, *, width: int = 10, text: str = "text",
                          item_id: str = "item_id", item_text: str = "text", keep: list[str] | None = None) -> DataFrame:
     """Mark the words of ``docs`` that lie in any ``width``-word window of a benchmark item.
@@ -204,23 +228,37 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, *, width: int =
     and empty texts have no words. A NULL item id reads as an empty string, and
     repeated items or ids count once.
     """
-    spark = docs.sparkSession
-    items = benchmark.select(F.coalesce(F.col(item_id).cast("string"), F.lit("")).alias("id"), F.col(item_text).alias("text")) \
-        .where("text is not null").distinct()
-    total = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    n_blocks = 1 + total * 2 // BLOCK_BYTES
-    blocks = []
-    for k in range(n_blocks):
-        rows = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(n_blocks)) == k).toArrow()
-        blocks.append(spark.sparkContext.broadcast(benchmark_block(rows["id"].to_pylist(), rows["text"].to_pylist(), width)))
+    blocks = _shared_blocks(benchmark.select(F.col(item_id).alias("id"), F.col(item_text).alias("text")), width)
 
     def search(texts: Texts) -> pa.Array:
-        ranges, hit, owner, items = search_shard(texts, (b.value for b in blocks))
+        words, hit, items = search_shard(texts, (b.value for b in blocks))
+        owner = words.texts
         return pa.StructArray.from_arrays([
-            pa.array(np.diff(ranges), pa.int64()),
+            pa.array(words.counts, pa.int64()),
             pa.array(np.bincount(owner[hit], minlength=len(items)), pa.int64()),
             pa.array([sorted(i) for i in items], pa.list_(pa.string())),
-            _spans(ranges, hit, owner),
+            _spans(words.ranges, hit, owner),
         ], ["n_words", "n_hit", "items", "spans"])
 
     return with_text_column(docs, "leak", LEAK, search, text=text, keep=keep, limit=SHARD_BYTES)
+
+
+def remove_benchmark_items(docs: DataFrame, benchmark: DataFrame, *, width: int = 10, text: str = "text",
+                           item_id: str = "item_id", item_text: str = "text") -> DataFrame:
+    """Cut every ``width``-word window of a benchmark item out of the texts; all else stays as it is.
+
+    Items with fewer words are left alone: short answers occur everywhere and
+    don't show that a text holds the item.
+    """
+    blocks = _shared_blocks(benchmark.select(F.col(item_id).alias("id"), F.col(item_text).alias("text")), width, shortest=width)
+
+    def cut(texts: Texts) -> pa.Array:
+        words, hit, _ = search_shard(texts, (b.value for b in blocks))
+        first, last = _run_edges(hit, words.texts)
+        kept = ~covered(words.starts[first], words.ends[last] - words.starts[first], len(texts.data))
+        offsets = np.concatenate([[0], np.cumsum(kept)])[texts.offsets]
+        clean = pa.Array.from_buffers(pa.string(), len(texts.offsets) - 1, [
+            None, pa.py_buffer(offsets.astype(np.int32).tobytes()), pa.py_buffer(texts.data[kept].tobytes())])
+        return pc.if_else(column(texts.rows, "_text").is_null(), None, clean)
+
+    return with_text_column(docs, text, "string", cut, text=text, limit=SHARD_BYTES).select(docs.columns)

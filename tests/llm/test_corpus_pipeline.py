@@ -10,3 +10,12 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 def test_documents_without_any_language_label_are_kept(spark, sf_small):
     docs = spark.createDataFrame([(1, "A clean text", None, "web", 12), (2, "12 %", None, "web", 4), (3, None, None, "web", 0)], DOCUMENTS)
     assert [tuple(r) for r in corpus_pipeline.known_language(spark, docs, sf_small).collect()] == [(1, "A clean text", None, "web", 12)]
+
+
+def test_benchmark_passages_are_cut_and_short_answers_stay(spark, tmp_path):
+    passage = "Which of these eleven rivers flows north past the old harbour?"
+    spark.createDataFrame([("a", passage), ("b", "yes")], "item_id string, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    texts = [f"Été: yes, we asked. {passage.upper()} – And so on.", "yes", passage]
+    docs = spark.createDataFrame([(k, t, "en", "web", len(t)) for k, t in enumerate(texts)], DOCUMENTS)
+    left = "Été: yes, we asked. ? – And so on."
+    assert sorted(tuple(r) for r in corpus_pipeline.no_benchmark(spark, docs, str(tmp_path)).collect()) == [(0, left, "en", "web", len(left)), (1, "yes", "en", "web", 3)]
