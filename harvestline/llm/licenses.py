@@ -1,15 +1,15 @@
 """Find licence notices in documents, also slightly altered ones.
 
-The notices to look for are cut into fingerprints: hashes of three consecutive
-words, thinned by winnowing (the smallest of every two neighbours), in one
-inverted index. Documents look up all their word triples, so any passage of
-four words shared with a notice gives a candidate. Around each candidate a
-banded sequence alignment finds how much of the notice is there, and where.
+An inverted index maps each word to the notices that hold it. A passage is a
+candidate if enough words of one notice lie close together in it. Every passage
+with the required coverage meets this, however its other words are altered. An
+alignment then finds how much of the notice is there, and where.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -18,11 +18,8 @@ from pyspark.sql import DataFrame
 from harvestline.llm.text import (
     ALPHANUMERIC_LOWER,
     Texts,
-    ragged,
     split_words,
     string_bytes,
-    window_hashes,
-    window_starts,
     with_text_column,
 )
 
@@ -40,87 +37,80 @@ NOTICES = {
     "MPL-2.0": "subject to the terms of the Mozilla Public License, v. 2.0",
     "all rights reserved": "All rights reserved",
 }
-GRAM = 3
 FOUND = "array<struct<license: string, start: bigint, end: bigint, matched: int, coverage: double>>"
 
 
 @dataclass
 class NoticeIndex:
-    """The notices' words and their winnowed fingerprints in hash order."""
+    """The notices' words, all distinct words in order, and which notices (columns) hold each of them."""
 
     names: list[str]
     words: list[np.ndarray]
-    fingerprints: np.ndarray
-    notice: np.ndarray
-    place: np.ndarray
+    vocabulary: np.ndarray
+    holders: np.ndarray
 
 
 def index_notices(notices: dict[str, str]) -> NoticeIndex:
-    """Index notices of at least three words each."""
+    """Index notices of at least one word each."""
     batch = pa.record_batch({"text": pa.array(list(notices.values()), pa.string())})
     words = split_words(Texts(batch, *string_bytes(batch.column(0))), ALPHANUMERIC_LOWER)
     parts = [words.hashes[a:b] for a, b in zip(words.ranges[:-1], words.ranges[1:], strict=True)]
-    found = []
-    for k, part in enumerate(parts):
-        grams = window_hashes(part, GRAM)
-        if not len(grams):
-            raise ValueError(f"notice {list(notices)[k]!r} has fewer than {GRAM} words")
-        pairs = range(max(1, len(grams) - 1))
-        found += [(grams[i], k, i) for i in sorted({at + int(np.argmin(grams[at : at + 2])) for at in pairs})]
-    found.sort()
-    hashes, notice, place = zip(*found, strict=True)
-    return NoticeIndex(list(notices), parts, np.array(hashes, np.uint64), np.array(notice), np.array(place))
-
-
-def align(notice: np.ndarray, text: np.ndarray, shift: int, band: int) -> tuple[int, int, int]:
-    """Most notice words found in order in ``text`` near the diagonal ``shift``, and the text range they span."""
-    best: dict[int, tuple[int, int, int]] = {}  # by text position: words matched, -width of the range, its start
-    top = (0, 0, 0, 0)
-    for i, word in enumerate(notice):
-        row = {}
-        for j in range(max(0, i + shift - band), min(len(text), i + shift + band + 1)):
-            options = [best.get(j, (0, 0, -1)), row.get(j - 1, (0, 0, -1))]
-            if text[j] == word:
-                matched, _, start = best.get(j - 1, (0, 0, -1))
-                start = j if start < 0 else start
-                options.append((matched + 1, start - j, start))
-                top = max(top, (matched + 1, start - j, start, j + 1))
-            row[j] = max(options)
+    for name, part in zip(notices, parts, strict=True):
+        if not len(part):
+            raise ValueError(f"notice {name!r} has no words")
+    vocabulary = np.unique(words.hashes)
+    return NoticeIndex(list(notices), parts, vocabulary, np.stack([np.isin(vocabulary, part) for part in parts], axis=1))
+
+
+def align(notice: list[int], text: list[int]) -> tuple[int, int]:
+    """Most notice words found in order in ``text``, the first of them at its start, and where the last one ends."""
+    best = [0] * (len(text) + 1)  # words matched up to each text position
+    matched = end = 0
+    for word in notice:
+        row = [0]
+        for j, other in enumerate(text):
+            here = max(best[j + 1], row[j])
+            if other == word and (j == 0 or best[j]):
+                here = max(here, best[j] + 1)
+                if (here, -j - 1) > (matched, -end):
+                    matched, end = here, j + 1
+            row.append(here)
         best = row
-    return top[0], top[2], top[3]
+    return matched, end
 
 
 def search_notices(index: NoticeIndex, texts: Texts, coverage: float) -> list[list[dict]]:
     """The notices in each text with at least ``coverage`` of their words, without overlaps."""
     words = split_words(texts, ALPHANUMERIC_LOWER)
-    at = window_starts(words, GRAM)
-    grams = window_hashes(words.hashes, GRAM)[at] if len(at) else words.hashes[:0]
-    low, high = (np.searchsorted(index.fingerprints, grams, side) for side in ("left", "right"))
-    hits = ragged(low, high - low)
-    where, notice = np.repeat(at, high - low), index.notice[hits]
-    diagonal, owner = where - index.place[hits], words.texts[where] if len(where) else where
+    place = np.minimum(np.searchsorted(index.vocabulary, words.hashes), len(index.vocabulary) - 1)
+    known = np.flatnonzero(index.vocabulary[place] == words.hashes)
+    holders, ends = index.holders[place[known]], words.ranges[1:]
     found: list[list[dict]] = [[] for _ in range(len(texts.offsets) - 1)]
-    last: dict[int, tuple[int, int]] = {}
-    for k in np.lexsort([diagonal, notice, owner]):
-        text, which, shift = int(owner[k]), int(notice[k]), int(diagonal[k])
-        size = len(index.words[which])
-        band = 2 + size // 10
-        if last.get(which, (-1, 0))[0] == text and shift - last[which][1] <= band // 2:
-            continue
-        last[which] = (text, shift)
-        start = max(int(words.ranges[text]), shift - band)
-        part = words.hashes[start : min(int(words.ranges[text + 1]), shift + size + band)]
-        matched, a, b = align(index.words[which], part, shift - start, band)
-        if matched >= coverage * size:
-            base = start - int(words.ranges[text])
-            found[text].append({"license": index.names[which], "start": base + a, "end": base + b, "matched": matched, "coverage": matched / size})
+    for which, notice in enumerate(index.words):
+        size = len(notice)
+        need = max(1, ceil(coverage * size - 1e-9))
+        reach = size + 2 * (2 + size // 10)  # so many words may a passage span, with what was put in
+        at = known[holders[:, which]]
+        first, last = at[: max(0, len(at) - need + 1)], at[need - 1 :]
+        first = first[last - first < reach]
+        owner = np.searchsorted(ends, first, "right")
+        seen: dict[bytes, tuple[int, int]] = {}
+        for start, text in zip(first.tolist(), owner.tolist(), strict=True):
+            part = words.hashes[start : min(int(ends[text]), start + reach)]
+            key = part.tobytes()
+            if key not in seen:
+                seen[key] = align(notice.tolist(), part.tolist())
+            matched, end = seen[key]
+            if matched >= need:
+                base = start - int(words.ranges[text])
+                found[text].append({"license": index.names[which], "start": base, "end": base + end, "matched": matched, "coverage": matched / size})
     return [_without_overlaps(x) for x in found]
 
 
 def _without_overlaps(found: list[dict]) -> list[dict]:
-    """Of notices on the same words, the one with most words and best coverage."""
+    """Of notices on the same words, the one with the best coverage, most words and the narrowest range."""
     kept, end = [], {}
-    for x in sorted(found, key=lambda x: (-x["coverage"], -x["matched"], x["start"], x["license"])):
+    for x in sorted(found, key=lambda x: (-x["coverage"], -x["matched"], x["end"] - x["start"], x["start"], x["license"])):
         places = range(x["start"], x["end"])
         if not any(p in end for p in places):
             kept.append(x)
