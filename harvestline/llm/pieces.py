@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from harvestline.llm.text import Texts, column, ragged, range_hashes, with_text_column
 
 SPACE = 0x20
-LONGEST_UNIT = 256
+#: Longer units, in bytes, are parted where no piece crosses, which leaves their best path as it is.
+LONG_UNIT = 256
 
 
 @dataclass
@@ -132,6 +133,22 @@ def best_paths(table: PieceTable, data: np.ndarray, starts: np.ndarray, sizes: n
     return ids[np.lexsort([depth, units])], np.bincount(units, minlength=len(sizes))
 
 
+def uncrossed(table: PieceTable, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Places inside some ascending units that no piece reaches across, so that every path passes them."""
+    following, found = table.prefixes
+    places = ragged(starts, sizes)
+    ends, reach = np.repeat(starts + sizes, sizes), places + 1
+    live, node, length = np.arange(len(places)), np.ones(len(places), np.int64), 0
+    while len(live):
+        node = following[node, data[places[live] + length]]
+        length += 1
+        whole = live[found[node] >= 0]
+        reach[whole] = places[whole] + length
+        on = (node > 0) & (places[live] + length < ends[live])
+        live, node = live[on], node[on]
+    return places[1:][np.maximum.accumulate(reach)[:-1] <= places[1:]]
+
+
 def encode(table: PieceTable, texts: Texts) -> pa.Array:
     """The piece ids of each text."""
     full = np.diff(texts.offsets) > 0
@@ -141,9 +158,9 @@ def encode(table: PieceTable, texts: Texts) -> pa.Array:
     begins[offsets[:-1][full]] = True
     starts = np.flatnonzero(begins)
     sizes = np.diff(np.append(starts, len(data)))
-    if (sizes > LONGEST_UNIT).any():
-        parts = -(-sizes // LONGEST_UNIT)
-        starts = np.repeat(starts, parts) + LONGEST_UNIT * ragged(np.zeros(len(parts), np.int64), parts)
+    long = sizes > LONG_UNIT
+    if long.any():
+        starts = np.union1d(starts, uncrossed(table, data, starts[long], sizes[long]))
         sizes = np.diff(np.append(starts, len(data)))
     _, first, unit = np.unique(range_hashes(data + 1, starts, starts + sizes),  # UTF-8 has no byte 255
                                return_index=True, return_inverse=True)
@@ -174,9 +191,8 @@ def decode(table: PieceTable, ids: pa.Array) -> pa.Array:
 def encode_pieces(docs: DataFrame, table: PieceTable, *, text: str = "text", keep: list[str] | None = None) -> DataFrame:
     """Add ``piece_ids``: the pieces of each whole text with the highest total score.
 
-    A run without a space longer than 256 bytes is encoded in parts of that
-    size. NULL and empty texts give an empty list. Decoding gives back every
-    text exactly.
+    NULL and empty texts give an empty list. Decoding gives back every text
+    exactly.
     """
     shared = docs.sparkSession.sparkContext.broadcast(table)
     return with_text_column(docs, "piece_ids", "array<int>", lambda texts: encode(shared.value, texts), text=text, keep=keep)
