@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from harvestline.llm.tables import stored
@@ -106,11 +106,13 @@ def fit_machine(bits: np.ndarray, size: int, toxic: np.ndarray, rank: int = 4, r
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, key: str, text: str, label: str, per_class: int) -> DataFrame:
-    """``text`` and ``toxic`` (0 or 1) of up to ``per_class`` documents of either label, drawn by a hash of their keys."""
+    """``text`` and ``toxic`` (0 or 1) of about ``per_class`` documents of either label at most, drawn by a hash of their keys."""
     known = labels.where(F.col(f"`{label}`").isNotNull() & F.col(f"`{key}`").isNotNull()).groupBy(F.col(f"`{key}`").alias("_key")) \
         .agg(F.max((F.col(f"`{label}`") > 0).cast("int")).alias("toxic"))
-    lot = Window.partitionBy("toxic").orderBy(F.xxhash64("_key"), "_key")
-    drawn = known.withColumn("_lot", F.row_number().over(lot)).where(F.col("_lot") <= per_class).select("_key", "toxic")
+    sizes = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
+    shares = [per_class / max(1, sizes.get(k, 0)) for k in (0, 1)]
+    lot = F.pmod(F.xxhash64("_key"), F.lit(1 << 30)) / (1 << 30)
+    drawn = known.where(lot < F.when(F.col("toxic") == 1, shares[1]).otherwise(shares[0]))
     texts = docs.select(F.col(f"`{key}`").alias("_key"), F.col(f"`{text}`").cast("string").alias("text"))
     return texts.join(F.broadcast(drawn), "_key").select("text", "toxic")
 
@@ -143,7 +145,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, *, key: str = "doc_id", tex
                  per_class: int = 5000, terms: int = 2048) -> ToxicityModel | None:
     """Learn from the documents that ``labels`` marks (above 0 is toxic); None without examples of both kinds.
 
-    At most ``per_class`` texts of either kind are used. Rows of ``labels`` with
+    About ``per_class`` texts of either kind are used at most. Rows of ``labels`` with
     a NULL are ignored; a key labelled both ways counts as toxic.
     """
     sample = stored(labelled_sample(docs, labels, key, text, label, per_class))

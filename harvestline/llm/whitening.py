@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from harvestline.llm.hard_negatives import matrix
+from harvestline.llm.tables import stored
 
 PASSES = 3
 _UNIT = np.finfo(float).eps / 2
@@ -32,13 +33,18 @@ def usable(vector: str) -> Column:
 
 @dataclass
 class Whitening:
-    """Fitted whitening: sums of ``count`` vectors, and for each component a direction, its variance and its share of all variance."""
+    """Fitted whitening: sums of ``count`` vectors, and for each component a direction, its variance and its share of all variance.
+
+    ``error`` is the largest absolute difference between the covariance of the
+    whitened vectors and the identity matrix.
+    """
 
     count: int
     sums: np.ndarray
     directions: np.ndarray = field(default_factory=lambda: np.zeros((0, 0)))
     variances: np.ndarray = field(default_factory=lambda: np.zeros(0))
     explained: np.ndarray = field(default_factory=lambda: np.zeros(0))
+    error: float = 0.0
 
     def centred(self, vectors: pa.Array) -> np.ndarray:
         """Vectors minus the mean, rounded once if they hold whole numbers."""
@@ -77,9 +83,10 @@ def fit_whitening(vectors: DataFrame, *, vector: str = "embedding", components:
 
     Vectors that are NULL or hold a NULL or non-finite number are ignored; shorter
     ones count as filled up with zeros. Directions without variance give no
-    component, so equal vectors, a single one or none have no components.
+    component, so equal vectors, a single one or none have no components. The
+    usable vectors are stored once, and each pass reads them from there.
     """
-    rows = vectors.where(usable(vector)).select(F.col(f"`{vector}`").cast("array<double>").alias("vector"))
+    rows = stored(vectors.where(usable(vector)).select(F.col(f"`{vector}`").cast("array<double>").alias("vector")))
     size = rows.agg(F.count(F.lit(1)).alias("count"), F.max(F.size("vector")).alias("width")).first()
     width = size["width"] or 0
     fitted = Whitening(size["count"], np.zeros(width))
@@ -108,6 +115,13 @@ def fit_whitening(vectors: DataFrame, *, vector: str = "embedding", components:
     there = np.flatnonzero(singular > 100 * width * _UNIT * singular[0])[:components]
     variances = singular**2 / fitted.count
     fitted.directions, fitted.variances, fitted.explained = directions[there], variances[there], variances[there] / variances.sum()
+
+    def products_and_sums(batch: pa.Array) -> np.ndarray:
+        values = np.column_stack([fitted.apply(batch), np.ones(len(batch))])
+        return values.T @ values
+
+    moments = _total(rows, products_and_sums, (len(there) + 1, len(there) + 1)) / fitted.count
+    fitted.error = float(np.abs(moments[:-1, :-1] - np.outer(moments[-1, :-1], moments[-1, :-1]) - np.eye(len(there))).max())
     return fitted
 
 
@@ -129,21 +143,6 @@ def whiten(vectors: DataFrame, fitted: Whitening, *, vector: str = "embedding",
     return out.select(*[F.col(f"_row.`{c}`").alias(c) for c in kept], F.col("_value").alias(name))
 
 
-def whiteness_error(vectors: DataFrame, fitted: Whitening, *, vector: str = "embedding") -> float:
-    """The largest absolute difference between the covariance of the whitened vectors and the identity matrix."""
-    size = len(fitted.variances)
-    if not size:
-        return 0.0
-    rows = vectors.where(usable(vector)).select(F.col(f"`{vector}`").cast("array<double>").alias("vector"))
-
-    def products(batch: pa.Array) -> np.ndarray:
-        values = np.column_stack([fitted.apply(batch), np.ones(len(batch))])
-        return values.T @ values
-
-    total = _total(rows, products, (size + 1, size + 1)) / fitted.count
-    return float(np.abs(total[:size, :size] - np.outer(total[size, :size], total[size, :size]) - np.eye(size)).max())
-
-
 def squared_deviation(vector: Column, fitted: Whitening) -> Column:
     """For vectors of whole numbers: the exact squared distance from the mean, times the squared number of vectors; NULL beyond a long."""
     width = len(fitted.sums)

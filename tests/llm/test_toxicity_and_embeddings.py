@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from harvestline.llm.hard_negatives import mine_hard_negatives, spanning_tree
 from harvestline.llm.toxicity import fit_toxicity, score_toxicity
-from harvestline.llm.whitening import fit_whitening, squared_deviation, whiten, whiteness_error
+from harvestline.llm.whitening import fit_whitening, squared_deviation, whiten
 
 ODD = [None, "", " \n\t", "12 % !", "é" * 30000]
 
@@ -89,7 +89,7 @@ def test_whitened_vectors_match_a_direct_decomposition(spark):
     deviations, directions = np.linalg.eigh(np.cov(values.T, bias=True))
     assert fitted.variances == pytest.approx(deviations[::-1][:4], rel=1e-6)
     assert fitted.explained == pytest.approx(deviations[::-1][:4] / deviations.sum(), rel=1e-6)
-    assert whiteness_error(table, fitted) < 1e-9
+    assert fitted.error < 1e-9
     out = {r["vec_id"]: r for r in whiten(table, fitted).withColumn("deviation", squared_deviation(F.col("embedding"), fitted)).collect()}
     expected = (values - values.mean(axis=0)) @ directions[:, ::-1][:, :4] / np.sqrt(deviations[::-1][:4])
     found = np.array([out[i]["whitened"] for i in range(500)])
