@@ -8,21 +8,23 @@ uses a longer prefix and asks for more shared shingles (k from 1 to 4) before
 it is compared.
 
 Groups of thousands of near copies would give millions of pairs. So each class
-is first compared with one central partner only, then, where many groups still
-share a prefix shingle, with a few drawn from them; this links nearly all of a
-group. Full prefixes are then joined between different groups, which is all that
-can still change the groups. Two exact bounds spare most comparisons there: where
-the last shared prefix shingle stands limits the overlap two sets can reach, and
-two sets at distances p and q from the same partner are at least |p - q| apart
-(Jaccard distance is a metric). Every link is verified on the whole texts.
+is first compared with one central partner only. Where many groups still share a
+prefix shingle, their classes form a family around one centre, the class with
+the most common shingles, and are compared with it; this links most of a group.
+What is left between groups is decided exactly: two members of a family that
+share no shingle outside the centre have no larger overlap than either has with
+the centre. Only if that is enough for a link are they joined by prefix shingles;
+else by shingles outside the centre, which are rare. Classes of different
+families are joined by prefixes. Every link is verified on the whole texts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,11 +35,9 @@ SLOTS = 1 << 20
 FREQUENT = 1 << 16
 LEVELS = 4
 COMPARE_COST = 50.0
-#: Classes that share a prefix shingle are many from this number on; they meet so many drawn partners, in so many draws at most.
+#: More classes of about one size that share a prefix shingle form a family.
 CROWD = 16
-DRAWN = 8
-DRAWS = 2
-_SET = "struct<n: bigint, low: bigint, high: bigint, matches: int, tokens: array<bigint>>"
+_SET = "struct<n: bigint, low: bigint, high: bigint, matches: int, common: double, tokens: array<bigint>>"
 
 
 def shingles(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -76,12 +76,18 @@ def frequent_slots(docs: DataFrame, text: str, width: int) -> np.ndarray:
     return levels
 
 
+def _order_keys(hashes: np.ndarray, levels: np.ndarray) -> np.ndarray:
+    """Shingles as integers whose order puts frequent ones last."""
+    level = levels[(hashes >> np.uint64(44)).astype(np.int64)].astype(np.uint64)
+    return level << np.uint64(56) | hashes & np.uint64((1 << 56) - 1)
+
+
 def _shingle_sets(texts: Texts, width: int, percent: int, levels: np.ndarray) -> pa.Array:
-    """Each text's set size, a 128-bit identity of the set, the matches it asks for, and its longest prefix."""
+    """Each text's set size, a 128-bit identity of the set, the matches it asks for, its share of frequent shingles, and its longest prefix."""
     rows = len(texts.offsets) - 1
     owner, hashes = shingles(texts, width)
     level = levels[(hashes >> np.uint64(44)).astype(np.int64)].astype(np.uint64)
-    order_key = level << np.uint64(56) | hashes & np.uint64((1 << 56) - 1)
+    order_key = _order_keys(hashes, levels)
     order = np.lexsort([order_key, owner])
     owner, tokens, hashes, level = owner[order], order_key[order], hashes[order], level[order]
     first = np.ones(len(owner), bool)
@@ -102,22 +108,27 @@ def _shingle_sets(texts: Texts, width: int, percent: int, levels: np.ndarray) ->
     prefix = place < (n - overlap + LEVELS)[owner]
     ends = np.concatenate([[0], np.cumsum(prefix)])[edges]
     lists_ = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(tokens[prefix].view(np.int64)))
-    return pa.StructArray.from_arrays([pa.array(n, pa.int64()), pa.array(low), pa.array(high), pa.array(matches, pa.int32()), lists_],
-                                      ["n", "low", "high", "matches", "tokens"])
+    common = np.diff(np.concatenate([[0], np.cumsum(level > 0)])[edges]) / np.maximum(n, 1)
+    return pa.StructArray.from_arrays([pa.array(n, pa.int64()), pa.array(low), pa.array(high), pa.array(matches, pa.int32()), pa.array(common), lists_],
+                                      ["n", "low", "high", "matches", "common", "tokens"])
 
 
-def _distinct(owner: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted keys of the distinct shingles of each text, and the text of each."""
+def _distinct(owner: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted keys of the distinct shingles of each text, the text of each, and its hash."""
     keys = join_hashes(owner.astype(np.uint64), hashes)
     order = np.argsort(keys)
     keys = keys[order]
     first = np.ones(len(keys), bool)
     first[1:] = keys[1:] != keys[:-1]
-    return keys[first], owner[order][first]
+    return keys[first], owner[order][first], hashes[order][first]
+
 
+def compare_pairs(pairs: DataFrame, docs: DataFrame, width: int, order_keys: Callable[[np.ndarray], np.ndarray] | None = None) -> DataFrame:
+    """For pairs (``a``, ``b``) of document keys, how many shingles their whole texts share and have together.
 
-def compare_pairs(pairs: DataFrame, docs: DataFrame, width: int) -> DataFrame:
-    """For pairs (``a``, ``b``) of document keys, how many shingles their whole texts share and have together."""
+    With ``order_keys``, also the shingles of ``a`` that ``b`` lacks (``outside``), in
+    that order, if at least half of all are shared.
+    """
     ids = stored(pairs.select(F.col("a").alias("doc")).union(pairs.select("b")).distinct())
     texts = join_stored(docs, ids, "doc", "left_semi")
     both = pairs.join(texts.select(F.col("doc").alias("a"), F.col("text").alias("text_a")), "a") \
@@ -125,16 +136,24 @@ def compare_pairs(pairs: DataFrame, docs: DataFrame, width: int) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for left in text_slices(batches, "text_a"):
+            rows = left.rows.num_rows
             right = Texts(left.rows, *string_bytes(left.rows.column(3)))
-            (keys, owner), (others, other_owner) = (_distinct(*shingles(t, width)) for t in (left, right))
-            size = [np.bincount(o, minlength=left.rows.num_rows) for o in (owner, other_owner)]
+            (keys, owner, hashes), (others, other_owner, _) = (_distinct(*shingles(t, width)) for t in (left, right))
+            size = [np.bincount(o, minlength=rows) for o in (owner, other_owner)]
             place = np.minimum(np.searchsorted(others, keys), max(0, len(others) - 1))
-            shared = np.bincount(owner[others[place] == keys] if len(others) else owner[:0], minlength=left.rows.num_rows)
-            counts = [pa.array(shared, pa.int64()), pa.array(size[0] + size[1] - shared, pa.int64())]
-            yield pa.record_batch([*left.rows.select(["a", "b"]).columns, *counts], ["a", "b", "shared", "total"])
+            common = others[place] == keys if len(others) else np.zeros(len(keys), bool)
+            shared = np.bincount(owner[common], minlength=rows)
+            total = size[0] + size[1] - shared
+            out = [*left.rows.select(["a", "b"]).columns, pa.array(shared, pa.int64()), pa.array(total, pa.int64())]
+            if order_keys:
+                own = ~common & (2 * shared >= total)[owner]
+                tokens, holder = order_keys(hashes[own]), owner[own]
+                ends = np.concatenate([[0], np.cumsum(np.bincount(holder, minlength=rows))])
+                out.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(tokens[np.lexsort([tokens, holder])].view(np.int64))))
+            yield pa.record_batch(out, ["a", "b", "shared", "total", *["outside"] * bool(order_keys)])
 
     kind = dict(pairs.dtypes)
-    return both.mapInArrow(compare, f"a {kind['a']}, b {kind['b']}, shared long, total long")
+    return both.mapInArrow(compare, f"a {kind['a']}, b {kind['b']}, shared long, total long" + ", outside array<long>" * bool(order_keys))
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -166,7 +185,7 @@ def _between_groups(classes: DataFrame, groups: DataFrame, percent: int) -> Data
     """Prefix shingles that classes of different groups share, with each one's group and place in the prefix."""
     overlap = F.floor((percent * F.col("n") + 99) / 100)
     tokens = join_stored(classes, groups.withColumnRenamed("node", "doc"), "doc").select(
-        "doc", F.coalesce("root", "doc").alias("part"), "n", "matches", "pivot", "distance", overlap.alias("overlap"), F.posexplode("tokens").alias("place", "token"))
+        "doc", F.coalesce("root", "doc").alias("part"), "n", "matches", "common", overlap.alias("overlap"), F.posexplode("tokens").alias("place", "token"))
     tokens = tokens.withColumn("level", F.greatest(F.lit(1), F.col("place") - (F.col("n") - F.col("overlap")) + 1).cast("int")).drop("overlap")
     return _crossing(tokens)
 
@@ -177,20 +196,55 @@ def _crossing(tokens: DataFrame) -> DataFrame:
     return stored(tokens.join(stored(crossing), "token", "left_semi"))
 
 
-def _drawn_partners(tokens: DataFrame, percent: int, draw: int) -> DataFrame:
-    """Pairs of a class ``a`` and each of some classes ``b`` of other groups, drawn among those that share one crowded shingle with it.
+def _regrouped(tokens: DataFrame, groups: DataFrame) -> DataFrame:
+    """``tokens`` with the groups as they are now, as far as shingles still occur in more than one."""
+    moved = join_stored(tokens, groups.withColumnRenamed("node", "doc"), "doc")
+    return _crossing(moved.withColumn("part", F.coalesce("root", "doc")).drop("root"))
+
+
+def _family_centres(tokens: DataFrame, percent: int) -> DataFrame:
+    """Pairs of a class ``a`` and the centre ``b`` of its family, where more than CROWD classes of about one size share a shingle.
 
-    Each class takes the same shingle as most of its near copies do (the largest
-    hash), so that all of them meet the same few partners.
+    Of the classes that share a shingle, the one with the largest share of frequent
+    shingles leads, which among near copies is one with few changes of its own.
+    Each class follows the first of its leaders, so that most copies follow the same.
     """
-    drawn = [F.min(F.struct(F.xxhash64("doc", F.lit(draw * DRAWN + k)).alias("lot"), "doc", "part", "n")) for k in range(DRAWN)]
-    crowded = stored(tokens.groupBy("token").agg(F.count(F.lit(1)).alias("size"), F.array(*drawn).alias("drawn")).where(F.col("size") > CROWD).drop("size"))
-    lots = crowded.select("token", F.xxhash64("token", F.lit(draw)).alias("lot"))
-    chosen = stored(join_stored(tokens, lots, "token", "inner").groupBy("doc", "part", "n").agg(F.max(F.struct("lot", "token")).alias("chosen")))
-    met = chosen.withColumn("token", F.col("chosen.token")).join(crowded, "token").select("doc", "part", "n", F.explode("drawn").alias("other"))
-    alike = 100 * F.least("n", "other.n") >= percent * F.greatest("n", "other.n")
-    return met.where((F.col("part") != F.col("other.part")) & alike).select(
-        F.greatest("doc", "other.doc").alias("a"), F.least("doc", "other.doc").alias("b")).distinct()
+    sized = tokens.withColumn("span", F.floor(F.log(F.col("n").cast("double")) / F.log(F.lit(100 / min(percent, 99)))))
+    leader = F.max(F.struct("common", "doc")).alias("leader")
+    crowds = stored(sized.groupBy("token", "span").agg(F.count(F.lit(1)).alias("size"), leader).where(F.col("size") > CROWD).drop("size"))
+    return sized.join(crowds, ["token", "span"]).groupBy("doc").agg(F.max("leader").alias("leader")).select(F.col("doc").alias("a"), F.col("leader.doc").alias("b"))
+
+
+def _compare_with_centres(pairs: DataFrame, docs: DataFrame, width: int, levels: Broadcast) -> DataFrame:
+    """As ``compare_pairs``, with the shingles of ``a`` that ``b`` lacks (``outside``), if they have half of their shingles in common."""
+    return compare_pairs(pairs, docs, width, lambda hashes: _order_keys(hashes, levels.value))
+
+
+def _pairs_between_groups(tokens: DataFrame, families: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """All pairs of classes of different groups that can still be linked."""
+    family = stored(families.where("2 * shared >= total").select(F.col("a").alias("doc"), F.col("b").alias("centre"), F.col("shared").alias("inside"), "outside"))
+    known = join_stored(tokens, family.drop("outside"), "doc")
+    x, y = known.alias("x"), known.alias("y")
+    larger = (F.col("x.n") > F.col("y.n")) | (F.col("x.n") == F.col("y.n")) & (F.col("x.doc") > F.col("y.doc"))
+    alike = (F.col("x.part") != F.col("y.part")) & (100 * F.col("y.n") >= percent * F.col("x.n"))
+    enough = (100 + percent) * F.least("x.inside", "y.inside") >= percent * (F.col("x.n") + F.col("y.n"))
+    by_prefix = (x.join(y, (F.col("x.token") == F.col("y.token")) & larger & alike
+                        & F.coalesce((F.col("x.centre") != F.col("y.centre")) | enough, F.lit(True))
+                        & (F.col("x.level") <= F.col("x.matches")) & (F.col("y.level") <= F.col("x.matches")))
+                 .groupBy(F.col("x.doc").alias("a"), F.col("y.doc").alias("b")).agg(
+                     F.count(F.lit(1)).alias("shared"), F.max("x.matches").alias("matches"), F.max("x.n").alias("n_x"), F.max("y.n").alias("n_y"),
+                     F.least(F.max("x.n") - F.max("x.place"), F.max("y.n") - F.max("y.place")).alias("left"))
+                 .where("shared >= matches").where((100 + percent) * (F.col("shared") + F.col("left") - 1) >= percent * (F.col("n_x") + F.col("n_y")))
+                 .select("a", "b"))
+    sizes = tokens.groupBy("doc").agg(F.max("n").alias("n"))
+    members = join_stored(family.join(sizes, "doc"), groups.withColumnRenamed("node", "doc"), "doc").withColumn("part", F.coalesce("root", "doc"))
+    # a link needs this many shingles, of which at most those inside the centre are shared there
+    needed = F.greatest(F.lit(1), F.ceil(percent * F.col("n") / 100) - F.col("inside"))
+    rare = _crossing(members.select("doc", "part", "n", "centre", F.explode(F.slice("outside", 1, F.greatest(F.lit(0), F.size("outside") - needed + 1).cast("int"))).alias("token")))
+    x, y = rare.alias("x"), rare.alias("y")
+    by_change = x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.centre") == F.col("y.centre")) & larger & alike) \
+        .select(F.col("x.doc").alias("a"), F.col("y.doc").alias("b"))
+    return by_prefix.union(by_change).distinct()
 
 
 def central_partners(classes: DataFrame) -> DataFrame:
@@ -220,33 +274,15 @@ def group_near_duplicates(docs: DataFrame, *, key: str = "doc_id", text: str = "
     levels = docs.sparkSession.sparkContext.broadcast(frequent_slots(plain, "text", width))
     sets = stored(with_text_column(plain, "set", _SET, lambda t: _shingle_sets(t, width, percent, levels.value), keep=["doc"])
                   .select("doc", "set.*"))
-    first = F.min(F.struct("doc", "matches", "tokens")).alias("first")
+    first = F.min(F.struct("doc", "matches", "common", "tokens")).alias("first")
     classes = stored(sets.where("n > 0").groupBy("low", "high", "n").agg(first).select("low", "high", "n", "first.*"))
     similar = F.expr(f"shared > 0 and 100 * shared >= {percent} * total")
     partners = stored(compare_pairs(stored(central_partners(classes)), plain, width))
     groups = connected(partners.where(similar).select("a", "b"))
-    distances = partners.select(F.col("a").alias("doc"), F.col("b").alias("pivot"), (1 - F.col("shared") / F.col("total")).alias("distance"))
-    classes = join_stored(classes, distances, "doc")
     open_ = _between_groups(classes, groups, percent)
-    for draw in range(DRAWS):
-        links = stored(compare_pairs(stored(_drawn_partners(open_, percent, draw)), plain, width).where(similar).select("a", "b"))
-        if links.isEmpty():
-            break
-        groups = connected(groups.toDF("a", "b").union(links))
-        moved = join_stored(open_, groups.withColumnRenamed("node", "doc"), "doc")
-        open_ = _crossing(moved.withColumn("part", F.coalesce("root", "doc")).drop("root"))
-    too_far = 1 - percent / 100 + 1e-9
-    x, y = open_.alias("x"), open_.alias("y")
-    more = (x.join(y, (F.col("x.token") == F.col("y.token")) & (F.col("x.part") != F.col("y.part"))
-                   & ((F.col("x.n") > F.col("y.n")) | (F.col("x.n") == F.col("y.n")) & (F.col("x.doc") > F.col("y.doc")))
-                   & (100 * F.col("y.n") >= percent * F.col("x.n"))
-                   & ~F.coalesce((F.col("x.pivot") == F.col("y.pivot")) & (F.abs(F.col("x.distance") - F.col("y.distance")) > too_far), F.lit(False))
-                   & (F.col("x.level") <= F.col("x.matches")) & (F.col("y.level") <= F.col("x.matches")))
-            .groupBy(F.col("x.doc").alias("a"), F.col("y.doc").alias("b")).agg(
-                F.count(F.lit(1)).alias("shared"), F.max("x.matches").alias("matches"), F.max("x.n").alias("n_x"), F.max("y.n").alias("n_y"),
-                F.least(F.max("x.n") - F.max("x.place"), F.max("y.n") - F.max("y.place")).alias("left"))
-            .where("shared >= matches").where((100 + percent) * (F.col("shared") + F.col("left") - 1) >= percent * (F.col("n_x") + F.col("n_y")))
-            .select("a", "b"))
+    families = stored(_compare_with_centres(stored(_family_centres(open_, percent)), plain, width, levels))
+    groups = connected(groups.toDF("a", "b").union(families.where(similar).select("a", "b")))
+    more = _pairs_between_groups(_regrouped(open_, groups), families, groups, percent)
     rest = compare_pairs(stored(more), plain, width).where(similar).select("a", "b")
     groups = connected(groups.toDF("a", "b").union(rest))
     roots = classes.join(groups.withColumnRenamed("node", "doc"), "doc", "left").select("low", "high", "n", F.coalesce("root", "doc").alias("root"))
