@@ -83,7 +83,7 @@ def _order_keys(hashes: np.ndarray, levels: np.ndarray) -> np.ndarray:
 
 
 def _shingle_sets(texts: Texts, width: int, percent: int, levels: np.ndarray) -> pa.Array:
-    """Each text's set size, a 128-bit identity of the set, the matches it asks for, its share of frequent shingles, and its longest prefix."""
+    """Each text's set size, a 128-bit identity of the set, the matches it asks for, how common its shingles are on average, and its longest prefix."""
     rows = len(texts.offsets) - 1
     owner, hashes = shingles(texts, width)
     level = levels[(hashes >> np.uint64(44)).astype(np.int64)].astype(np.uint64)
@@ -108,7 +108,7 @@ def _shingle_sets(texts: Texts, width: int, percent: int, levels: np.ndarray) ->
     prefix = place < (n - overlap + LEVELS)[owner]
     ends = np.concatenate([[0], np.cumsum(prefix)])[edges]
     lists_ = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(tokens[prefix].view(np.int64)))
-    common = np.diff(np.concatenate([[0], np.cumsum(level > 0)])[edges]) / np.maximum(n, 1)
+    common = np.diff(np.concatenate([[0], np.cumsum(level)])[edges]) / np.maximum(n, 1)
     return pa.StructArray.from_arrays([pa.array(n, pa.int64()), pa.array(low), pa.array(high), pa.array(matches, pa.int32()), pa.array(common), lists_],
                                       ["n", "low", "high", "matches", "common", "tokens"])
 
@@ -183,17 +183,17 @@ def connected(links: DataFrame) -> DataFrame:
 
 def _between_groups(classes: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Prefix shingles that classes of different groups share, with each one's group and place in the prefix."""
+    parts = join_stored(classes, groups.withColumnRenamed("node", "doc"), "doc").withColumn("part", F.coalesce("root", "doc"))
+    shared = _crossing(parts.select("doc", "part", F.posexplode("tokens").alias("place", "token")), ["doc", "place", "token"])
     overlap = F.floor((percent * F.col("n") + 99) / 100)
-    tokens = join_stored(classes, groups.withColumnRenamed("node", "doc"), "doc").select(
-        "doc", F.coalesce("root", "doc").alias("part"), "n", "matches", "common", overlap.alias("overlap"), F.posexplode("tokens").alias("place", "token"))
-    tokens = tokens.withColumn("level", F.greatest(F.lit(1), F.col("place") - (F.col("n") - F.col("overlap")) + 1).cast("int")).drop("overlap")
-    return _crossing(tokens)
+    level = F.greatest(F.lit(1), F.col("place") - (F.col("n") - overlap) + 1).cast("int").alias("level")
+    return stored(shared.join(parts.select("doc", "part", "n", "matches", "common"), "doc").select("doc", "part", "n", "matches", "common", "place", "token", level))
 
 
-def _crossing(tokens: DataFrame) -> DataFrame:
-    """The rows of ``tokens`` whose shingle occurs in more than one group."""
+def _crossing(tokens: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """The rows of ``tokens`` whose shingle occurs in more than one group, with the columns in ``keep``."""
     crossing = tokens.groupBy("token").agg(F.min("part").alias("x"), F.max("part").alias("y")).where("x < y").select("token")
-    return stored(tokens.join(stored(crossing), "token", "left_semi"))
+    return stored(tokens.select(keep or tokens.columns).join(stored(crossing), "token", "left_semi"))
 
 
 def _regrouped(tokens: DataFrame, groups: DataFrame) -> DataFrame:
@@ -205,8 +205,8 @@ def _regrouped(tokens: DataFrame, groups: DataFrame) -> DataFrame:
 def _family_centres(tokens: DataFrame, percent: int) -> DataFrame:
     """Pairs of a class ``a`` and the centre ``b`` of its family, where more than CROWD classes of about one size share a shingle.
 
-    Of the classes that share a shingle, the one with the largest share of frequent
-    shingles leads, which among near copies is one with few changes of its own.
+    Of the classes that share a shingle, the one whose shingles are most common on
+    average leads, which among near copies is the one with the fewest changes.
     Each class follows the first of its leaders, so that most copies follow the same.
     """
     sized = tokens.withColumn("span", F.floor(F.log(F.col("n").cast("double")) / F.log(F.lit(100 / min(percent, 99)))))
