@@ -122,3 +122,19 @@ def lagged_rainfall_effect(mart: DataFrame, weather: DataFrame, lags=RAINFALL_LA
         F.corr("mom_pct_change", "rainfall_mm").alias("correlation"),
     ).select("commodity", F.col("lag_months").cast("int"), "n_pairs",
              F.when(F.isnan("correlation"), None).otherwise(F.col("correlation")).alias("correlation"))
+
+
+def price_rollup(clean: DataFrame) -> DataFrame:
+    """Wholesale prices by region, commodity and year, with every subtotal and the grand total.
+
+    Quotes are first reduced to one row per region, commodity and year; only these
+    are counted towards the eight groupings. ``all_regions``, ``all_commodities`` and
+    ``all_years`` tell a subtotal from a group whose key is NULL in the data.
+    """
+    price = F.col("price_per_kg")
+    cells = clean.where(price.isNotNull()).groupBy("region", "commodity", F.year("date").alias("year")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(price).alias("total"), F.min(price).alias("low"), F.max(price).alias("high"))
+    mean = F.when(F.min("low") == F.max("high"), F.min("low")).otherwise(F.sum("total") / F.sum("n"))
+    flags = [(F.grouping(c) == 1).alias(f) for c, f in (("region", "all_regions"), ("commodity", "all_commodities"), ("year", "all_years"))]
+    return cells.cube("region", "commodity", "year").agg(
+        *flags, F.sum("n").alias("n_quotes"), mean.alias("avg_price"), F.min("low").alias("min_price"), F.max("high").alias("max_price"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from harvestline.operators import analysis, cleaning, forecast, indicators, mart as mart_ops, outlook, pooled, quality
+from harvestline.operators import analysis, cleaning, forecast, indicators, markets, mart as mart_ops, outlook, pooled, quality, regimes
 from harvestline.plans import build, dashboard, ingest, refresh
 from harvestline.plans.workspace import job_folder
 from harvestline.sources import (
@@ -453,3 +453,31 @@ def shock_warning_error(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommendation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per staple, the region to watch with its price rise, rainfall link, model gain and outlook."""
     return outlook.recommendation_report(region_month_mart(spark, data_dir), weather_monthly(spark, data_dir))
+
+
+# --- Markets and levels ---------------------------------------------------------------
+
+
+def retail_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every retail quote beside the latest wholesale price of the same market and commodity."""
+    return markets.retail_margin(prices(spark, data_dir))
+
+
+def nearby_market_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per market, commodity and month, the price against that of markets within 100 km."""
+    return markets.nearby_market_gap(prices(spark, data_dir))
+
+
+def market_identity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One key for every market that stays the same when the market is renamed."""
+    return markets.market_identity(prices(spark, data_dir))
+
+
+def price_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series, the periods of steady price growth and the jumps between them."""
+    return regimes.price_regimes(prices_monthly(spark, data_dir))
+
+
+def price_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wholesale prices by region, commodity and year, with all subtotals."""
+    return indicators.price_rollup(prices_clean(spark, data_dir))
