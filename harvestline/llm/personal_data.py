@@ -11,6 +11,7 @@ that hold the value. Only built-in functions touch the data.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -30,6 +31,9 @@ PATTERNS = {
 _HINTS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 KINDS = tuple(PATTERNS)
 CONTEXT = 60
+#: Spans that are folded together; results of such blocks are gathered, so that long lists take linear time.
+BLOCK = 128
+_SPAN = "struct<start: bigint, rank: int, kind: string, end: bigint, match: string>"
 
 
 def _digits(match: Column) -> Column:
@@ -60,21 +64,36 @@ def _valid_span(kind: str, span: Column) -> Column:
     return _valid(kind, span["match"])
 
 
+def fold_in_blocks(items: Column, none: Column, kind: str, add: Callable[[Column, Column], Column]) -> Column:
+    """Fold ``items`` with a state of a place ``at`` and an output ``out`` (SQL type ``kind``); return ``at`` and the outputs ``outs`` of all blocks.
+
+    Every block starts with the output ``none`` and the place that the last one reached.
+    """
+    def blocks(whole: Column) -> Column:
+        def step(state: Column, k: Column) -> Column:
+            folded = F.aggregate(F.slice(whole, k * BLOCK + 1, F.lit(BLOCK)), F.struct(state["at"].alias("at"), none.alias("out")), add)
+            return bound(folded, lambda f: F.struct(f["at"].alias("at"), F.concat(state["outs"], F.array(f["out"])).alias("outs")))
+
+        last = F.greatest(F.floor((F.size(whole) - 1) / BLOCK).cast("int"), F.lit(0))
+        return F.aggregate(F.sequence(F.lit(0), last), F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(f"array<{kind}>").alias("outs")), step)
+
+    return bound(items, blocks)
+
+
 def matches(text: Column, pattern: str | Column, rank: int, kind: str) -> Column:
     """Every match of ``pattern``, as spans in code points (end exclusive)."""
     pattern = F.lit(pattern) if isinstance(pattern, str) else pattern
     both = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, pattern, F.lit(0)).alias("match"))
-    none = F.array().cast("array<struct<start: bigint, rank: int, kind: string, end: bigint, match: string>>")
+    none = F.array().cast(f"array<{_SPAN}>")
 
     def add(state: Column, x: Column) -> Column:
         start = state["at"] + F.length(x["gap"])
         end = start + F.length(x["match"])
         span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), end.alias("end"), x["match"].alias("match"))
-        return F.struct(end.alias("at"), F.concat(state["found"], F.array(span)).alias("found"))
+        return F.struct(end.alias("at"), F.concat(state["out"], F.array(span)).alias("out"))
 
-    found = F.aggregate(F.filter(both, lambda x: x["match"].isNotNull()),
-                        F.struct(F.lit(0).cast("long").alias("at"), none.alias("found")), add, lambda s: s["found"])
-    return F.when(text.rlike(pattern) if not isinstance(pattern, Column) else F.regexp_like(text, pattern), found).otherwise(none)
+    found = F.flatten(fold_in_blocks(F.filter(both, lambda x: x["match"].isNotNull()), none, f"array<{_SPAN}>", add)["outs"])
+    return F.when(F.regexp_like(text, pattern), found).otherwise(none)
 
 
 def identifier_spans(text: Column) -> Column:
@@ -112,7 +131,8 @@ def disclosing_terms(mentions: DataFrame, docs: DataFrame, *, weight: float, thr
 
 
 def _terms(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}{4,}+"), F.lit(0))
+    """Words of two letters or more; a single letter names nobody."""
+    return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}{2,}+"), F.lit(0))
 
 
 def find_personal_data(docs: DataFrame, *, key: str = "doc_id", text: str = "text", weight: float = 2.0, threshold: float = 0.8,
@@ -120,8 +140,9 @@ def find_personal_data(docs: DataFrame, *, key: str = "doc_id", text: str = "tex
     """Add ``identifiers`` and ``disclosures``, arrays of spans with ``start``, ``end`` (code points, end exclusive) and ``kind``.
 
     ``disclosures`` are the terms that reveal one of the document's identifiers
-    (kind ``term``, to be generalised, or ``remove``, to be cut out); ``weight`` is
-    how many documents their counts are smoothed by. ``key`` names
+    (kind ``term``, to be generalised, or ``remove``, to be cut out). Judged are words
+    of two letters or more within 60 characters of the identifier; ``weight`` is how
+    many documents their counts are smoothed by. ``key`` names
     a document; rows that share one share their disclosures. NULL and empty texts
     have no spans. Columns with the two names are replaced.
     """
@@ -146,7 +167,7 @@ def find_personal_data(docs: DataFrame, *, key: str = "doc_id", text: str = "tex
         words = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.col(column), F.lit(r")(?!\p{L})"))
         return F.when(F.length(column) > 0, matches(whole, words, rank, kind))
 
-    empty = F.array().cast("array<struct<start: bigint, rank: int, kind: string, end: bigint, match: string>>")
+    empty = F.array().cast(f"array<{_SPAN}>")
     spans = F.concat(F.coalesce(terms("_general", len(KINDS), "term"), empty), F.coalesce(terms("_remove", len(KINDS) + 1, "remove"), empty))
     return joined.select(*[F.col(f"`{c}`") for c in kept], "identifiers", F.sort_array(spans).alias("disclosures"))
 
@@ -165,7 +186,7 @@ def redact(found: DataFrame, *, text: str = "text") -> DataFrame:
             .otherwise(F.struct(F.greatest(s["end"], state["at"]).alias("at"), state["out"].alias("out")))
 
     spans = F.sort_array(F.concat("identifiers", "disclosures"))
-    clean = F.aggregate(spans, F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out")), write,
-                        lambda s: F.concat(s["out"], F.substring(whole, (s["at"] + 1).cast("int"), F.length(whole))))
+    clean = bound(fold_in_blocks(spans, F.lit(""), "string", write),
+                  lambda s: F.concat(F.array_join(s["outs"], ""), F.substring(whole, (s["at"] + 1).cast("int"), F.length(whole))))
     changed = F.when(F.size("identifiers") + F.size("disclosures") > 0, clean).otherwise(whole)
     return found.withColumn(text, changed).drop("identifiers", "disclosures")
