@@ -8,6 +8,7 @@ of labelled texts; predictions run in the tasks that read the documents.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
@@ -65,11 +66,12 @@ def _sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 def linear_svm(features: np.ndarray, positive: np.ndarray, cost: float = 10.0, rounds: int = 40) -> np.ndarray:
     """Weights and bias (last) of a squared-hinge support vector machine, by dual coordinate descent."""
-    x = np.hstack([features, np.ones((len(features), 1), features.dtype)]).astype(np.float64)
+    x = np.ones((len(features), features.shape[1] + 1))
+    x[:, :-1] = features
     y = np.where(positive, 1.0, -1.0)
     size = np.where(positive, max(1, positive.sum()), max(1, (~positive).sum()))
     slack = size / (2 * cost * len(y) / 2)  # both classes weigh the same
-    norm, alpha, weights = (x * x).sum(axis=1) + slack, np.zeros(len(y)), np.zeros(x.shape[1])
+    norm, alpha, weights = np.einsum("ij,ij->i", x, x) + slack, np.zeros(len(y)), np.zeros(x.shape[1])
     draw = np.random.default_rng(7)
     for _ in range(rounds):
         for i in draw.permutation(len(y)):
@@ -124,18 +126,22 @@ def _vote(names: list[str], margins: dict, prefix: str, size: int) -> tuple[np.n
     return winner, closest[winner, np.arange(size)]
 
 
-def fit_languages(labelled: DataFrame, *, text: str = "text", language: str = "lang", per_language: int = 300) -> LanguageModel | None:
+def fit_languages(labelled: DataFrame, *, text: str = "text", language: str = "lang", per_language: int = 300,
+                  most_languages: int = 100, most_texts: int = 3000) -> LanguageModel | None:
     """Fit the duels from at most ``per_language`` distinct labelled texts of each language.
 
     Rows without text or label are left out; without any row, the result is
-    None. The sample is spread evenly over the texts by their hash, and only
-    its trigram frequencies reach the driver (32 KB for each text).
+    None. Only the ``most_languages`` languages with the most texts are learned, from
+    ``most_texts`` texts altogether. The sample is spread evenly over the texts by
+    their hash, and only its trigram frequencies reach the driver (32 KB for each text).
     """
     rows = labelled.select(F.col(language).cast("string").alias("lang"), F.col(text).cast("string").alias("text")) \
         .where("lang is not null and text rlike '\\\\p{L}'").withColumn("draw", F.xxhash64("text"))
-    counts = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.approx_count_distinct("draw").alias("n")).collect()}
+    most = rows.groupBy("lang").agg(F.approx_count_distinct("draw").alias("n")).orderBy(F.desc("n"), "lang").limit(most_languages)
+    counts = {r["lang"]: r["n"] for r in most.collect()}
     if not counts:
         return None
+    per_language = max(1, min(per_language, most_texts // len(counts)))
     keep = F.lit(False)
     for name, n in counts.items():
         share = min(1.0, 2.0 * per_language / n)
@@ -151,11 +157,11 @@ def fit_languages(labelled: DataFrame, *, text: str = "text", language: str = "l
                 part = slice(texts.offsets[k], texts.offsets[k + 1])
                 found = np.bincount(hashed[part][counted[part]], minlength=FEATURES)
                 vector = (SCALE * found / max(1, found.sum())).astype(np.float32)
-                yield pa.record_batch([pa.array([name]), pa.array([vector.tobytes()])], ["lang", "vector"])
+                yield pa.record_batch([pa.array([name]), pa.array([zlib.compress(vector.tobytes(), 1)])], ["lang", "vector"])
 
-    sample = chosen.mapInArrow(frequencies, "lang string, vector binary").toPandas().sort_values(["lang", "vector"])
-    x = np.stack([np.frombuffer(v, np.float32) for v in sample["vector"]])
-    labels = sample["lang"].to_numpy()
+    found_texts = sorted((r["lang"], bytes(r["vector"])) for r in chosen.mapInArrow(frequencies, "lang string, vector binary").collect())
+    labels = np.array([name for name, _ in found_texts])
+    x = np.frombuffer(b"".join(zlib.decompress(v) for _, v in found_texts), np.float32).reshape(len(found_texts), FEATURES)
     family = np.array([family_of(x) for x in labels])
     languages = sorted(counts)
     duels, weights = [], []
