@@ -13,7 +13,8 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -26,7 +27,7 @@ from harvestline.llm.text import Texts, with_text_column
 BLOCKS = frozenset("""address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer
  form h1 h2 h3 h4 h5 h6 header hgroup li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul""".split())
 #: Elements whose text a reader never sees as page text.
-HIDDEN = frozenset("script style noscript template title textarea select option button iframe object svg math canvas head".split())
+HIDDEN = frozenset("script style noscript template title textarea select option button iframe object svg canvas annotation annotation-xml".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that never hold main text.
 SURROUNDING_TAGS = frozenset("nav aside footer form dialog menu fieldset".split())
@@ -35,9 +36,17 @@ SURROUNDING_WORDS = frozenset("""ad ads advert advertisement adverts banner brea
  contentinfo cookie cookies discussion disqus footer form gdpr header menu modal nav navbar navigation newsletter notice notification
  popup promo promoted promotion related replies reply search share sharing sidebar signup social sponsor sponsored subscribe
  toolbar widget""".split())
+#: Words that may follow those in a mark and only say which part of the surroundings it is, as in "comment-list".
+PART_WORDS = frozenset("""area bar block bottom box button buttons center col column container content count group icon icons info inner
+ item items law left link links list message middle outer panel post posts respond right row section slot text thread title top unit
+ wrap wrapper zone""".split())
+#: Words that begin a mark about the layout of an element, as in "no-sidebar"; it says nothing of the element's own text.
+LAYOUT_WORDS = frozenset("has hide is no not show with without".split())
 #: A start tag of the key's element ends an open element of these, up to the nearest of the second set.
 _LISTED = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
            "tr": ({"tr", "td", "th"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"})}
+#: Doubt from a mark that only begins with a surrounding word.
+HINT = 0.25
 
 
 @dataclass
@@ -45,18 +54,40 @@ class Block:
     tag: str
     parent: int
     words: frozenset[str]
+    doubt: float = 0.0
     letters: int = 0
     linked: int = 0
 
 
+def surrounding_doubt(marks: str, skip: frozenset[str] = frozenset()) -> float:
+    """How strongly an element's class, id and role speak against main text, from 0 to 1.
+
+    A mark made of surrounding words and parts of them ("sidebar", "comment-list")
+    is certain. One that goes on with another word ("share-price") is a hint only.
+    """
+    doubt = 0.0
+    for mark in marks.lower().split():
+        words = re.findall(r"[a-z]+", mark)
+        listed = [k for k, w in enumerate(words) if w in SURROUNDING_WORDS and w not in skip]
+        if listed and words[0] not in LAYOUT_WORDS:
+            certain = all(w in PART_WORDS or w in SURROUNDING_WORDS for w in words[listed[-1] + 1:])
+            doubt = max(doubt, 1.0 if certain else HINT)
+    return doubt
+
+
 class PageTree(HTMLParser):
-    """The block elements of a page in page order, and its runs of text with the block that holds each."""
+    """The block elements of a page in page order, and its runs of text with the block that holds each.
+
+    Tags that HTML lets authors omit are implied. The places of open elements are
+    kept by tag, so that the time taken does not depend on how deep they nest.
+    """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.blocks = [Block("html", -1, frozenset())]
         self.runs: list[tuple[int, list[str]]] = []
-        self._open, self._hidden, self._links, self._fresh = [0], [], 0, True
+        self._open, self._places = [0], defaultdict(list)
+        self._hidden, self._depth, self._links, self._fresh = "", 0, 0, True
         self.feed(html)
         self.close()
 
@@ -66,38 +97,46 @@ class PageTree(HTMLParser):
     def updatepos(self, i: int, j: int) -> int:
         return j  # line numbers serve no purpose here
 
+    def _nearest(self, tags: Iterable[str]) -> int:
+        """Place of the innermost open element with one of the tags; 0 if there is none."""
+        return max((self._places[t][-1] for t in tags if self._places[t]), default=0)
+
     def _end_from(self, place: int) -> None:
+        for block in self._open[place:]:
+            self._places[self.blocks[block].tag].pop()
         del self._open[place:]
         self._fresh = True
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
-        if tag in VOID:
-            if tag in ("br", "hr", "img"):
-                self.handle_data(" ")
-        elif tag == "body":
-            self._hidden.clear()
-        elif self._hidden or tag in HIDDEN:
-            self._hidden.append(tag)
+        if tag == "body":
+            self._hidden = ""
+        elif self._hidden:
+            self._depth += tag == self._hidden
+        elif tag in HIDDEN:
+            self._hidden, self._depth = tag, 1
+        elif tag == "br":
+            self.handle_data(" ")
+        elif tag == "hr":
+            self._fresh = True
         elif tag == "a":
             self._links = 1
         elif tag in BLOCKS:
-            tags = [self.blocks[b].tag for b in self._open]
-            if tags[-1] == "p":
-                self._end_from(len(tags) - 1)
-                tags.pop()
+            if self.blocks[self._open[-1]].tag == "p":
+                self._end_from(len(self._open) - 1)
             ended, border = _LISTED.get(tag, ((), ()))
-            for place in range(len(tags) - 1, 0, -1):
-                if tags[place] in border:
-                    break
-                if tags[place] in ended:
-                    self._end_from(place)
+            limit = self._nearest(border)
+            while (place := self._nearest(ended)) > limit:
+                self._end_from(place)
             marks = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
             words = set(re.findall(r"[a-z]+", marks.lower()))
-            if "article" in tags or "main" in tags:
-                words.discard("header")  # there it holds the title
+            skip = frozenset()
+            if self._places["article"] or self._places["main"]:
+                skip = frozenset({"header"})  # there it holds the title
             elif tag == "header":
+                marks += " header"
                 words.add("header")
-            self.blocks.append(Block(tag, self._open[-1], frozenset(words)))
+            self.blocks.append(Block(tag, self._open[-1], frozenset(words - skip), surrounding_doubt(marks, skip)))
+            self._places[tag].append(len(self._open))
             self._open.append(len(self.blocks) - 1)
             self._fresh, self._links = True, 0
 
@@ -108,15 +147,13 @@ class PageTree(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         if self._hidden:
-            if tag in self._hidden:
-                del self._hidden[len(self._hidden) - 1 - self._hidden[::-1].index(tag):]
+            self._depth -= tag == self._hidden
+            if not self._depth:
+                self._hidden = ""
         elif tag == "a":
             self._links = 0
-        elif tag in BLOCKS:
-            for place in range(len(self._open) - 1, 0, -1):
-                if self.blocks[self._open[place]].tag == tag:
-                    self._end_from(place)
-                    break
+        elif tag in BLOCKS and (place := self._nearest([tag])):
+            self._end_from(place)
 
     def handle_data(self, data: str) -> None:
         if self._hidden:
@@ -133,7 +170,7 @@ class PageTree(HTMLParser):
 
 def is_surrounding(block: Block) -> bool:
     """Whether a block is known by its tag or marks to hold no main text."""
-    return block.tag in SURROUNDING_TAGS or not block.words.isdisjoint(SURROUNDING_WORDS)
+    return block.tag in SURROUNDING_TAGS or block.doubt == 1.0
 
 
 def _signs(block: Block) -> list[str]:
@@ -155,7 +192,7 @@ class ContentModel:
         if is_surrounding(block):
             return -20.0
         prose = block.letters >= 60 and 4 * block.linked < block.letters
-        return sum(self.odds.get(s, 0.0) for s in _signs(block)) + prose + 8.0 * (block.tag in ("article", "main"))
+        return sum(self.odds.get(s, 0.0) for s in _signs(block)) + prose + 8.0 * (block.tag in ("article", "main")) - 4.0 * block.doubt
 
     def marginals(self, blocks: list[Block]) -> list[float]:
         """Probability of each block to be main text, by messages up and down the tree."""
