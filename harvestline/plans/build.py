@@ -69,23 +69,24 @@ class Publication:
         return f"{self.build_dir}/{name}"
 
 
-def current_publication(spark: SparkSession, root: str) -> Publication | None:
-    """The newest published build under ``root`` whose mart can be read, or None."""
+def current_publication(spark: SparkSession, root: str, table: str = "region_month_mart") -> Publication | None:
+    """The newest published build under ``root`` whose ``table`` can be read, or None."""
     try:
         marks = spark.read.schema("build_id string, published_at timestamp").json(f"{root}/_published")
     except AnalysisException:
         return None
     for mark in marks.orderBy(F.col("published_at").desc(), F.col("build_id").desc()).toLocalIterator():
         found = Publication(root, mark["build_id"])
-        if is_readable(spark, found):
+        if is_readable(spark, found, table):
             return found
     return None
 
 
-def is_readable(spark: SparkSession, pub: Publication) -> bool:
-    """Whether the published mart is there, has its columns and can be read."""
+def is_readable(spark: SparkSession, pub: Publication, table: str = "region_month_mart") -> bool:
+    """Whether a published table is there and can be read; a mart must also have its columns."""
+    columns = MART_COLUMNS if table == "region_month_mart" else ["*"]
     try:
-        spark.read.parquet(pub.table("region_month_mart")).select(*MART_COLUMNS).limit(1).collect()
+        spark.read.parquet(pub.table(table)).select(*columns).limit(1).collect()
     except PySparkException:
         return False
     return True

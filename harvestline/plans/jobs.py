@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from harvestline.operators import analysis, cleaning, forecast, indicators, markets, mart as mart_ops, outlook, pooled, quality, regimes
+from harvestline.operators import analysis, cleaning, forecast, indicators, markets, mart as mart_ops, outlook, pooled, quality, regimes, revisions, spells
 from harvestline.plans import build, dashboard, ingest, refresh
+from harvestline.plans.release_tables import ReleaseTable
 from harvestline.plans.workspace import job_folder
 from harvestline.sources import (
     cpi_by_year as _cpi_by_year,
@@ -481,3 +482,28 @@ def price_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wholesale prices by region, commodity and year, with all subtotals."""
     return indicators.price_rollup(prices_clean(spark, data_dir))
+
+
+def dry_spell_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per commodity and calendar month, price moves during dry spells and without one."""
+    return spells.dry_spell_effect(prices_monthly(spark, data_dir), weather_daily(spark, data_dir))
+
+
+def suspect_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quotes that were probably mistyped, far from the median of their peers."""
+    return quality.suspect_quotes(prices(spark, data_dir))
+
+
+# --- Tables kept current by releases --------------------------------------------------
+
+
+def quote_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every released quote, with the dates between which it held."""
+    table = ReleaseTable(job_folder(spark, "quote_revisions", data_dir), revisions.quote_states, revisions.number_versions, "date")
+    return revisions.quote_revisions(table.update(spark, price_feed_lines(spark, data_dir)))
+
+
+def price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and quartiles of the wholesale quotes of every region, commodity and month, releases included."""
+    table = ReleaseTable(job_folder(spark, "price_quantiles", data_dir), revisions.price_sketches, revisions.merge_sketches, "month")
+    return revisions.price_quantiles(table.update(spark, price_feed_lines(spark, data_dir), prices(spark, data_dir)))

@@ -202,7 +202,7 @@ def read_release_files(spark, path: str) -> DataFrame:
     its file, and that table is joined back.
     """
     file = F.col("_metadata.file_path")
-    return number_lines(spark.read.option("recursiveFileLookup", True).text(path).select(
+    return number_lines(spark.read.option("recursiveFileLookup", True).option("lineSep", "\n").text(path).select(
         file.alias("file_name"), file.alias("path"), F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("line")))
 
 
@@ -210,7 +210,8 @@ def number_lines(raw: DataFrame) -> DataFrame:
     """Lines as Spark's text reader returns them, as ``(file_name, line_no, line)``.
 
     ``raw`` has ``file_name``, ``line``, and the ``path`` and ``block`` (start of
-    the split) that each line was read from.
+    the split) that each line was read from. Lines end with a line feed; a
+    carriage return before it belongs to the line break.
     """
     raw = raw.withColumn("_row", F.monotonically_increasing_id())
     blocks = raw.groupBy("path", "block").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
@@ -220,7 +221,7 @@ def number_lines(raw: DataFrame) -> DataFrame:
     return raw.join(offsets, ["path", "block"]).select(
         "file_name",
         (F.col("_before") + F.col("_row") - F.col("_first") + 1).cast("bigint").alias("line_no"),
-        "line",
+        F.regexp_replace("line", r"\r\z", "").alias("line"),
     )
 
 

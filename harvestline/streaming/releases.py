@@ -21,12 +21,14 @@ Outputs under ``out_dir``:
     quotes/batch_id=N/attempt=A       accepted rows: file_name, line_no and the 16 typed columns
     quarantine/batch_id=N/attempt=A   malformed data lines: file_name, line_no, line
     files/batch_id=N/attempt=A        per-file audit (status and line counts)
+    <summary>/batch_id=N/attempt=A    optional summaries of the accepted rows
     _commits/                         one JSON record (batch_id, attempt) per finished attempt
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +40,8 @@ from harvestline.sources.price_csv import SCAN_PRICES_CSV_SQL, number_lines, par
 
 LANDED_SCHEMA = "value string, file_name string"
 ATTEMPT_SCHEMA = "batch_id bigint, attempt string"
+#: Names of extra outputs, and what makes each from a micro-batch's accepted rows.
+Summaries = Mapping[str, Callable[[DataFrame], DataFrame]]
 
 
 def read_landed_releases(spark: SparkSession, landing_dir: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -49,7 +53,7 @@ def read_landed_releases(spark: SparkSession, landing_dir: str, files_per_trigge
         "file_name", F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("line"))
 
 
-def ingest_release_batch(landed: DataFrame, batch_id: int, out_dir: str) -> None:
+def ingest_release_batch(landed: DataFrame, batch_id: int, out_dir: str, summaries: Summaries | None = None) -> None:
     """Parse the lines of one micro-batch, write its outputs, then record the attempt."""
     attempt = uuid.uuid4().hex
     spark = landed.sparkSession
@@ -58,6 +62,9 @@ def ingest_release_batch(landed: DataFrame, batch_id: int, out_dir: str) -> None
     rows.write.parquet(_attempt_dir(out_dir, "quotes", batch_id, attempt))
     bad.write.parquet(_attempt_dir(out_dir, "quarantine", batch_id, attempt))
     audit.write.parquet(_attempt_dir(out_dir, "files", batch_id, attempt))
+    for name, summarise in (summaries or {}).items():
+        stored = spark.read.parquet(_attempt_dir(out_dir, "quotes", batch_id, attempt))
+        summarise(stored).write.parquet(_attempt_dir(out_dir, name, batch_id, attempt))
     record = spark.createDataFrame([(int(batch_id), attempt)], ATTEMPT_SCHEMA)
     record.coalesce(1).write.mode("append").json(f"{out_dir}/_commits")
 
@@ -67,18 +74,19 @@ def _attempt_dir(out_dir: str, table: str, batch_id: int, attempt: str) -> str:
 
 
 def start_release_ingest(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-                         files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+                         files_per_trigger: int | None = None, available_now: bool = True,
+                         summaries: Summaries | None = None) -> StreamingQuery:
     """Start the ingestion stream; with ``available_now`` it stops once every landed file is in."""
     writer = (
         read_landed_releases(spark, landing_dir, files_per_trigger)
-        .writeStream.foreachBatch(lambda df, bid: ingest_release_batch(df, bid, out_dir))
+        .writeStream.foreachBatch(lambda df, bid: ingest_release_batch(df, bid, out_dir, summaries))
         .option("checkpointLocation", checkpoint_dir)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def _read_output(spark: SparkSession, out_dir: str, table: str, schema: str) -> DataFrame:
+def read_output(spark: SparkSession, out_dir: str, table: str, schema: str) -> DataFrame:
     """Rows of one output, from one finished attempt per micro-batch (the first by attempt id)."""
     try:
         commits = spark.read.schema(ATTEMPT_SCHEMA).json(f"{out_dir}/_commits")
@@ -93,12 +101,12 @@ def ingested_quotes(spark: SparkSession, out_dir: str) -> DataFrame:
     """All quote rows written by the ingestion stream so far."""
     schema = ", ".join(["file_name string", "line_no bigint"]
                        + [f"{f.name} {f.dataType.simpleString()}" for f in PRICES_SCHEMA.fields])
-    return _read_output(spark, out_dir, "quotes", schema)
+    return read_output(spark, out_dir, "quotes", schema)
 
 
 def quarantined(spark: SparkSession, out_dir: str) -> DataFrame:
     """All quarantined lines written by the ingestion stream so far."""
-    return _read_output(spark, out_dir, "quarantine", "file_name string, line_no bigint, line string")
+    return read_output(spark, out_dir, "quarantine", "file_name string, line_no bigint, line string")
 
 
 def stream_price_releases(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
