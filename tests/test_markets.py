@@ -73,6 +73,24 @@ def test_nearby_market_gap(spark):
         (4, "Maize", 1): (1.0, 0, None, None), (2, "Maize", 2): (99.0, 0, None, None), (2, "Gari", 1): (5.0, 0, None, None)}
 
 
+def test_markets_are_compared_without_writing_out_pairs(spark, monkeypatch):
+    """700 made-up markets in a town, around it, at a pole and on the date line, with one huge, one infinite and one missing price."""
+    monkeypatch.setattr(markets, "markets_nearby", None)
+    draw = random.Random(3)
+    places = [(draw.gauss(5, 0.1), draw.gauss(5, 0.1)) for _ in range(400)] + [(draw.uniform(0, 10), draw.uniform(0, 10)) for _ in range(270)]
+    places += [(89.7, draw.uniform(-180, 180)) for _ in range(15)] + [(10.0, draw.choice([-1, 1]) * draw.uniform(179.4, 180)) for _ in range(15)]
+    price = {(i, m): round(draw.uniform(1, 9), 2) for i in range(len(places)) for m in (1, 2) if draw.random() < 0.8}
+    price |= {(500, 1): 1e15, (501, 2): math.inf, (502, 1): 0.0}
+    rows = [{"market_id": i, "latitude": places[i][0], "longitude": places[i][1], "date": day(9, m), "price": p} for (i, m), p in price.items()]
+    near = {i: [j for j in range(len(places)) if i != j and plain_km(places[i], places[j]) <= 100] for i in range(len(places))}
+    out = {(r["market_id"], r["month"].month): r for r in markets.nearby_market_gap(quotes(spark, rows)).collect()}
+    assert out.keys() == price.keys()
+    for (i, m), r in out.items():
+        others = [price[j, m] for j in near[i] if (j, m) in price]
+        assert (r["price"], r["n_neighbours"]) == (price[i, m], len(others))
+        assert r["neighbour_price"] == (pytest.approx(math.fsum(others) / len(others), rel=1e-12) if others else None)
+
+
 def test_renamed_markets_keep_their_key(spark):
     """Invented renames: a chain of three, a namesake far away, a neighbour open at the same time, and one with another name."""
     def market(key, name, lat, first, last):
