@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from harvestline.operators import analysis, indicators, markets, regimes
+from harvestline.operators import analysis, indicators, markets, quality, regimes
 from harvestline.schemas import PRICES_SCHEMA
 from tests.test_analysis_and_models import month
 
@@ -91,6 +91,15 @@ def test_markets_are_compared_without_writing_out_pairs(spark, monkeypatch):
         assert r["neighbour_price"] == (pytest.approx(math.fsum(others) / len(others), rel=1e-12) if others else None)
 
 
+def test_repeated_keys_are_counted_after_quotes_are_dealt_out(spark):
+    """No task may hold the keys of all quotes it reads: below the lowest exchange nothing is aggregated."""
+    found = quality.duplicate_keys(quotes(spark, [{"date": day(d), "price": 1.0, "market": None} for d in (1, 2, 2, 3, 3, 3)]))
+    assert sorted((r["date"].day, r["n"]) for r in found.collect()) == [(2, 2), (3, 3)]
+    plan = found._jdf.queryExecution().sparkPlan().toString().splitlines()
+    grouped = max(i for i, line in enumerate(plan) if "Aggregate" in line)
+    assert any("Exchange hashpartitioning(admin1" in line for line in plan[grouped:])
+
+
 def test_renamed_markets_keep_their_key(spark):
     """Invented renames: a chain of three, a namesake far away, a neighbour open at the same time, and one with another name."""
     def market(key, name, lat, first, last):
