@@ -40,15 +40,23 @@ from harvestline.sources.price_csv import SCAN_PRICES_CSV_SQL, number_lines, par
 
 LANDED_SCHEMA = "value string, file_name string"
 ATTEMPT_SCHEMA = "batch_id bigint, attempt string"
+#: Size up to which landed files share a micro-batch.
+BATCH_BYTES = 256 << 20
 #: Names of extra outputs, and what makes each from a micro-batch's accepted rows.
 Summaries = Mapping[str, Callable[[DataFrame], DataFrame]]
 
 
 def read_landed_releases(spark: SparkSession, landing_dir: str, files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of the lines of landed release files, with the file and split each was read from."""
+    """A stream of the lines of landed release files, with the file and split each was read from.
+
+    Every micro-batch has a fixed cost of some seconds. So unless their number is
+    given, as many files share one as ``BATCH_BYTES`` allows.
+    """
     reader = spark.readStream.format("text").option("lineSep", "\n").schema(LANDED_SCHEMA)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     return reader.load(landing_dir).select(
         "file_name", F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("line"))
 

@@ -238,6 +238,19 @@ def test_release_stream_restarts_without_loss_or_repeats(spark, sf_small, scratc
     assert releases.quarantined(spark, out).count() == quarantined_lines(everything).count()
 
 
+def test_release_stream_fills_micro_batches_by_size(spark, scratch_dir, monkeypatch):
+    lines = spark.createDataFrame([*made_up_lines()], LINES_SCHEMA)
+    _land_lines(lines, f"{scratch_dir}/sized")
+    rows = {}
+    for size in (1, 1 << 20):
+        monkeypatch.setattr(releases, "BATCH_BYTES", size)
+        out = f"{scratch_dir}/sized_{size}"
+        rows[size] = sorted(r["file_name"] + str(r["line_no"]) for r in releases.stream_price_releases(spark, f"{scratch_dir}/sized", out, f"{out}_ckpt").collect())
+        batches = spark.read.json(f"{out}/_commits").count()
+        assert batches == (1 if size > 1 else lines.select("file_name").distinct().count())
+    assert rows[1] == rows[1 << 20] != []
+
+
 def test_release_stream_splits_a_large_file_over_tasks(spark, scratch_dir):
     lines = spark.createDataFrame([*made_up_lines()], LINES_SCHEMA)
     name = lines.orderBy("file_name").first()["file_name"]
