@@ -72,6 +72,13 @@ def test_hard_negatives_match_a_plain_search(spark, spread):
     assert mine_hard_negatives(table.limit(0), F.col("vec_id") % 10 == 0).count() == 0
 
 
+def test_an_anchor_without_close_rows_has_no_hard_negatives(spark):
+    """The only row of another label passes the bounds, which span both goals, but lies below 80 % of either positive's reach."""
+    rows = [(0, [10.0, 0.0], 1), (1, [10.0, 0.0], 1), (2, [1.0, 0.0], 1), (3, [5.0, 0.0], 2)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    assert mine_hard_negatives(table, F.col("vec_id") == 0).collect() == []
+
+
 def test_spanning_tree_is_the_shortest():
     points = np.array([[0.0], [10.0], [1.0], [3.0], [11.0]])
     order, parents, edges = spanning_tree(points)
