@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harvestline.schemas import PRICE_COLUMNS
-from harvestline.sources.price_csv import parse_release_lines, split_parsed_lines
+from harvestline.sources.price_csv import audit_parsed_lines, parse_release_lines, split_parsed_lines
 
 
 def load_release_lines(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
@@ -23,10 +23,11 @@ def load_release_lines(spark: SparkSession, lines: DataFrame, root: str) -> Data
     load = uuid.uuid4().hex
     base = f"{root.rstrip('/')}/loads/{load}"
     parse_release_lines(lines).write.parquet(f"{base}/lines")
-    quotes, quarantine, audit = split_parsed_lines(spark.read.parquet(f"{base}/lines"))
+    parsed = spark.read.parquet(f"{base}/lines")
+    audit_parsed_lines(parsed).write.parquet(f"{base}/files")
+    quotes, quarantine = split_parsed_lines(parsed, spark.read.parquet(f"{base}/files"))
     quotes.write.parquet(f"{base}/quotes")
     quarantine.write.parquet(f"{base}/quarantine")
-    audit.write.parquet(f"{base}/files")
     record = spark.createDataFrame([(load, dt.datetime.now(dt.timezone.utc))], "load_id string, loaded_at timestamp")
     record.coalesce(1).write.mode("append").json(f"{root.rstrip('/')}/_loads")
     return spark.read.parquet(f"{base}/quotes").select("file_name", "line_no", *PRICE_COLUMNS)

@@ -37,72 +37,67 @@ _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def _unquote(field: Column) -> Column:
-    """Field text: quotes stripped and doubled quotes undone; empty gives NULL."""
-    text = F.when(
+    """Field text without its quotes, doubled quotes undone."""
+    return F.when(
         field.startswith('"'),
         F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"')),
     ).otherwise(field)
-    return F.when(F.length(text) > 0, text)
 
 
-def _typed(text: Column, dtype: T.DataType) -> tuple[Column, Column]:
-    """(typed value, parses) for one field's text under the column's type."""
+def _typed(text: Column, dtype: T.DataType) -> Column:
+    """One field's text as a value of the column's type; NULL if it does not parse."""
     if isinstance(dtype, T.DateType):
-        value = F.when(text.rlike(_ISO_DAY), F.try_to_date(text, "yyyy-MM-dd"))
-    elif isinstance(dtype, T.LongType):
-        value = F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
-    elif isinstance(dtype, T.DoubleType):
-        value = F.when(text.rlike(_DECIMAL), text.try_cast("double"))
-    else:
-        value = text
-    return value, text.isNull() | value.isNotNull()
+        return F.when(text.rlike(_ISO_DAY), F.try_to_date(text, "yyyy-MM-dd"))
+    if isinstance(dtype, T.LongType):
+        return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
+    return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
 
 
-def _line_kind(line: Column) -> Column:
-    """'skip' for empty and tag lines, 'row' for lines of 16 fields, else 'bad'."""
-    return (
-        F.when((F.length(line) == 0) | line.startswith("#"), F.lit("skip"))
-        .when(line.rlike(_ROW_OF_16), F.lit("row"))
-        .otherwise(F.lit("bad"))
-    )
+def _typed_list(texts: list[Column], dtype: T.DataType) -> Column:
+    return F.transform(F.array(*texts), lambda text: _typed(text, dtype))
+
+
+def _fields(line: Column) -> Column:
+    """The texts of a line's fields, or NULL if it is not CSV.
+
+    Most lines have no quotes and are cut at their commas, which takes a small
+    part of the time that matching quoted fields does.
+    """
+    quoted = F.when(line.rlike(_ROW_OF_16), F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELDS), 1), _unquote))
+    return F.when(F.contains(line, F.lit('"')), quoted).otherwise(F.split(line, ",", -1))
 
 
 def parse_release_lines(lines: DataFrame) -> DataFrame:
     """Classify and parse data lines, whatever their file's header.
 
-    Adds ``kind`` ('skip', 'row' or 'bad'), ``valid`` (the line yields a row)
-    and the 16 typed quote columns. Line 1 of every file gets kind 'header'.
+    Adds ``kind`` ('skip' for empty and tag lines, 'row' for lines of 16 fields,
+    else 'bad'), ``valid`` (the line yields a row) and the 16 typed quote columns.
+    Line 1 of every file gets kind 'header'.
 
-    The typed fields are produced once, inside a one-row generator, so that
-    filters on ``valid`` stay above it instead of being pushed down and
-    re-evaluating every field parse a second time.
+    Fields and typed values are each produced once, inside one-row generators.
+    Filters and checks on them stay above and do not parse a line again. Columns of
+    one type are parsed by one function over an array: with code for each column,
+    Spark's generated method exceeds the size up to which the JVM compiles it.
     """
-    staged = lines.select(
-        "file_name", "line_no", "line",
-        F.when(F.col("line_no") == 1, F.lit("header")).otherwise(_line_kind(F.col("line"))).alias("kind"),
-    ).select(
-        "file_name", "line_no", "line", "kind",
-        F.when(F.col("kind") == "row",
-               F.transform(F.regexp_extract_all(F.concat(F.lit(","), F.col("line")), F.lit(_FIELDS), 1), _unquote))
-        .alias("fields"),
-    )
-    parts = []
+    line = F.col("line")
+    special = F.when(F.col("line_no") == 1, F.lit("header")).when((F.length(line) == 0) | line.startswith("#"), F.lit("skip"))
+    cut = lines.select("file_name", "line_no", "line", special.alias("special"), F.explode(F.array(F.when(special.isNull(), _fields(line)))).alias("fields"))
+    is_row = F.size("fields") == len(PRICE_COLUMNS)
+    texts = F.when(is_row, F.transform("fields", lambda text: F.nullif(text, F.lit(""))))
+    row = cut.select("file_name", "line_no", "line", F.coalesce("special", F.when(is_row, F.lit("row")), F.lit("bad")).alias("kind"),
+                     F.explode(F.array(texts)).alias("texts"))
+    typed, columns, valid = {}, {}, F.col("kind") == "row"
     for i, field in enumerate(PRICES_SCHEMA.fields):
-        value, ok = _typed(F.col("fields")[i], field.dataType)
-        parts += [value.cast(field.dataType).alias(field.name), ok.alias(f"_ok{i}")]
-    parsed = staged.select(
-        "file_name", "line_no", "line", "kind", (F.size("fields") == len(PRICE_COLUMNS)).alias("_n16"),
-        F.inline(F.array(F.struct(*parts))),
-    )
-    all_ok = F.col("_n16")
-    for i in range(len(PRICE_COLUMNS)):
-        all_ok = all_ok & F.col(f"_ok{i}")
-    valid = (F.col("kind") == "row") & all_ok
-    return parsed.select(
-        "file_name", "line_no", "line", "kind",
-        F.coalesce(valid, F.lit(False)).alias("valid"),
-        *PRICE_COLUMNS,
-    )
+        text = columns[field.name] = F.col("texts")[i]
+        if not isinstance(field.dataType, T.StringType):
+            same = typed.setdefault(field.dataType, [])
+            columns[field.name] = F.col(f"parsed.{field.dataType.typeName()}")[len(same)]
+            valid = valid & (text.isNull() | columns[field.name].isNotNull())
+            same.append(text)
+    parsed = row.select("*", F.explode(F.array(F.struct(*[
+        _typed_list(same, dtype).alias(dtype.typeName()) for dtype, same in typed.items()]))).alias("parsed"))
+    return parsed.select("file_name", "line_no", "line", "kind", F.coalesce(valid, F.lit(False)).alias("valid"),
+                         *[value.alias(name) for name, value in columns.items()])
 
 
 def file_status(lines: DataFrame) -> DataFrame:
@@ -146,16 +141,17 @@ def quarantined_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def split_parsed_lines(parsed: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Quote rows, quarantined lines and the file audit from one ``parse_release_lines`` result.
+def split_parsed_lines(parsed: DataFrame, audit: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Quote rows and quarantined lines from one stored ``parse_release_lines`` result and its stored audit.
 
-    Lets a load parse every line once and derive all three outputs from it.
+    Spark knows the size of the stored audit, one short row per file. Unless there
+    are very many files it sends them to every task, and no line is shuffled.
     """
-    in_accepted = keep_accepted(parsed)
+    in_accepted = parsed.join(audit.where("status = 'accepted'").select("file_name"), "file_name", "left_semi")
     rows = in_accepted.where("valid").select("file_name", "line_no", *PRICE_COLUMNS)
     bad = in_accepted.where(((F.col("kind") == "row") | (F.col("kind") == "bad")) & ~F.col("valid")).select(
         "file_name", "line_no", "line")
-    return rows, bad, _audit_from_parsed(parsed)
+    return rows, bad
 
 
 def release_file_audit(lines: DataFrame) -> DataFrame:
@@ -166,10 +162,11 @@ def release_file_audit(lines: DataFrame) -> DataFrame:
     rejected one the three counts are 0. A single partial aggregate per file,
     so a very large file is counted in parallel.
     """
-    return _audit_from_parsed(parse_release_lines(lines))
+    return audit_parsed_lines(parse_release_lines(lines))
 
 
-def _audit_from_parsed(parsed: DataFrame) -> DataFrame:
+def audit_parsed_lines(parsed: DataFrame) -> DataFrame:
+    """``release_file_audit`` of lines that are parsed already."""
     data = F.col("kind") != "header"
     counts = (
         parsed.groupBy("file_name").agg(
@@ -213,12 +210,13 @@ def number_lines(raw: DataFrame) -> DataFrame:
     the split) that each line was read from. Lines end with a line feed; a
     carriage return before it belongs to the line break.
     """
+    # one short row per split, which the reader has listed as well: sent to every task, so lines stay where they were read
     raw = raw.withColumn("_row", F.monotonically_increasing_id())
     blocks = raw.groupBy("path", "block").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
     before = F.sum("_n").over(
         Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1))
     offsets = blocks.select("path", "block", "_first", F.coalesce(before, F.lit(0)).alias("_before"))
-    return raw.join(offsets, ["path", "block"]).select(
+    return raw.join(F.broadcast(offsets), ["path", "block"]).select(
         "file_name",
         (F.col("_before") + F.col("_row") - F.col("_first") + 1).cast("bigint").alias("line_no"),
         F.regexp_replace("line", r"\r\z", "").alias("line"),

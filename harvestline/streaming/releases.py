@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from harvestline.schemas import PRICES_SCHEMA
-from harvestline.sources.price_csv import SCAN_PRICES_CSV_SQL, number_lines, parse_release_lines, split_parsed_lines
+from harvestline.sources.price_csv import SCAN_PRICES_CSV_SQL, audit_parsed_lines, number_lines, parse_release_lines, split_parsed_lines
 
 LANDED_SCHEMA = "value string, file_name string"
 ATTEMPT_SCHEMA = "batch_id bigint, attempt string"
@@ -66,10 +66,11 @@ def ingest_release_batch(landed: DataFrame, batch_id: int, out_dir: str, summari
     attempt = uuid.uuid4().hex
     spark = landed.sparkSession
     parse_release_lines(number_lines(landed)).write.parquet(_attempt_dir(out_dir, "lines", batch_id, attempt))
-    rows, bad, audit = split_parsed_lines(spark.read.parquet(_attempt_dir(out_dir, "lines", batch_id, attempt)))
+    parsed = spark.read.parquet(_attempt_dir(out_dir, "lines", batch_id, attempt))
+    audit_parsed_lines(parsed).write.parquet(_attempt_dir(out_dir, "files", batch_id, attempt))
+    rows, bad = split_parsed_lines(parsed, spark.read.parquet(_attempt_dir(out_dir, "files", batch_id, attempt)))
     rows.write.parquet(_attempt_dir(out_dir, "quotes", batch_id, attempt))
     bad.write.parquet(_attempt_dir(out_dir, "quarantine", batch_id, attempt))
-    audit.write.parquet(_attempt_dir(out_dir, "files", batch_id, attempt))
     for name, summarise in (summaries or {}).items():
         stored = spark.read.parquet(_attempt_dir(out_dir, "quotes", batch_id, attempt))
         summarise(stored).write.parquet(_attempt_dir(out_dir, name, batch_id, attempt))

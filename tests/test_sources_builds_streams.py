@@ -9,6 +9,7 @@ import datetime as dt
 import json
 import re
 from collections import defaultdict
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from harvestline.operators.mart import region_month_mart
 from harvestline.plans import build, refresh
 from harvestline.schemas import PRICE_COLUMNS, PRICES_SCHEMA
 from harvestline.sources import MissingColumnsError, read_release_files, read_table, release_file_audit, scan_prices_csv
-from harvestline.sources.price_csv import HEADER, quarantined_lines
+from harvestline.sources.price_csv import HEADER, parse_release_lines, quarantined_lines
 from harvestline.sources.weather import weather_daily
 from harvestline.streaming import releases, weather as weather_stream
 
@@ -321,3 +322,21 @@ def test_views_are_queryable_by_name(spark, sf_small):
     assert "market_prices" in names
     assert spark.sql("SELECT count(*) AS n FROM market_prices").collect()[0]["n"] == \
         read_table(spark, sf_small, "market_prices").count()
+
+
+def test_lines_are_numbered_and_parsed_where_they_are_read(spark, scratch_dir, capsys):
+    """Made-up lines: finding their numbers and the accepted files moves no lines between tasks."""
+    lines = [HEADER, "# made up", "2020-01-15" + "," * 15, '2020-02-15,"A, ""B"""' + "," * 14, "15/01/2020" + "," * 15, "too,short"]
+    Path(scratch_dir, "release.csv").write_text("\n".join(lines))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        numbered = read_release_files(spark, scratch_dir)
+        numbered.explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    got = sorted((r["line_no"], r["kind"], r["valid"], r["admin1"]) for r in parse_release_lines(numbered).collect())
+    assert got == [(1, "header", False, None), (2, "skip", False, None), (3, "row", True, None), (4, "row", True, 'A, "B"'),
+                   (5, "row", False, None), (6, "bad", False, None)]
